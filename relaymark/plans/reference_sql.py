@@ -271,3 +271,22 @@ SELECT topic, "partition", "offset", {_STABLE} AS key, verdict
 FROM (SELECT *, {_KEYED_VERDICT} AS verdict,
              md5(topic || ':' || CAST("partition" AS VARCHAR) || ':' ||
                  CAST("offset" AS VARCHAR)) AS h FROM todo) t""")
+
+RELAY_MAIN_NEXT_MESSAGES_SQL = _from_start("relay-main", "input", """
+SELECT topic, "partition", "offset", message FROM todo""")
+
+RELAY_RENAMED_NEXT_MESSAGES_SQL = _from_start("relay-main-v2", "input", """
+SELECT topic, "partition", "offset", message FROM todo""")
+
+KEYED_VERDICTS_FROM_POSITION_SQL = _from_start("lookup-text", "input", f"""
+SELECT topic, "partition", "offset", {_KEYED_VERDICT} AS verdict FROM todo""")
+
+LIVE_VERDICTS_FROM_POSITION_SQL = _from_start("lookup-text", "input", """
+SELECT t.topic, t."partition", t."offset",
+       CASE WHEN d.op = 'INSERT' THEN 'MATCH'
+            WHEN d.op IS NULL AND t.message IN (SELECT message FROM keyed) THEN 'MATCH'
+            ELSE 'MISMATCH' END AS verdict
+FROM todo t LEFT JOIN (
+  SELECT i.topic, i."partition", i."offset", arg_max(v.op, (v.applied_at, v.mutation_id)) AS op
+  FROM todo i JOIN valid_mut v ON v.message = i.message AND v.applied_at <= i."timestamp"
+  GROUP BY ALL) d USING (topic, "partition", "offset")""")
