@@ -108,3 +108,30 @@ def explode_list(df: DataFrame, column: str, pos: str = "pos", item: str = "tag"
     """
     rest = [c for c in df.columns if c != column]
     return df.select(*rest, F.posexplode(column).alias(pos, item))
+
+
+def map_lookup(
+    df: DataFrame,
+    key: str | Column,
+    table: DataFrame,
+    table_key: str,
+    to_rows,
+    salt_by: list[str] | None = None,
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """A lookup whose mapping turns each (input row, table row) into 0..n rows.
+
+    ``to_rows(row, hit)`` receives two struct columns - the input row and
+    the matching table row (null on a miss) - and returns an
+    ``array<struct>`` column; its elements become the output rows.  The
+    table must hold each key once.
+    """
+    hit_cols = [c for c in table.columns]
+    right = table.select(F.col(table_key).alias("_k"), F.struct(*hit_cols).alias("_hitrow"))
+    k = _col(key)
+    if salt_by:
+        joined = salted_join(df, right, k, F.col("_k"), "left", salt_by, rows_per_task=rows_per_task)
+    else:
+        joined = df.join(right, k == F.col("_k"), "left")
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return joined.select(F.inline(to_rows(row, F.col("_hitrow"))))

@@ -151,16 +151,26 @@ def verdict_totals(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def tag_rows(row, hit):
+    """The mapping of :func:`lookup_map`: one output row per tag of the hit."""
+    return F.transform(
+        F.coalesce(hit["tags"], F.array().cast("array<string>")),
+        lambda tag, i: F.struct(
+            row["topic"].alias("topic"), row["partition"].alias("partition"),
+            row["offset"].alias("offset"), i.alias("pos"), tag.alias("tag"),
+        ),
+    )
+
+
 def lookup_map(spark: SparkSession, root: str) -> DataFrame:
     """Zero to many rows per message: one per tag of its primary-key row."""
-    from relaymark.operators.lookup import explode_list, lookup_rows
+    from relaymark.operators.lookup import map_lookup
 
     msgs = common.messages(spark, root).select(*POSITION, "message")
     table = common.keyed(spark, root).where(
         F.col("tags").isNotNull() & (F.size("tags") > 0)
-    )
-    rows = lookup_rows(msgs, "message", table, "message", ["tags"], "inner", salt_by=POSITION)
-    return explode_list(rows.select(*POSITION, "tags"), "tags", "pos", "tag")
+    ).select("message", "tags")
+    return map_lookup(msgs, "message", table, "message", tag_rows, salt_by=POSITION)
 
 
 def primary_key_read(spark: SparkSession, root: str) -> DataFrame:

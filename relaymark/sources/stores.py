@@ -44,6 +44,18 @@ WIDE_SCHEMA = T.StructType(
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
+def read_store(spark: SparkSession, fmt: str, **options: str) -> DataFrame:
+    """Read a lookup store through any Spark data source.
+
+    ``fmt`` is the source name (``jdbc``, ``parquet``, a store connector);
+    ``options`` are passed through.  Narrow the result to the keys a batch
+    needs with :func:`relaymark.operators.lookup.fetch_rows` (a semi join);
+    a literal key filter (``col(k).isin(...)``) is pushed into sources that
+    support it, such as JDBC.
+    """
+    return spark.read.format(fmt).options(**options).load()
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(KEYED_SCHEMA).parquet(path)
 
