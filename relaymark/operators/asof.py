@@ -158,6 +158,7 @@ def mark_present_at(
     found: str = "found",
     salt_by: list[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Add boolean ``found``: was ``key`` present in the table at time ``at``?
 
@@ -176,7 +177,8 @@ def mark_present_at(
     )
     k = F.col(key)
     if salt_by:
-        joined = salted_join(df, right, k, F.col("_ik"), "left", salt_by, cond, rows_per_task)
+        joined = salted_join(df, right, k, F.col("_ik"), "left", salt_by, cond, rows_per_task,
+                             distinct_left=distinct_input)
     else:
         joined = df.join(right, (k == F.col("_ik")) & cond, "left")
     return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_ik", "_vf", "_vt", "_hit")

@@ -38,6 +38,7 @@ def mark_exists(
     rows_per_task: int = ROWS_PER_TASK,
     max_frequent_keys: int = MAX_FREQUENT_KEYS,
     shuffle_table: bool = False,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Add boolean ``found``: does ``table`` hold this row's ``key``?
 
@@ -46,18 +47,24 @@ def mark_exists(
     columns that tell the rows of one key apart (the log position).  Leave it
     out for input that holds each key only a few times, such as rows already
     aggregated by key.  ``shuffle_table`` forbids broadcasting the table, for
-    tables known to be large.
+    tables known to be large.  ``distinct_input`` (with ``salt_by``) says
+    that ``df`` may hold identical copies of a row; they are dropped inside
+    the join's shuffle, so the input is shuffled once.
     """
-    keys = distinct_keys(table, table_key).withColumn("_hit", F.lit(True))
-    if shuffle_table:
-        keys = keys.hint("shuffle_merge")
+    hint = "shuffle_merge" if shuffle_table else None
     k = _col(key)
     if salt_by:
+        keys = (table.select(_col(table_key).alias("_k")).where(F.col("_k").isNotNull())
+                .withColumn("_hit", F.lit(True)))
         joined = salted_join(
             df, keys, k, F.col("_k"), "left", salt_by,
-            rows_per_task=rows_per_task, max_keys=max_frequent_keys,
+            rows_per_task=rows_per_task, max_keys=max_frequent_keys, right_hint=hint,
+            distinct_left=distinct_input, distinct_right=True,
         )
     else:
+        keys = distinct_keys(table, table_key).withColumn("_hit", F.lit(True))
+        if hint:
+            keys = keys.hint(hint)
         joined = df.join(keys, k == F.col("_k"), "left")
     return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_k", "_hit")
 
@@ -83,6 +90,7 @@ def lookup_rows(
     how: str = "inner",
     salt_by: list[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """Join each row to the table row of its key and add that row's ``columns``.
 
@@ -92,7 +100,8 @@ def lookup_rows(
     right = table.select(F.col(table_key).alias("_k"), *[F.col(c).alias(f"_t_{c}") for c in columns])
     k = _col(key)
     if salt_by:
-        joined = salted_join(df, right, k, F.col("_k"), how, salt_by, rows_per_task=rows_per_task)
+        joined = salted_join(df, right, k, F.col("_k"), how, salt_by,
+                             rows_per_task=rows_per_task, distinct_left=distinct_input)
     else:
         joined = df.join(right, k == F.col("_k"), how)
     for c in columns:
@@ -118,6 +127,7 @@ def map_lookup(
     to_rows,
     salt_by: list[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
+    distinct_input: bool = False,
 ) -> DataFrame:
     """A lookup whose mapping turns each (input row, table row) into 0..n rows.
 
@@ -130,7 +140,8 @@ def map_lookup(
     right = table.select(F.col(table_key).alias("_k"), F.struct(*hit_cols).alias("_hitrow"))
     k = _col(key)
     if salt_by:
-        joined = salted_join(df, right, k, F.col("_k"), "left", salt_by, rows_per_task=rows_per_task)
+        joined = salted_join(df, right, k, F.col("_k"), "left", salt_by,
+                             rows_per_task=rows_per_task, distinct_left=distinct_input)
     else:
         joined = df.join(right, k == F.col("_k"), "left")
     row = F.struct(*[F.col(c) for c in df.columns])

@@ -34,7 +34,10 @@ def dense_index(
     ranges: int | None = None,
 ) -> DataFrame:
     """Add ``name``: 0..n-1 in ascending ``order`` (within each ``group``)."""
+    from relaymark.session import shared_root
+
     spark = df.sparkSession
+    shared_root(spark)
     group = group or []
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (

@@ -15,7 +15,15 @@ counts collapse repeats, and spreads each of them over enough tasks:
 Only the key's 64-bit hash and its salt count are broadcast, at most
 ``max_keys`` rows, so the broadcast is bounded whatever the data size.  A
 hash collision merely salts a rare key too, which changes no result.  Null
-keys never match, and they are spread over salts as well.
+keys hash to the seed, so a frequent null key is spread like any other; it
+never matches.
+
+``distinct_left`` fuses duplicate removal into the join's shuffle: when the
+left rows may hold identical copies (a record delivered twice), the salt
+depends only on row values, so copies get the same key and salt and meet in
+the same task.  The left side is then shuffled once, by ``(key, salt)``,
+and copies are dropped there, instead of a first shuffle by position to
+remove copies and a second one by key for the join.
 """
 
 from __future__ import annotations
@@ -63,20 +71,26 @@ def salted_join(
     condition: Column | None = None,
     rows_per_task: int = ROWS_PER_TASK,
     max_keys: int = MAX_FREQUENT_KEYS,
+    right_hint: str | None = None,
+    distinct_left: bool = False,
+    distinct_right: bool = False,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``left_key == right_key`` (and ``condition``).
 
     ``how`` is ``inner`` or ``left``; ``left`` is the large, skewed side.
     ``salt_by`` names left columns whose hash spreads the rows of one key
-    (for messages, the log position).  The result has the columns of both
-    sides, without helper columns.
+    (for messages, the log position).  ``right_hint`` is a join hint for the
+    salted right side, e.g. ``shuffle_merge`` to forbid broadcasting a
+    large table.  ``distinct_left`` / ``distinct_right`` drop identical
+    rows of a side inside the join's shuffle.  The result has the columns of
+    both sides, without helper columns.
     """
     hot = F.broadcast(frequent_keys(left, left_key, rows_per_task, max_keys))
 
     lsalted = left.join(hot, key_hash(left_key) == F.col("_kh"), "left")
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("_ns"))
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("_ns").cast("long"))
     lsalted = lsalted.withColumn(
-        "_ls", F.when(F.col("_ns").isNotNull(), spread).otherwise(F.lit(0))
+        "_ls", F.when(F.col("_ns").isNotNull(), spread).otherwise(F.lit(0).cast("long"))
     ).drop("_kh", "_ns")
 
     rsalted = (
@@ -85,13 +99,22 @@ def salted_join(
             "_rs",
             F.explode(
                 F.when(
-                    F.col("_ns").isNotNull(), F.sequence(F.lit(0), F.col("_ns") - 1)
-                ).otherwise(F.array(F.lit(0)))
+                    F.col("_ns").isNotNull(),
+                    F.sequence(F.lit(0).cast("long"), (F.col("_ns") - 1).cast("long")),
+                ).otherwise(F.array(F.lit(0).cast("long")))
             ),
         )
         .drop("_kh", "_ns")
     )
+    if distinct_right:
+        rsalted = rsalted.withColumn("_rk", right_key).repartition("_rk", "_rs").distinct()
+        right_key = F.col("_rk")
+    if right_hint:
+        rsalted = rsalted.hint(right_hint)
+    if distinct_left:
+        lsalted = lsalted.withColumn("_lk", left_key).repartition("_lk", "_ls").distinct()
+        left_key = F.col("_lk")
     cond = (left_key == right_key) & (F.col("_ls") == F.col("_rs"))
     if condition is not None:
         cond = cond & condition
-    return lsalted.join(rsalted, cond, how).drop("_ls", "_rs")
+    return lsalted.join(rsalted, cond, how).drop("_ls", "_rs", "_lk", "_rk")

@@ -20,13 +20,23 @@ def log(spark: SparkSession, root: str, topic: str | None = None) -> DataFrame:
 
 
 def messages(
-    spark: SparkSession, root: str, topic: str | None = INPUT, columns: list[str] | None = None
+    spark: SparkSession,
+    root: str,
+    topic: str | None = INPUT,
+    columns: list[str] | None = None,
+    distinct: bool = True,
 ) -> DataFrame:
-    """Distinct messages of ``topic`` (all topics for None) with decoded ``message``.
+    """Messages of ``topic`` (all topics for None) with decoded ``message``.
 
     Columns: the position, ``value``, ``message`` and any extra ``columns``.
+    With ``distinct=False`` redelivered copies are kept, for a lookup that
+    drops them inside its own shuffle.
     """
-    return topics.messages(log(spark, root, topic), columns)
+    if distinct:
+        return topics.messages(log(spark, root, topic), columns)
+    cols = ["value"] + [c for c in (columns or []) if c != "value"]
+    return log(spark, root, topic).select(*topics.POSITION, *cols).withColumn(
+        "message", topics.decode_text("value"))
 
 
 def keyed(spark: SparkSession, root: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Batch lookups of the 'input' topic against the two stores.
 
-Every job starts from the distinct messages of the topic (records delivered
+Every job works on the distinct messages of the topic (records delivered
 twice count once) with their payload decoded as UTF-8.  Per-message jobs
-use the frequent-key split of :func:`relaymark.operators.lookup.mark_exists`;
-report jobs aggregate messages by payload before the lookup, so the join
-sees each payload once per group rather than once per message.
+use the frequent-key split of :func:`relaymark.operators.lookup.mark_exists`
+and drop redelivered copies inside the lookup's own shuffle, so the message
+side is shuffled once; report jobs aggregate messages by payload before the
+lookup, so the join sees each payload once per group rather than once per
+message.
 """
 
 from __future__ import annotations
@@ -32,23 +34,31 @@ def wide_found(msgs: DataFrame, wide: DataFrame, found: str = "found", **kw) ->
     )
 
 
+def raw_messages(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """'input' rows with decoded text, copies kept (the lookup drops them)."""
+    return common.messages(spark, root, columns=columns, distinct=False).select(
+        *POSITION, *(columns or []), "message")
+
+
 def verdict_label(spark: SparkSession, root: str) -> DataFrame:
     """MATCH or MISMATCH per 'input' message, by the primary-key table."""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
-    marked = keyed_found(msgs, common.keyed(spark, root))
+    msgs = raw_messages(spark, root)
+    marked = keyed_found(msgs, common.keyed(spark, root), distinct_input=True)
     return marked.select(*POSITION, verdict("found").alias("verdict"))
 
 
 def exists_primary_key(spark: SparkSession, root: str) -> DataFrame:
     """Per 'input' message: does the primary-key table hold its text?"""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
-    return keyed_found(msgs, common.keyed(spark, root)).select(*POSITION, "found")
+    msgs = raw_messages(spark, root)
+    return keyed_found(msgs, common.keyed(spark, root), distinct_input=True).select(
+        *POSITION, "found")
 
 
 def exists_row_key(spark: SparkSession, root: str) -> DataFrame:
     """Per 'input' message: does the wide table have a present row for its bytes?"""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
-    return wide_found(msgs, common.wide(spark, root)).select(*POSITION, "found")
+    msgs = raw_messages(spark, root)
+    return wide_found(msgs, common.wide(spark, root), distinct_input=True).select(
+        *POSITION, "found")
 
 
 def payload_keyed_verdicts(msgs: DataFrame, wide: DataFrame, **kw) -> DataFrame:
@@ -60,8 +70,8 @@ def payload_keyed_verdicts(msgs: DataFrame, wide: DataFrame, **kw) -> DataFrame:
 
 def encode_records(spark: SparkSession, root: str) -> DataFrame:
     """Payload-keyed verdicts as wire records: UTF-8 key and value bytes."""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
-    out = payload_keyed_verdicts(msgs, common.wide(spark, root))
+    msgs = raw_messages(spark, root)
+    out = payload_keyed_verdicts(msgs, common.wide(spark, root), distinct_input=True)
     return out.select(
         *POSITION, utf8_bytes("key").alias("key"), utf8_bytes("verdict").alias("value")
     )
@@ -75,8 +85,9 @@ def lookup_backfill_to(spark: SparkSession, root: str, output: str) -> str:
     frequent payloads are salted over several tasks.  Writes Parquet to
     ``output`` and returns that path.
     """
-    msgs = common.messages(spark, root).select(*POSITION, "message")
-    out = payload_keyed_verdicts(msgs, common.wide(spark, root), shuffle_table=True)
+    msgs = raw_messages(spark, root)
+    out = payload_keyed_verdicts(msgs, common.wide(spark, root), shuffle_table=True,
+                                 distinct_input=True)
     out.write.mode("errorifexists").parquet(output)
     return output
 
@@ -91,9 +102,9 @@ def lookup_backfill(spark: SparkSession, root: str) -> DataFrame:
 
 def verdict_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """'input' messages that the wide and the primary-key store judge differently."""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
-    both = wide_found(keyed_found(msgs, common.keyed(spark, root), "in_keyed"),
-                      common.wide(spark, root), "in_wide")
+    msgs = raw_messages(spark, root)
+    keyed = keyed_found(msgs, common.keyed(spark, root), "in_keyed", distinct_input=True)
+    both = wide_found(keyed, common.wide(spark, root), "in_wide")
     return both.where(F.col("in_wide") != F.col("in_keyed")).select(
         *POSITION, "message",
         verdict("in_wide").alias("wide_verdict"),
@@ -166,11 +177,12 @@ def lookup_map(spark: SparkSession, root: str) -> DataFrame:
     """Zero to many rows per message: one per tag of its primary-key row."""
     from relaymark.operators.lookup import map_lookup
 
-    msgs = common.messages(spark, root).select(*POSITION, "message")
+    msgs = raw_messages(spark, root)
     table = common.keyed(spark, root).where(
         F.col("tags").isNotNull() & (F.size("tags") > 0)
     ).select("message", "tags")
-    return map_lookup(msgs, "message", table, "message", tag_rows, salt_by=POSITION)
+    return map_lookup(msgs, "message", table, "message", tag_rows, salt_by=POSITION,
+                      distinct_input=True)
 
 
 def primary_key_read(spark: SparkSession, root: str) -> DataFrame:
@@ -192,21 +204,20 @@ def wide_row_read(spark: SparkSession, root: str) -> DataFrame:
     return fetch_rows(table, "row_key", msgs, "k").select("row_key", "lookup", "meta")
 
 
-def live_verdicts(msgs: DataFrame, snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def live_verdicts(msgs: DataFrame, snapshot: DataFrame, changes: DataFrame, **kw) -> DataFrame:
     """Each message judged against the primary-key table as it stood at the
     message's ``timestamp``."""
     from relaymark.operators.asof import mark_present_at, presence_intervals
 
     intervals = presence_intervals(snapshot, changes)
-    return mark_present_at(msgs, "message", "timestamp", intervals, salt_by=POSITION)
+    return mark_present_at(msgs, "message", "timestamp", intervals, salt_by=POSITION, **kw)
 
 
 def live_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every 'input' message against the table as changed up to its own time."""
-    msgs = common.messages(spark, root, columns=["timestamp"]).select(
-        *POSITION, "timestamp", "message"
-    )
-    marked = live_verdicts(msgs, common.keyed(spark, root), common.mutations(spark, root))
+    msgs = raw_messages(spark, root, ["timestamp"])
+    marked = live_verdicts(msgs, common.keyed(spark, root), common.mutations(spark, root),
+                           distinct_input=True)
     return marked.select(*POSITION, "message", verdict("found").alias("verdict"))
 
 
@@ -220,8 +231,8 @@ def ordered_verdicts_to(spark: SparkSession, root: str, output: str) -> str:
     """
     from relaymark.operators.numbering import dense_index
 
-    msgs = common.messages(spark, root).select(*POSITION, "message")
-    marked = keyed_found(msgs, common.keyed(spark, root))
+    msgs = raw_messages(spark, root)
+    marked = keyed_found(msgs, common.keyed(spark, root), distinct_input=True)
     out = dense_index(
         marked.select(*POSITION, verdict("found").alias("verdict")),
         ["offset"], name="seq", group=["topic", "partition"],

@@ -54,3 +54,37 @@ def test_job_matches_reference_sql(spark, job, sql, scale):
     got = spark_rows(job(spark, root))
     want = duck_rows(root, sql)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lookups_with_every_frequent_payload_salted(spark, scale):
+    """The salted paths give the same rows as the reference SQL when many
+    payloads count as frequent (a tiny rows-per-task threshold)."""
+    from pyspark.sql import functions as F
+
+    from relaymark.functions.codec import verdict
+    from relaymark.operators.lookup import map_lookup
+    from relaymark.plans import common
+    from relaymark.sources.topics import POSITION
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/{scale}"
+    msgs = lookups.raw_messages(spark, root)
+    tiny = {"rows_per_task": 20, "distinct_input": True}
+
+    keyed = lookups.keyed_found(msgs, common.keyed(spark, root), **tiny)
+    got = spark_rows(keyed.select(*POSITION, verdict("found").alias("verdict")))
+    assert got == duck_rows(root, R.KEYED_VERDICTS_SQL)
+
+    wide = lookups.payload_keyed_verdicts(msgs, common.wide(spark, root), shuffle_table=True, **tiny)
+    assert spark_rows(wide) == duck_rows(root, R.WIDE_VERDICTS_SQL)
+
+    live = lookups.live_verdicts(lookups.raw_messages(spark, root, ["timestamp"]),
+                                 common.keyed(spark, root), common.mutations(spark, root), **tiny)
+    got = spark_rows(live.select(*POSITION, "message", verdict("found").alias("verdict")))
+    assert got == duck_rows(root, R.LIVE_VERDICTS_SQL)
+
+    table = common.keyed(spark, root).where(F.size("tags") > 0).select("message", "tags")
+    tags = map_lookup(msgs, "message", table, "message", lookups.tag_rows, salt_by=POSITION,
+                      rows_per_task=20, distinct_input=True)
+    assert spark_rows(tags) == duck_rows(root, R.MESSAGE_TAGS_SQL)
