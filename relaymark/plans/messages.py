@@ -53,8 +53,10 @@ def payload_validation_to(spark: SparkSession, root: str, quarantine: str) -> Da
     The quarantine keeps the raw record (position, status and bytes) so it
     can be inspected or replayed after a fix.
     """
-    checked = validated(spark, root).persist()
+    checked = validated(spark, root)
     checked.where(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine)
+    # The report is recomputed from the log rather than cached: caching
+    # would hold every payload, while the report needs only small columns.
     return checked.drop("value")
 
 

@@ -56,13 +56,21 @@ def keyed_state_as_of(spark: SparkSession, root: str, instant=STATE_INSTANT) ->
 def keyed_table_merge_to(spark: SparkSession, root: str, table_dir: str, quarantine: str) -> str:
     """Apply the change log to the snapshot and publish the result.
 
-    Invalid changes go to ``quarantine``; the merged table becomes the next
-    version under ``table_dir`` (readers switch to it when it is complete).
-    Returns the new version's path.
+    The table is the newest version under ``table_dir`` (the snapshot in
+    ``root`` when there is none yet).  Invalid changes go to
+    ``quarantine``; the merged table becomes the next version, in place of
+    the old one: readers switch to it once it is complete, and the old
+    version stays readable for scans already running.  Returns the new
+    version's path.
     """
     changes = common.mutations(spark, root)
     asof.invalid_mutations(changes).write.mode("errorifexists").parquet(quarantine)
-    merged = asof.merge_changes(common.keyed(spark, root), changes)
+    current = (
+        stores.read_latest(spark, table_dir, stores.KEYED_SCHEMA)
+        if stores.list_versions(spark, table_dir)
+        else common.keyed(spark, root)
+    )
+    merged = asof.merge_changes(current, changes)
     return stores.write_version(merged, table_dir, key="message")
 
 

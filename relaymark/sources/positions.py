@@ -120,3 +120,16 @@ def start_positions(
             "start_from",
         )
     )
+
+
+def kafka_starting_offsets(topic: str, starts: list[tuple[int, int | None]]) -> str:
+    """The ``startingOffsets`` JSON for Spark's Kafka source.
+
+    ``starts`` holds ``(partition, offset)`` pairs: an offset to resume
+    from, or None for the partition's end (-1 in the Kafka source's
+    notation).  It covers only a first start: later starts resume from the
+    query's checkpoint.
+    """
+    import json
+
+    return json.dumps({topic: {str(p): (-1 if o is None else int(o)) for p, o in sorted(starts)}})

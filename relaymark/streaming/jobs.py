@@ -76,6 +76,8 @@ class TopicJob:
         output_format: str = "parquet",
         output_options: dict[str, str] | None = None,
         after_write: Callable[[int], None] | None = None,
+        source_format: str = "files",
+        source_options: dict[str, str] | None = None,
     ):
         self.spark = spark
         self.source = source
@@ -93,6 +95,8 @@ class TopicJob:
         self.output_format = output_format
         self.output_options = output_options or {}
         self.after_write = after_write
+        self.source_format = source_format
+        self.source_options = source_options or {}
 
     # -- positions -------------------------------------------------------
 
@@ -198,10 +202,14 @@ class TopicJob:
 
     def start(self, available_now: bool = True, processing_time: str | None = None):
         """Start the streaming query and return its handle."""
-        starts = self.initial_starts()
-        stream = stream_topic(
-            self.spark, self.source, self.file_glob, self.max_files_per_trigger
-        )
+        if self.source_format == "kafka":
+            stream = self.kafka_stream()
+            starts = self.spark.createDataFrame([], "partition int, start bigint")
+        else:
+            starts = self.initial_starts()
+            stream = stream_topic(
+                self.spark, self.source, self.file_glob, self.max_files_per_trigger
+            )
         writer = stream.writeStream.foreachBatch(self._process(starts)).option(
             "checkpointLocation", f"{self.state}/checkpoint"
         )
@@ -218,6 +226,35 @@ class TopicJob:
         if q.exception() is not None:
             raise q.exception()
 
+    def kafka_stream(self) -> DataFrame:
+        """The topic read from Kafka (``source`` holds the bootstrap servers).
+
+        The first start begins at the consumer's saved positions through
+        ``startingOffsets``; the Kafka source wants every partition listed
+        there, so a consumer with saved positions on only some partitions
+        passes a complete map in ``source_options``.  Without saved positions
+        the start rule applies.  Afterwards the query's checkpoint holds the
+        positions.  ``max_files_per_trigger`` bounds a batch in offsets.
+        """
+        from relaymark.sources.topics import kafka_reader_options
+
+        rule = self._rule()
+        starting = "earliest" if rule == "earliest" else "latest"
+        if self.prior_commits is not None:
+            saved = pos.saved_positions(
+                self.prior_commits.where(
+                    (F.col("consumer_id") == self.consumer) & (F.col("topic") == self.topic)
+                )
+            ).select("partition", "next_offset").collect()
+            if saved:
+                starting = pos.kafka_starting_offsets(
+                    self.topic, [(r.partition, r.next_offset) for r in saved])
+        opts = kafka_reader_options(self.source, self.topic, starting, **self.source_options)
+        reader = self.spark.readStream.format("kafka").options(**opts)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(self.max_files_per_trigger))
+        return reader.load()
+
     def committed_positions(self) -> DataFrame:
         """The job's own position commits, in the commit-table layout."""
         return self.spark.read.parquet(self.commits_path).select(*COMMIT_COLUMNS)

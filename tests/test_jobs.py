@@ -137,3 +137,18 @@ def test_start_positions_are_saved_once(spark, sf001):
     assert sorted(tuple(r) for r in job.initial_starts().collect()) == first
     job.run()
     assert spark.read.parquet(f"{run}/o").count() == 0
+
+
+def test_kafka_option_maps():
+    import json
+
+    from relaymark.sources.positions import kafka_starting_offsets
+    from relaymark.sources.topics import kafka_reader_options, kafka_writer_options
+
+    assert json.loads(kafka_starting_offsets("input", [(1, 7), (0, None)])) == {
+        "input": {"0": -1, "1": 7}}
+    r = kafka_reader_options("broker:9092", "input", "earliest")
+    assert r["subscribe"] == "input" and r["startingOffsets"] == "earliest"
+    assert r["includeHeaders"] == "true"
+    w = kafka_writer_options("broker:9092", "output")
+    assert w["topic"] == "output" and w["kafka.acks"] == "1"
