@@ -19,7 +19,7 @@ such a change keeps its snapshot state.  Three uses:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,12 +126,16 @@ def presence_intervals(snapshot: DataFrame, m: DataFrame) -> DataFrame:
     INSERT opens a range that the key's next valid change closes; a snapshot
     key is present from the start until its first valid change.  Ranges of
     one key never overlap, so an as-of probe matches at most one of them.
-    The next change is found with a window over each key's changes, whose
-    size is the number of changes of that key, not of messages.
+    The next change of a key is found by numbering all changes in (key,
+    time) order and joining each to the next number, so a key changed very
+    often is still spread over many tasks.
     """
+    from relaymark.operators.numbering import with_neighbour
+
     v = valid_mutations(m).select("message", "applied_at", "mutation_id", "op")
-    w = Window.partitionBy("message").orderBy("applied_at", "mutation_id")
-    changes = v.withColumn("valid_to", F.lead("applied_at").over(w))
+    changes = with_neighbour(
+        v, ["applied_at", "mutation_id"], ["message"], ["applied_at"], step=1, prefix="next_"
+    ).withColumnRenamed("next_applied_at", "valid_to")
     inserted = changes.where(F.col("op") == INSERT).select(
         "message", F.col("applied_at").alias("valid_from"), "valid_to"
     )

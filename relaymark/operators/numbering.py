@@ -64,3 +64,37 @@ def dense_index(
     return out.withColumn(
         name, (F.col("_start") + F.col("_pos") - F.col("_first")).cast("long")
     ).drop("_mid", "_pid", "_pos", "_start", "_first")
+
+
+def with_neighbour(
+    df: DataFrame,
+    order: list[str],
+    group: list[str],
+    columns: list[str],
+    step: int = 1,
+    prefix: str = "next_",
+) -> DataFrame:
+    """Add ``prefix + c`` for each of ``columns``: the value in the row ``step``
+    places later in ``order`` within the same ``group`` (``step=-1``: the row
+    before), null at the group's edge.
+
+    ``lead``/``lag`` over a window partitioned by the group sends every row
+    of a group to one task.  Here the rows are numbered once in
+    ``(group, order)`` order with :func:`dense_index`, which balances by
+    range, and each row is joined to the row whose number is ``step``
+    higher: an equi-join on a unique number, so no group can skew it.
+    ``group + order`` must identify a row.
+    """
+    idx = dense_index(df, group + order, "_i")
+    other = idx.select(
+        (F.col("_i") - F.lit(step)).alias("_i"),
+        *[F.col(g).alias(f"_g_{g}") for g in group],
+        *[F.col(c).alias(f"_n_{c}") for c in columns],
+    )
+    joined = idx.join(other, "_i", "left")
+    same = F.lit(True)
+    for g in group:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    for c in columns:
+        joined = joined.withColumn(prefix + c, F.when(same, F.col(f"_n_{c}")))
+    return joined.drop("_i", *[f"_g_{g}" for g in group], *[f"_n_{c}" for c in columns])

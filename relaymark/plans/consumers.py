@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaymark.plans import common
@@ -29,13 +29,18 @@ def unregistered_consumers(spark: SparkSession, root: str) -> DataFrame:
 def position_resets(spark: SparkSession, root: str) -> DataFrame:
     """Commits that moved a saved position backwards (messages read again).
 
-    A window per consumer partition over its commit history, ordered by time
-    then offset; its size is that partition's number of commits.
+    Each commit is compared with the one just before it in its consumer
+    partition's history (by time, then offset).  The previous commit is
+    found by numbering all commits in that order and joining on the
+    number, so a consumer that commits very often is not one task's work.
     """
+    from relaymark.operators.numbering import with_neighbour
+
     commits = common.commits(spark, root).distinct()
-    w = Window.partitionBy(*CONSUMER_PARTITION).orderBy("committed_at", "next_offset")
+    prev = with_neighbour(commits, ["committed_at", "next_offset"], CONSUMER_PARTITION,
+                          ["next_offset"], step=-1, prefix="previous_")
     return (
-        commits.withColumn("previous_offset", F.lag("next_offset").over(w))
+        prev.withColumnRenamed("previous_next_offset", "previous_offset")
         .where(F.col("next_offset") < F.col("previous_offset"))
         .select(*CONSUMER_PARTITION, "committed_at", "next_offset", "previous_offset")
     )

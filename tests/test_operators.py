@@ -181,3 +181,21 @@ def test_versioned_table_write_and_read(spark, tmp_path):
     stores.write_version(spark.createDataFrame([("b",), ("c",)], "k string"), d, key="k")
     assert stores.list_versions(spark, d) == [0, 1]
     assert sorted(r.k for r in stores.read_latest(spark, d, "k string").collect()) == ["b", "c"]
+
+
+def test_with_neighbour_equals_lead_and_lag(spark):
+    from relaymark.operators.numbering import with_neighbour
+
+    rnd = random.Random(11)
+    # One group holds most rows, as a busy key would.
+    rows = [("big" if rnd.random() < 0.7 else f"g{rnd.randrange(4)}", t, rnd.randrange(100))
+            for t in rnd.sample(range(10000), 600)]
+    df = spark.createDataFrame(rows, "g string, t bigint, v int")
+    nxt = {(r.g, r.t): r.next_v for r in with_neighbour(df, ["t"], ["g"], ["v"], 1).collect()}
+    prv = {(r.g, r.t): r.prev_v for r in
+           with_neighbour(df, ["t"], ["g"], ["v"], -1, prefix="prev_").collect()}
+    for g in {r[0] for r in rows}:
+        seq = sorted((t, v) for gg, t, v in rows if gg == g)
+        for i, (t, _) in enumerate(seq):
+            assert nxt[(g, t)] == (seq[i + 1][1] if i + 1 < len(seq) else None)
+            assert prv[(g, t)] == (seq[i - 1][1] if i > 0 else None)
