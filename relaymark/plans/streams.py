@@ -109,12 +109,24 @@ def topic_job(
     run = run_folder(spark, name)
     kw.setdefault("prior_commits", common.commits(spark, root))
     kw.setdefault("groups", common.groups(spark, root))
+    source, glob = topic_source(spark, root)
     return TopicJob(
-        spark, root, topic, consumer, f"{run}/state", f"{run}/out", transform,
-        columns=columns, file_glob=TOPIC_FILE, **kw,
+        spark, source, topic, consumer, f"{run}/state", f"{run}/out", transform,
+        columns=columns, file_glob=glob, **kw,
     )
 
 
+def topic_source(spark: SparkSession, root: str) -> tuple[str, str | None]:
+    """Where to stream the log from: the log's own folder when it is one,
+    else the table folder filtered to the log's file name."""
+    path = common.table_path(root, "topic_messages")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory():
+        return path, None
+    return root, TOPIC_FILE
+
+
 def _records(job: TopicJob, key: str, value: str) -> DataFrame:
     out = job.spark.read.schema(RECORD_SCHEMA).parquet(job.output).select("key", "value", "headers")
     return from_records(out, key, value)
@@ -234,8 +246,9 @@ def stream_tap(spark: SparkSession, root: str) -> DataFrame:
         spark.createDataFrame(rows, "batch_id long, verdict string, messages long") \
             .coalesce(1).write.mode("append").parquet(f"{run}/taps")
 
-    job = TopicJob(spark, root, common.INPUT, "stream-tap", f"{run}/state", f"{run}/out",
-                   transform, start_from="earliest", file_glob=TOPIC_FILE, after_write=report)
+    source, glob = topic_source(spark, root)
+    job = TopicJob(spark, source, common.INPUT, "stream-tap", f"{run}/state", f"{run}/out",
+                   transform, start_from="earliest", file_glob=glob, after_write=report)
     job.run()
     taps = spark.read.parquet(f"{run}/taps").dropDuplicates(["batch_id", "verdict"])
     return taps.groupBy("verdict").agg(F.sum("messages").cast("long").alias("messages"))

@@ -38,14 +38,10 @@ def test_random_key_per_message(spark, sf001):
 
 
 def test_rebalance_spreads_the_hot_payload(spark, sf001):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        out = lookups.rebalance(spark, sf001, tasks=64)
-        assert out.rdd.getNumPartitions() == 64
-        hot = out.where(F.col("message") == "heartbeat").groupBy(F.spark_partition_id()).count()
-        assert hot.count() == 64
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    out = lookups.rebalance(spark, sf001, tasks=64)
+    tasks = out.select(F.spark_partition_id().alias("task"), "message").persist()
+    hot = tasks.where(F.col("message") == "heartbeat").select("task").distinct().count()
+    assert tasks.select("task").distinct().count() == 64 and hot == 64
 
 
 def test_map_records_sets_up_once_per_task(spark, sf001, tmp_path):
