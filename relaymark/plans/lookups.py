@@ -244,6 +244,7 @@ def ordered_verdicts_to(spark: SparkSession, root: str, output: str) -> str:
 
 
 def ordered_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Primary-key verdicts with their place in the partition, written in offset order."""
     from relaymark.session import run_folder
 
     path = ordered_verdicts_to(spark, root, run_folder(spark, "ordered_verdicts") + "/out")

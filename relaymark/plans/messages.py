@@ -38,6 +38,7 @@ def random_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validated(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct messages of both topics with payload status, size and bytes."""
     msgs = distinct_messages(common.log(spark, root), ["value"])
     return msgs.select(
         *POSITION,
@@ -61,6 +62,7 @@ def payload_validation_to(spark: SparkSession, root: str, quarantine: str) -> Da
 
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Status and size of every payload; bad ones go to a quarantine folder."""
     from relaymark.session import run_folder
 
     out = payload_validation_to(spark, root, run_folder(spark, "payload_validation") + "/quarantine")

@@ -75,6 +75,7 @@ def keyed_table_merge_to(spark: SparkSession, root: str, table_dir: str, quarant
 
 
 def keyed_table_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The primary-key table after the change log, published as a new version."""
     run = run_folder(spark, "keyed_table_merge")
     keyed_table_merge_to(spark, root, f"{run}/lookup_keys", f"{run}/quarantine")
     return stores.read_latest(spark, f"{run}/lookup_keys", stores.KEYED_SCHEMA)
@@ -103,6 +104,7 @@ def lookup_table_load_to(spark: SparkSession, root: str, table_dir: str) -> str:
 
 
 def lookup_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """A primary-key table loaded from the distinct payloads of 'input'."""
     run = run_folder(spark, "lookup_table_load")
     lookup_table_load_to(spark, root, f"{run}/lookup_keys")
     return stores.read_latest(spark, f"{run}/lookup_keys", stores.KEYED_SCHEMA).select("message")
@@ -132,6 +134,7 @@ def wide_table_load_to(spark: SparkSession, root: str, table_dir: str) -> str:
 
 
 def wide_table_load(spark: SparkSession, root: str) -> DataFrame:
+    """The wide table loaded from the kept primary-key rows with a gap-free counter."""
     run = run_folder(spark, "wide_table_load")
     wide_table_load_to(spark, root, f"{run}/wide_lookup")
     return stores.read_latest(spark, f"{run}/wide_lookup", "row_key binary, dkkey binary")
