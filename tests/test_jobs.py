@@ -148,3 +148,13 @@ def test_kafka_option_maps():
     assert r["includeHeaders"] == "true"
     w = kafka_writer_options("broker:9092", "output")
     assert w["topic"] == "output" and w["kafka.acks"] == "1"
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    from relaymark.__main__ import JOBS, main
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(JOBS) and any(line.startswith("verdict_label") for line in listed)
+    assert main(["verdict_totals", f"{data_root()}/sf0.001"]) == 0
+    assert "MISMATCH" in capsys.readouterr().out
