@@ -17,7 +17,8 @@ user-supplied ``transform``:
   batches, run ``transform``, write the result to ``<output>/batch=<id>``
   with overwrite - a replayed batch replaces its own output, so a file
   output holds every record once - and only then append the new positions
-  (``<state>/commits``).  A failure anywhere (an unreadable table, a lost
+  (``<state>/commits``, snapshotted to ``<state>/positions`` every
+  ``COMPACT_EVERY`` batches).  A failure anywhere (an unreadable table, a lost
   executor) fails the batch, and the restart replays it: nothing is lost
   and nothing is reported as a miss.
 
@@ -38,6 +39,10 @@ from relaymark.sources import positions as pos
 from relaymark.sources.topics import POSITION, distinct_messages, read_topic, stream_topic
 
 COMMIT_COLUMNS = ["consumer_id", "topic", "partition", "next_offset", "committed_at", "batch_id"]
+# Positions are snapshotted every this many batches; commits are grouped in
+# folders of this many batches, so a batch reads one snapshot and at most
+# two folders of commits.
+COMPACT_EVERY = 64
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -147,18 +152,58 @@ class TopicJob:
         starts.coalesce(1).write.mode("overwrite").parquet(self.starts_path)
         return spark.read.parquet(self.starts_path)
 
+    def _epoch_path(self, epoch: int) -> str:
+        return f"{self.commits_path}/epoch={epoch}"
+
+    def _snapshots(self) -> list[int]:
+        """Batch ids of the complete position snapshots, oldest first."""
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(f"{self.state}/positions")
+        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(p):
+            return []
+        found = []
+        for st in fs.listStatus(p):
+            name = st.getPath().getName()
+            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
+                found.append(int(name[2:]))
+        return sorted(found)
+
     def positions_before(self, batch_id: int, starts: DataFrame) -> DataFrame:
-        """Per partition: the offset the batch starts from (commits of earlier batches)."""
+        """Per partition: the offset the batch starts from (commits of earlier batches).
+
+        The newest position snapshot taken before the batch, plus the
+        commits appended since, so the work per batch stays bounded however
+        long the job runs.
+        """
         spark = self.spark
-        if _exists(spark, self.commits_path):
-            own = spark.read.parquet(self.commits_path).where(F.col("batch_id") < batch_id)
-            latest = own.groupBy("partition").agg(
-                F.max(F.struct("batch_id", "next_offset")).alias("_c")
-            ).select("partition", F.col("_c.next_offset").alias("_own"))
-            starts = starts.join(latest, "partition", "full_outer").select(
-                "partition", F.coalesce(F.col("_own"), F.col("start")).alias("start")
-            )
-        return starts
+        snaps = [b for b in self._snapshots() if b < batch_id]
+        if snaps:
+            base = spark.read.parquet(f"{self.state}/positions/v={snaps[-1]}")
+            since = snaps[-1]
+        else:
+            base, since = starts, -1
+        epochs = range(max(since, 0) // COMPACT_EVERY, batch_id // COMPACT_EVERY + 1)
+        paths = [self._epoch_path(e) for e in epochs if _exists(spark, self._epoch_path(e))]
+        if not paths:
+            return base
+        own = spark.read.parquet(*paths).where(
+            (F.col("batch_id") > since) & (F.col("batch_id") < batch_id)
+        )
+        latest = own.groupBy("partition").agg(
+            F.max(F.struct("batch_id", "next_offset")).alias("_c")
+        ).select("partition", F.col("_c.next_offset").alias("_own"))
+        return base.join(latest, "partition", "full_outer").select(
+            "partition", F.coalesce(F.col("_own"), F.col("start")).alias("start")
+        )
+
+    def _compact(self, batch_id: int, starts: DataFrame) -> None:
+        """Every ``COMPACT_EVERY`` batches, save the positions as of ``batch_id``."""
+        if (batch_id + 1) % COMPACT_EVERY:
+            return
+        snapshot = self.positions_before(batch_id + 1, starts)
+        snapshot.coalesce(1).write.mode("overwrite").parquet(
+            f"{self.state}/positions/v={batch_id}")
 
     # -- one batch -------------------------------------------------------
 
@@ -194,7 +239,9 @@ class TopicJob:
                     F.current_timestamp().alias("committed_at"),
                     F.lit(batch_id).cast("long").alias("batch_id"),
                 )
-                commits.coalesce(1).write.mode("append").parquet(self.commits_path)
+                commits.coalesce(1).write.mode("append").parquet(
+                    self._epoch_path(batch_id // COMPACT_EVERY))
+                self._compact(batch_id, starts)
             finally:
                 todo.unpersist()
 
@@ -257,7 +304,8 @@ class TopicJob:
 
     def committed_positions(self) -> DataFrame:
         """The job's own position commits, in the commit-table layout."""
-        return self.spark.read.parquet(self.commits_path).select(*COMMIT_COLUMNS)
+        return self.spark.read.option("basePath", self.commits_path).parquet(
+            f"{self.commits_path}/epoch=*").select(*COMMIT_COLUMNS)
 
     def read_output(self) -> DataFrame:
         return self.spark.read.parquet(self.output)

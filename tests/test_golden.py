@@ -176,3 +176,26 @@ def test_failure_after_write_replays_without_duplicates(spark, tmp_path):
     out = records(spark, again)
     assert [r.offset for r in out] == [0, 1, 2, 3, 4]
     assert len({r.key for r in out}) == 5
+
+
+def test_positions_are_snapshotted_and_resumed(spark, tmp_path, monkeypatch):
+    import relaymark.streaming.jobs as jobs
+
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    topic = str(tmp_path / "topic")
+    for i in range(5):
+        publish(spark, topic, [f"m{i}a", f"m{i}b"], first_offset=2 * i)
+    j = job(spark, tmp_path, streams.relay_transform("stable"), start_from="earliest",
+            max_files_per_trigger=1)
+    j.run()
+    assert j._snapshots() == [1, 3]
+    publish(spark, topic, ["late"], first_offset=10)
+    publish(spark, topic, ["m0a"], first_offset=0)      # a copy of a relayed record
+    again = job(spark, tmp_path, streams.relay_transform("stable"), start_from="earliest",
+                max_files_per_trigger=1)
+    again.run()
+    out = records(spark, again)
+    assert [r.offset for r in out] == list(range(11))
+    commits = again.committed_positions()
+    assert commits.agg(F.max("next_offset")).first()[0] == 11
+    assert commits.agg(F.max("batch_id")).first()[0] >= 5
