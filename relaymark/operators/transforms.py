@@ -72,8 +72,8 @@ def count_where(cond: Column) -> Column:
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
 
 
-def lookup_mapper_factory(fn: Callable[[pa.RecordBatch], pa.RecordBatch]) -> RecordMapper:
-    """A mapper without setup: ``fn`` applied to every batch."""
+def batch_mapper(fn: Callable[[pa.RecordBatch], pa.RecordBatch]) -> RecordMapper:
+    """A mapper without setup or teardown: ``fn`` applied to every batch."""
 
     class _Fn(RecordMapper):
         def process(self, batch):

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from relaymark.functions.codec import MATCH, MISMATCH, utf8_bytes, verdict
 from relaymark.operators.lookup import mark_exists
+from relaymark.operators.transforms import RecordMapper
 from relaymark.plans import common
 from relaymark.sources import stores
 from relaymark.sources.topics import POSITION
@@ -259,7 +260,7 @@ def rebalance(spark: SparkSession, root: str, tasks: int = 64) -> DataFrame:
     return spread(msgs, tasks).select(*POSITION, "timestamp", "message")
 
 
-class KeyedStoreProbe:
+class KeyedStoreProbe(RecordMapper):
     """User code that looks payloads up in the primary-key store itself.
 
     ``setup`` opens the store once per task (a Parquet dataset handle here; a
@@ -302,11 +303,8 @@ class KeyedStoreProbe:
 
 def map_records(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key verdicts computed by user code with per-task setup."""
-    from relaymark.operators.transforms import RecordMapper, map_records as run
-
-    class Probe(KeyedStoreProbe, RecordMapper):
-        pass
+    from relaymark.operators.transforms import map_records as run
 
     msgs = common.messages(spark, root).select(*POSITION, "message")
     schema = "topic string, partition int, offset bigint, verdict string"
-    return run(msgs, Probe(common.table_path(root, "lookup_keys")), schema)
+    return run(msgs, KeyedStoreProbe(common.table_path(root, "lookup_keys")), schema)

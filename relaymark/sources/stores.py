@@ -64,7 +64,7 @@ def read_wide(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(WIDE_SCHEMA).parquet(path)
 
 
-def has_cell(df: DataFrame | None = None) -> Column:
+def has_cell() -> Column:
     """True when a wide-column row holds at least one non-null cell."""
     return (
         F.col("lookup.dkkey").isNotNull()

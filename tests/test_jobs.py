@@ -45,12 +45,12 @@ def test_rebalance_spreads_the_hot_payload(spark, sf001):
 
 
 def test_map_records_sets_up_once_per_task(spark, sf001, tmp_path):
-    from relaymark.operators.transforms import RecordMapper, map_records
+    from relaymark.operators.transforms import map_records
 
     marker = tmp_path / "setups"
     marker.mkdir()
 
-    class Counting(lookups.KeyedStoreProbe, RecordMapper):
+    class Counting(lookups.KeyedStoreProbe):
         def setup(self):
             import os
             import uuid
