@@ -154,6 +154,21 @@ def presence_intervals(snapshot: DataFrame, m: DataFrame) -> DataFrame:
     )
 
 
+def intervals_fit_broadcast(snapshot: DataFrame, m: DataFrame) -> bool:
+    """True when the presence ranges are provably small enough to broadcast.
+
+    Every range comes from one snapshot key or one change, so the key and
+    two timestamps of those input rows bound the ranges' size; that bound
+    is checked against the broadcast threshold with the scans' estimates.
+    """
+    from relaymark.operators.skew import fits_broadcast
+
+    ts = F.lit(None).cast("timestamp")
+    bound = snapshot.select("message", ts.alias("a"), ts.alias("b")).unionByName(
+        m.select("message", F.col("applied_at").alias("a"), F.col("applied_at").alias("b")))
+    return fits_broadcast(bound)
+
+
 def mark_present_at(
     df: DataFrame,
     key: str,
@@ -163,12 +178,16 @@ def mark_present_at(
     salt_by: list[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
     distinct_input: bool = False,
+    broadcast_intervals: bool | None = None,
 ) -> DataFrame:
     """Add boolean ``found``: was ``key`` present in the table at time ``at``?
 
     An as-of join: an equi-join on the key plus a range condition on the
     time, with frequent keys salted over several tasks when ``salt_by``
-    names the columns that tell their rows apart.
+    names the columns that tell their rows apart.  ``broadcast_intervals``
+    True broadcasts the ranges (the caller has bounded their size, see
+    :func:`intervals_fit_broadcast`), False never does, None decides by the
+    optimizer's estimate.
     """
     right = intervals.select(
         F.col("message").alias("_ik"),
@@ -180,9 +199,13 @@ def mark_present_at(
         F.col("_vt").isNull() | (t < F.col("_vt"))
     )
     k = F.col(key)
-    if salt_by:
+    if broadcast_intervals:
+        src = df.distinct() if distinct_input else df
+        joined = src.join(F.broadcast(right), (k == F.col("_ik")) & cond, "left")
+    elif salt_by:
         joined = salted_join(df, right, k, F.col("_ik"), "left", salt_by, cond, rows_per_task,
-                             distinct_left=distinct_input)
+                             distinct_left=distinct_input,
+                             broadcast_small_right=broadcast_intervals is None)
     else:
         joined = df.join(right, (k == F.col("_ik")) & cond, "left")
     return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_ik", "_vf", "_vt", "_hit")

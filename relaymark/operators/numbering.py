@@ -73,6 +73,7 @@ def with_neighbour(
     columns: list[str],
     step: int = 1,
     prefix: str = "next_",
+    method: str = "auto",
 ) -> DataFrame:
     """Add ``prefix + c`` for each of ``columns``: the value in the row ``step``
     places later in ``order`` within the same ``group`` (``step=-1``: the row
@@ -84,7 +85,19 @@ def with_neighbour(
     range, and each row is joined to the row whose number is ``step``
     higher: an equi-join on a unique number, so no group can skew it.
     ``group + order`` must identify a row.
+
+    ``method`` is ``join`` (as above), ``window`` (``lead``/``lag``), or
+    ``auto``: the window when the whole input is within the broadcast
+    threshold - then no group can be large either - else the join.
     """
+    from relaymark.operators.skew import fits_broadcast
+
+    if method == "window" or (method == "auto" and fits_broadcast(df)):
+        w = Window.partitionBy(*group).orderBy(*order)
+        shift = F.lead if step > 0 else F.lag
+        for c in columns:
+            df = df.withColumn(prefix + c, shift(c, abs(step)).over(w))
+        return df
     idx = dense_index(df, group + order, "_i")
     other = idx.select(
         (F.col("_i") - F.lit(step)).alias("_i"),

@@ -28,6 +28,8 @@ remove copies and a second one by key for the join.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,35 @@ def key_hash(c: Column) -> Column:
     return F.xxhash64(c)
 
 
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20,
+          "g": 1 << 30, "gb": 1 << 30}
+
+
+def broadcast_limit(spark) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes (-1: never broadcast)."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b").strip().lower()
+    m = re.fullmatch(r"(-?\d+)\s*([a-z]*)", raw)
+    if not m or m.group(2) not in _UNITS:
+        return -1
+    return int(m.group(1)) * _UNITS[m.group(2)]
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """The optimizer's size estimate of ``df`` in bytes - the figure Spark
+    compares with the broadcast threshold - or None when unknown."""
+    try:
+        return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    except Exception:
+        return None
+
+
+def fits_broadcast(df: DataFrame) -> bool:
+    """True when the size estimate of ``df`` is within the broadcast threshold."""
+    limit = broadcast_limit(df.sparkSession)
+    size = estimated_bytes(df)
+    return limit >= 0 and size is not None and size <= limit
+
+
 def frequent_keys(
     df: DataFrame,
     key: Column,
@@ -74,6 +105,7 @@ def salted_join(
     right_hint: str | None = None,
     distinct_left: bool = False,
     distinct_right: bool = False,
+    broadcast_small_right: bool = True,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``left_key == right_key`` (and ``condition``).
 
@@ -84,7 +116,19 @@ def salted_join(
     large table.  ``distinct_left`` / ``distinct_right`` drop identical
     rows of a side inside the join's shuffle.  The result has the columns of
     both sides, without helper columns.
+
+    When the right side's size estimate is within the broadcast threshold
+    (and no hint says otherwise), it is broadcast instead: a broadcast join
+    cannot be skewed, so no salting and no frequent-key count are needed.
     """
+    if broadcast_small_right and right_hint is None and fits_broadcast(right):
+        small = right.distinct() if distinct_right else right
+        big = left.distinct() if distinct_left else left
+        cond = left_key == right_key
+        if condition is not None:
+            cond = cond & condition
+        return big.join(F.broadcast(small), cond, how)
+
     hot = F.broadcast(frequent_keys(left, left_key, rows_per_task, max_keys))
 
     lsalted = left.join(hot, key_hash(left_key) == F.col("_kh"), "left")

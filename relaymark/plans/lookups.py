@@ -208,9 +208,12 @@ def wide_row_read(spark: SparkSession, root: str) -> DataFrame:
 def live_verdicts(msgs: DataFrame, snapshot: DataFrame, changes: DataFrame, **kw) -> DataFrame:
     """Each message judged against the primary-key table as it stood at the
     message's ``timestamp``."""
-    from relaymark.operators.asof import mark_present_at, presence_intervals
+    from relaymark.operators.asof import (
+        intervals_fit_broadcast, mark_present_at, presence_intervals)
 
     intervals = presence_intervals(snapshot, changes)
+    if intervals_fit_broadcast(snapshot, changes):
+        kw.setdefault("broadcast_intervals", True)
     return mark_present_at(msgs, "message", "timestamp", intervals, salt_by=POSITION, **kw)
 
 

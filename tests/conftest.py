@@ -37,3 +37,13 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return f"{data_root()}/odd"
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    """Plan every join as a shuffle join, as for tables too large to broadcast."""
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    old = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    yield
+    spark.conf.set(key, old)

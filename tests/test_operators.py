@@ -4,6 +4,8 @@ import datetime as dt
 import random
 import re
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from relaymark.functions.codec import decode_text, random_key, stable_key, utf8_status, verdict
@@ -74,7 +76,10 @@ def _messages(spark, n=3000, seed=7):
     return spark.createDataFrame(rows, "topic string, partition int, offset bigint, message string")
 
 
-def test_mark_exists_with_salting_equals_brute_force(spark):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_mark_exists_with_salting_equals_brute_force(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcast")
     msgs = _messages(spark)
     # Made-up table: repeated keys, a null key, the empty text and a case variant.
     table = spark.createDataFrame(
@@ -131,7 +136,10 @@ def _ts(h):
     return dt.datetime(2026, 5, 4) + dt.timedelta(hours=h)
 
 
-def test_as_of_lookup_equals_brute_force(spark):
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_as_of_lookup_equals_brute_force(spark, request, shuffled):
+    if shuffled:
+        request.getfixturevalue("no_broadcast")
     snapshot = spark.createDataFrame(
         [("a", _ts(-100), ["x"]), ("b", None, None), ("c", _ts(-5), [])],
         "message string, added_at timestamp, tags array<string>")
@@ -183,7 +191,8 @@ def test_versioned_table_write_and_read(spark, tmp_path):
     assert sorted(r.k for r in stores.read_latest(spark, d, "k string").collect()) == ["b", "c"]
 
 
-def test_with_neighbour_equals_lead_and_lag(spark):
+@pytest.mark.parametrize("method", ["join", "window", "auto"])
+def test_with_neighbour_equals_lead_and_lag(spark, method):
     from relaymark.operators.numbering import with_neighbour
 
     rnd = random.Random(11)
@@ -191,9 +200,10 @@ def test_with_neighbour_equals_lead_and_lag(spark):
     rows = [("big" if rnd.random() < 0.7 else f"g{rnd.randrange(4)}", t, rnd.randrange(100))
             for t in rnd.sample(range(10000), 600)]
     df = spark.createDataFrame(rows, "g string, t bigint, v int")
-    nxt = {(r.g, r.t): r.next_v for r in with_neighbour(df, ["t"], ["g"], ["v"], 1).collect()}
+    nxt = {(r.g, r.t): r.next_v for r in
+           with_neighbour(df, ["t"], ["g"], ["v"], 1, method=method).collect()}
     prv = {(r.g, r.t): r.prev_v for r in
-           with_neighbour(df, ["t"], ["g"], ["v"], -1, prefix="prev_").collect()}
+           with_neighbour(df, ["t"], ["g"], ["v"], -1, prefix="prev_", method=method).collect()}
     for g in {r[0] for r in rows}:
         seq = sorted((t, v) for gg, t, v in rows if gg == g)
         for i, (t, _) in enumerate(seq):

@@ -57,7 +57,7 @@ def test_job_matches_reference_sql(spark, job, sql, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_lookups_with_every_frequent_payload_salted(spark, scale):
+def test_lookups_with_every_frequent_payload_salted(spark, no_broadcast, scale):
     """The salted paths give the same rows as the reference SQL when many
     payloads count as frequent (a tiny rows-per-task threshold)."""
     from pyspark.sql import functions as F
