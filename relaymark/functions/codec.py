@@ -97,3 +97,10 @@ def verdict(found: str | Column) -> Column:
     return F.when(F.coalesce(_col(found), F.lit(False)), F.lit(MATCH)).otherwise(
         F.lit(MISMATCH)
     )
+
+
+def utc_hour(ts: str | Column) -> Column:
+    """The timestamp truncated to the hour in UTC, whatever the session time
+    zone (``date_trunc`` truncates in the session zone)."""
+    seconds = F.unix_seconds(_col(ts))
+    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(3600)))

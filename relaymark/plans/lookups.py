@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaymark.functions.codec import MATCH, MISMATCH, utf8_bytes, verdict
+from relaymark.functions.codec import MATCH, MISMATCH, utc_hour, utf8_bytes, verdict
 from relaymark.operators.lookup import mark_exists
 from relaymark.operators.transforms import RecordMapper
 from relaymark.plans import common
@@ -148,7 +148,7 @@ def verdict_counts_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key verdicts counted per UTC hour of message time (late rows
     count in their own, earlier hour)."""
     msgs = common.messages(spark, root, columns=["timestamp"]).withColumn(
-        "hour", F.date_trunc("hour", F.col("timestamp"))
+        "hour", utc_hour("timestamp")
     )
     return verdict_counts(msgs, common.keyed(spark, root), ["hour"])
 

@@ -113,13 +113,14 @@ def lookup_table_load(spark: SparkSession, root: str) -> DataFrame:
 def wide_rows_from_keyed(keyed: DataFrame) -> DataFrame:
     """Wide rows for the kept keys: ``row_key`` and a gap-free ``dkkey`` counter.
 
-    A key is kept unless its tags hold the exact element ``frozen``.  The
+    A key is kept unless its tags hold the exact element ``frozen`` (null
+    tags, empty tags and null elements do not count as ``frozen``).  The
     counter is the key's 0-based rank in byte order of ``row_key``, as
     decimal ASCII text.
     """
     kept = keyed.where(
         F.col("message").isNotNull()
-        & (F.col("tags").isNull() | ~F.array_contains(F.col("tags"), FROZEN_TAG))
+        & ~F.coalesce(F.array_contains(F.col("tags"), FROZEN_TAG), F.lit(False))
     ).select(utf8_bytes("message").alias("row_key")).distinct()
     ranked = dense_index(kept, ["row_key"], "_rank")
     return ranked.select("row_key", F.encode(F.col("_rank").cast("string"), "UTF-8").alias("dkkey"))

@@ -209,3 +209,28 @@ def test_with_neighbour_equals_lead_and_lag(spark, method):
         for i, (t, _) in enumerate(seq):
             assert nxt[(g, t)] == (seq[i + 1][1] if i + 1 < len(seq) else None)
             assert prv[(g, t)] == (seq[i - 1][1] if i > 0 else None)
+
+
+def test_utc_hour_ignores_session_zone(spark):
+    from relaymark.functions.codec import utc_hour
+
+    df = spark.createDataFrame([(dt.datetime(2026, 5, 4, 10, 59, 59),)], "ts timestamp")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        got = df.select(F.unix_seconds(utc_hour("ts"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    want = int(dt.datetime(2026, 5, 4, 10, tzinfo=dt.timezone.utc).timestamp())
+    assert got == want
+
+
+def test_wide_rows_keep_tags_with_null_elements(spark):
+    from relaymark.plans.tables import wide_rows_from_keyed
+
+    # Made-up keys: a null element, an empty list, null tags and a frozen key.
+    keyed = spark.createDataFrame(
+        [("a", None, ["x", None]), ("b", None, []), ("c", None, None), ("d", None, ["frozen"])],
+        stores.KEYED_SCHEMA)
+    got = sorted((bytes(r.row_key), bytes(r.dkkey)) for r in wide_rows_from_keyed(keyed).collect())
+    assert got == [(b"a", b"0"), (b"b", b"1"), (b"c", b"2")]
