@@ -205,7 +205,7 @@ def mark_present_at(
     elif salt_by:
         joined = salted_join(df, right, k, F.col("_ik"), "left", salt_by, cond, rows_per_task,
                              distinct_left=distinct_input,
-                             broadcast_small_right=broadcast_intervals is None)
+                             broadcast_right=broadcast_intervals)
     else:
         joined = df.join(right, (k == F.col("_ik")) & cond, "left")
     return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_ik", "_vf", "_vt", "_hit")

@@ -39,6 +39,7 @@ def mark_exists(
     max_frequent_keys: int = MAX_FREQUENT_KEYS,
     shuffle_table: bool = False,
     distinct_input: bool = False,
+    broadcast_table: bool | None = None,
 ) -> DataFrame:
     """Add boolean ``found``: does ``table`` hold this row's ``key``?
 
@@ -49,7 +50,10 @@ def mark_exists(
     aggregated by key.  ``shuffle_table`` forbids broadcasting the table, for
     tables known to be large.  ``distinct_input`` (with ``salt_by``) says
     that ``df`` may hold identical copies of a row; they are dropped inside
-    the join's shuffle, so the input is shuffled once.
+    the join's shuffle, so the input is shuffled once.  ``broadcast_table``
+    True broadcasts the table's keys (the caller has bounded their size,
+    as for a table narrowed to one batch's keys), None lets the size
+    estimate decide.
     """
     hint = "shuffle_merge" if shuffle_table else None
     k = _col(key)
@@ -60,6 +64,7 @@ def mark_exists(
             df, keys, k, F.col("_k"), "left", salt_by,
             rows_per_task=rows_per_task, max_keys=max_frequent_keys, right_hint=hint,
             distinct_left=distinct_input, distinct_right=True,
+            broadcast_right=False if shuffle_table else broadcast_table,
         )
     else:
         keys = distinct_keys(table, table_key).withColumn("_hit", F.lit(True))

@@ -105,7 +105,7 @@ def salted_join(
     right_hint: str | None = None,
     distinct_left: bool = False,
     distinct_right: bool = False,
-    broadcast_small_right: bool = True,
+    broadcast_right: bool | None = None,
 ) -> DataFrame:
     """Join ``left`` and ``right`` on ``left_key == right_key`` (and ``condition``).
 
@@ -117,11 +117,15 @@ def salted_join(
     rows of a side inside the join's shuffle.  The result has the columns of
     both sides, without helper columns.
 
-    When the right side's size estimate is within the broadcast threshold
-    (and no hint says otherwise), it is broadcast instead: a broadcast join
-    cannot be skewed, so no salting and no frequent-key count are needed.
+    ``broadcast_right`` True broadcasts the right side (the caller has
+    bounded its size), False never does, and None (the default) broadcasts
+    it when its size estimate is within the broadcast threshold and no hint
+    says otherwise.  A broadcast join cannot be skewed, so it needs no
+    salting and no frequent-key count.
     """
-    if broadcast_small_right and right_hint is None and fits_broadcast(right):
+    if broadcast_right is None:
+        broadcast_right = right_hint is None and fits_broadcast(right)
+    if broadcast_right:
         small = right.distinct() if distinct_right else right
         big = left.distinct() if distinct_left else left
         cond = left_key == right_key

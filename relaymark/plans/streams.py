@@ -24,9 +24,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaymark.functions.codec import decode_text, random_key, stable_key, verdict
+from relaymark.functions.codec import decode_text, random_key, stable_key, utf8_bytes, verdict
 from relaymark.functions.records import from_records, to_records
 from relaymark.operators import asof
+from relaymark.operators.skew import fits_broadcast
 from relaymark.plans import common
 from relaymark.plans.lookups import keyed_found, payload_keyed_verdicts
 from relaymark.session import run_folder
@@ -55,12 +56,27 @@ def relay_transform(key: str = "random") -> Callable[[DataFrame, int], DataFrame
     return transform
 
 
+def narrowed(table: DataFrame, key, msgs: DataFrame, probe) -> tuple[DataFrame, bool | None]:
+    """The table rows a micro-batch can hit, and whether they may be broadcast.
+
+    A semi join with the batch's distinct keys: the table is scanned, but
+    only its hits leave the scan, so a large table is not shuffled for
+    every batch.  The hits are at most the batch's distinct keys; when those
+    fit the broadcast threshold, so do the hits.
+    """
+    probe_keys = msgs.select(probe.alias("_p")).where(F.col("_p").isNotNull()).distinct()
+    hits = table.join(probe_keys, table[key] == F.col("_p"), "left_semi")
+    return hits, (True if fits_broadcast(probe_keys) else None)
+
+
 def payload_keyed_transform(wide_path: str) -> Callable[[DataFrame, int], DataFrame]:
     """Records ``(payload, verdict)`` by the wide table, read again per batch."""
 
     def transform(rows: DataFrame, batch_id: int) -> DataFrame:
-        wide = stores.read_wide(rows.sparkSession, wide_path)
-        out = payload_keyed_verdicts(_decoded(rows), wide)
+        msgs = _decoded(rows)
+        wide, small = narrowed(stores.read_wide(rows.sparkSession, wide_path), "row_key",
+                               msgs, utf8_bytes("message"))
+        out = payload_keyed_verdicts(msgs, wide, broadcast_table=small)
         return to_records(out, F.col("key"), F.col("verdict"))
 
     return transform
@@ -71,8 +87,10 @@ def keyed_transform(keyed_path: str, key: str = "random") -> Callable[[DataFrame
     make_key = KEY_MODES[key]
 
     def transform(rows: DataFrame, batch_id: int) -> DataFrame:
-        keyed = stores.read_keyed(rows.sparkSession, keyed_path)
-        out = keyed_found(_decoded(rows), keyed).withColumn("_key", make_key())
+        msgs = _decoded(rows)
+        keyed, small = narrowed(stores.read_keyed(rows.sparkSession, keyed_path), "message",
+                                msgs, F.col("message"))
+        out = keyed_found(msgs, keyed, broadcast_table=small).withColumn("_key", make_key())
         return to_records(out, F.col("_key"), verdict("found"))
 
     return transform
@@ -85,11 +103,12 @@ def live_keyed_transform(keyed_path: str, changes_path: str) -> Callable[[DataFr
 
     def transform(rows: DataFrame, batch_id: int) -> DataFrame:
         spark = rows.sparkSession
-        marked = live_verdicts(
-            _decoded(rows),
-            stores.read_keyed(spark, keyed_path),
-            asof.read_mutations(spark, changes_path),
-        ).withColumn("_key", random_key())
+        msgs = _decoded(rows)
+        snapshot, _ = narrowed(stores.read_keyed(spark, keyed_path), "message",
+                               msgs, F.col("message"))
+        changes, _ = narrowed(asof.read_mutations(spark, changes_path), "message",
+                              msgs, F.col("message"))
+        marked = live_verdicts(msgs, snapshot, changes).withColumn("_key", random_key())
         return to_records(marked, F.col("_key"), verdict("found"))
 
     return transform
