@@ -7,8 +7,12 @@ in all earlier ranges:
 
 1. ``repartitionByRange`` + ``sortWithinPartitions`` put the rows in global
    order across ordered partitions; the rows are written once to the
-   checkpoint folder, which pins that placement (a recomputation after a
-   lost executor cannot move rows between ranges) and cuts the lineage;
+   checkpoint folder, after their ids are assigned, which pins that
+   placement and cuts the lineage.  Pinning is what makes the ids safe:
+   they depend on the partition a row lands in, and a recomputation - after
+   a lost executor, or in a second branch of the same plan, where adaptive
+   execution may coalesce the shuffle differently - could place rows in
+   other partitions;
 2. ``monotonically_increasing_id`` gives every row its partition and its
    place inside the partition;
 3. one small aggregate counts rows per partition (and per group), and a

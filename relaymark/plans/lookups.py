@@ -229,9 +229,9 @@ def ordered_verdicts_to(spark: SparkSession, root: str, output: str) -> str:
     """Primary-key verdicts written in offset order within each source partition.
 
     ``seq`` is the message's 0-based place in its partition.  The rows are
-    range-partitioned by (partition, offset) and sorted inside each file, so
-    reading the files of a partition in name order gives offset order, while
-    a large partition is still spread over several writers.
+    range-partitioned by (topic, partition, offset) and sorted inside each
+    file, so reading the files of a partition in name order gives offset
+    order, while a large partition is still spread over several writers.
     """
     from relaymark.operators.numbering import dense_index
 
@@ -241,9 +241,11 @@ def ordered_verdicts_to(spark: SparkSession, root: str, output: str) -> str:
         marked.select(*POSITION, verdict("found").alias("verdict")),
         ["offset"], name="seq", group=["topic", "partition"],
     )
-    (out.repartitionByRange("topic", "partition", "offset")
-        .sortWithinPartitions("topic", "partition", "offset")
-        .write.mode("errorifexists").parquet(output))
+    # dense_index leaves the rows range-partitioned and sorted by
+    # (topic, partition, offset); the sort below is then a no-op that only
+    # makes the order explicit, and part files follow the ranges in order.
+    out.sortWithinPartitions("topic", "partition", "offset").write.mode(
+        "errorifexists").parquet(output)
     return output
 
 
