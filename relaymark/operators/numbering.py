@@ -36,17 +36,24 @@ def dense_index(
     name: str = "id",
     group: list[str] | None = None,
     ranges: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """Add ``name``: 0..n-1 in ascending ``order`` (within each ``group``)."""
+    """Add ``name``: 0..n-1 in ascending ``order`` (within each ``group``).
+
+    ``distinct`` drops identical rows first, inside the range shuffle: equal
+    rows fall in the same range, so no shuffle of their own is needed.
+    """
     from relaymark.session import shared_root
 
     spark = df.sparkSession
     shared_root(spark)
     group = group or []
     n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *[F.col(c) for c in group + order])
+    if distinct:
+        ranged = ranged.distinct()
     ordered = (
-        df.repartitionByRange(n, *[F.col(c) for c in group + order])
-        .sortWithinPartitions(*group, *order)
+        ranged.sortWithinPartitions(*group, *order)
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_pid", F.shiftright(F.col("_mid"), 33))
         .withColumn("_pos", F.col("_mid").bitwiseAND(F.lit(_LOW_BITS)))

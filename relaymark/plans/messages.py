@@ -119,6 +119,6 @@ def dense_ids(spark: SparkSession, root: str, excluded: str = "heartbeat") -> Da
     """
     from relaymark.operators.numbering import dense_index
 
-    msgs = common.messages(spark, root)
-    kept = msgs.where(F.col("message").isNotNull() & (F.col("message") != F.lit(excluded)))
-    return dense_index(kept.select(*POSITION), ["partition", "offset"], "id")
+    rows = common.messages(spark, root, distinct=False)
+    kept = rows.where(F.col("message").isNotNull() & (F.col("message") != F.lit(excluded)))
+    return dense_index(kept.select(*POSITION), ["partition", "offset"], "id", distinct=True)

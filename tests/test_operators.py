@@ -126,6 +126,10 @@ def test_dense_index_is_gap_free_and_ordered(spark):
     df = spark.createDataFrame(rows, "partition int, offset bigint")
     got = sorted((r.partition, r.offset, r.id) for r in dense_index(df, ["partition", "offset"], ranges=7).collect())
     assert [r[2] for r in got] == list(range(len(rows)))
+    copies = df.unionByName(df.limit(300))
+    deduped = sorted((r.partition, r.offset, r.id) for r in
+                     dense_index(copies, ["partition", "offset"], ranges=6, distinct=True).collect())
+    assert deduped == got
     grouped = dense_index(df, ["offset"], "seq", group=["partition"], ranges=5).collect()
     for p in range(5):
         seq = sorted((r.offset, r.seq) for r in grouped if r.partition == p)
