@@ -30,25 +30,29 @@ def build_session(master: str | None = None, app_name: str = "relaymark", **conf
     return builder.getOrCreate()
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job state.
 
     Read from ``spark.checkpoint.dir``.  Only a local-mode session without
-    that setting gets a fresh private folder, so tests and laptops work; on a
-    cluster a missing setting is an error, because a machine-local folder
-    would not survive the loss of an executor.
+    that setting gets a private folder of its own (one per application), so
+    tests and laptops work; on a cluster a missing setting is an error,
+    because a machine-local folder would not survive the loss of an
+    executor.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a folder shared by the cluster"
             )
-        root = tempfile.mkdtemp(prefix="relaymark-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_ROOTS.setdefault(
+            sc.applicationId, tempfile.mkdtemp(prefix="relaymark-"))
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
