@@ -37,10 +37,9 @@ def random_key(spark: SparkSession, root: str) -> DataFrame:
     return pos.select(*POSITION, fresh_key().alias("key"))
 
 
-def validated(spark: SparkSession, root: str) -> DataFrame:
-    """Distinct messages of both topics with payload status, size and bytes."""
-    msgs = distinct_messages(common.log(spark, root), ["value"])
-    return msgs.select(
+def _checked(spark: SparkSession, root: str) -> DataFrame:
+    """Raw log rows with payload status and size (copies kept)."""
+    return common.log(spark, root).select(
         *POSITION,
         utf8_status("value").alias("status"),
         F.octet_length("value").cast("int").alias("bytes"),
@@ -48,17 +47,27 @@ def validated(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def validated(spark: SparkSession, root: str) -> DataFrame:
+    """Status and size of every distinct message of both topics.
+
+    Copies of a record are identical, so they have the same status: the
+    status is computed on the raw rows, and only the narrow result columns
+    (no payload bytes) are shuffled to drop copies.
+    """
+    return _checked(spark, root).select(*POSITION, "status", "bytes").distinct()
+
+
 def payload_validation_to(spark: SparkSession, root: str, quarantine: str) -> DataFrame:
     """Status of every payload; those not 'ok' are written to ``quarantine``.
 
-    The quarantine keeps the raw record (position, status and bytes) so it
-    can be inspected or replayed after a fix.
+    The quarantine keeps the raw record (position, status, size and bytes)
+    so it can be inspected or replayed after a fix.  Only the bad rows carry
+    their payload through a shuffle (to drop copies); the report shuffles
+    narrow columns only.
     """
-    checked = validated(spark, root)
-    checked.where(F.col("status") != "ok").write.mode("errorifexists").parquet(quarantine)
-    # The report is recomputed from the log rather than cached: caching
-    # would hold every payload, while the report needs only small columns.
-    return checked.drop("value")
+    bad = _checked(spark, root).where(F.col("status") != "ok").distinct()
+    bad.write.mode("errorifexists").parquet(quarantine)
+    return validated(spark, root)
 
 
 def payload_validation(spark: SparkSession, root: str) -> DataFrame:
