@@ -187,10 +187,13 @@ def lookup_map(spark: SparkSession, root: str) -> DataFrame:
 
 
 def primary_key_read(spark: SparkSession, root: str) -> DataFrame:
-    """The primary-key rows named by some 'input' payload, each once, as stored."""
+    """The primary-key rows named by some 'input' payload, each once, as stored.
+
+    Only the distinct payloads matter, so redelivered copies need no removal.
+    """
     from relaymark.operators.lookup import fetch_rows
 
-    msgs = common.messages(spark, root).select("message")
+    msgs = common.messages(spark, root, distinct=False).select("message")
     return fetch_rows(common.keyed(spark, root), "message", msgs, "message").select(
         "message", "added_at", "tags"
     )
@@ -200,7 +203,7 @@ def wide_row_read(spark: SparkSession, root: str) -> DataFrame:
     """The present wide rows named by the UTF-8 bytes of some 'input' payload."""
     from relaymark.operators.lookup import fetch_rows
 
-    msgs = common.messages(spark, root).select(utf8_bytes("message").alias("k"))
+    msgs = common.messages(spark, root, distinct=False).select(utf8_bytes("message").alias("k"))
     table = stores.present_rows(common.wide(spark, root))
     return fetch_rows(table, "row_key", msgs, "k").select("row_key", "lookup", "meta")
 

@@ -82,8 +82,12 @@ def keyed_table_merge(spark: SparkSession, root: str) -> DataFrame:
 
 
 def distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """One row per distinct non-null 'input' text (the empty text is a key)."""
-    msgs = common.messages(spark, root).select("message")
+    """One row per distinct non-null 'input' text (the empty text is a key).
+
+    Copies carry the same text, so they need no removal first: one
+    aggregate by text, whose map-side partial results collapse repeats.
+    """
+    msgs = common.messages(spark, root, distinct=False).select("message")
     return msgs.where(F.col("message").isNotNull()).distinct()
 
 
