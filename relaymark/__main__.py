@@ -28,7 +28,7 @@ JOBS = {
         messages.random_key, messages.payload_validation, messages.redelivered_records,
         messages.partition_end_offsets, messages.approx_distinct_payloads, messages.dense_ids,
         consumers.saved_positions, consumers.unregistered_consumers, consumers.position_resets,
-        consumers.consumer_lag, consumers.resume_by_name,
+        consumers.consumer_lag, consumers.resume_by_name, consumers.backlog_verdicts,
         tables.empty_wide_rows, tables.store_reconcile, tables.mutation_quarantine,
         tables.keyed_state_as_of, tables.keyed_table_merge, tables.lookup_table_load,
         tables.wide_table_load,

@@ -82,3 +82,29 @@ def resume_by_name(spark: SparkSession, root: str) -> DataFrame:
     return msgs.join(F.broadcast(starts), cond, "inner").select(
         starts["consumer_id"], msgs["topic"], msgs["partition"], msgs["offset"]
     )
+
+
+def backlog_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumer, the messages it still has to read, counted by the
+    primary-key verdict they will get: the size of its backlog and of the
+    misses in it, before it is started.
+
+    The backlog is :func:`resume_by_name`'s rows; they are counted per
+    (consumer, payload) first, so the lookup sees each payload once per
+    consumer.
+    """
+    from relaymark.functions.codec import verdict
+    from relaymark.operators.lookup import mark_exists
+
+    starts = _starts(spark, root, latest_reads_nothing=False).where(F.col("start").isNotNull())
+    msgs = common.messages(spark, root, topic=None).select(*POSITION, "message")
+    cond = (
+        (msgs["topic"] == starts["topic"])
+        & (msgs["partition"] == starts["partition"])
+        & (msgs["offset"] >= starts["start"])
+    )
+    todo = msgs.join(F.broadcast(starts), cond, "inner").select(starts["consumer_id"], "message")
+    counts = todo.groupBy("consumer_id", "message").agg(F.count(F.lit(1)).alias("_n"))
+    marked = mark_exists(counts, "message", common.keyed(spark, root), "message")
+    return marked.groupBy("consumer_id", verdict("found").alias("verdict")).agg(
+        F.sum("_n").cast("long").alias("messages"))

@@ -202,6 +202,16 @@ FROM (SELECT *, coalesce(next_offset, CASE WHEN start_from = 'earliest' THEN 0 E
       FROM starts) s
 JOIN m ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.start"""
 
+BACKLOG_VERDICTS_SQL = DECODED_MESSAGES + _CONSUMER_STARTS + f"""
+SELECT s.consumer_id,
+       CASE WHEN m.message IN (SELECT message FROM keyed) THEN 'MATCH' ELSE 'MISMATCH' END
+         AS verdict,
+       count(*) AS messages
+FROM (SELECT *, coalesce(next_offset, CASE WHEN start_from = 'earliest' THEN 0 END) AS start
+      FROM starts) s
+JOIN m ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.start
+GROUP BY ALL"""
+
 EMPTY_WIDE_ROWS_SQL = """
 SELECT row_key FROM wide_lookup
 WHERE (lookup IS NULL OR lookup.dkkey IS NULL)

@@ -35,6 +35,7 @@ CASES = [
     (consumers.position_resets, R.POSITION_RESETS_SQL),
     (consumers.consumer_lag, R.CONSUMER_LAG_SQL),
     (consumers.resume_by_name, R.NEXT_READS_SQL),
+    (consumers.backlog_verdicts, R.BACKLOG_VERDICTS_SQL),
     (tables.empty_wide_rows, R.EMPTY_WIDE_ROWS_SQL),
     (tables.store_reconcile, R.STORE_ONLY_KEYS_SQL),
     (tables.mutation_quarantine, R.INVALID_MUTATIONS_SQL),
