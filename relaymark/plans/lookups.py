@@ -313,6 +313,9 @@ def map_records(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key verdicts computed by user code with per-task setup."""
     from relaymark.operators.transforms import map_records as run
 
-    msgs = common.messages(spark, root).select(*POSITION, "message")
+    # Sorting each partition by payload (no shuffle) gives every Arrow batch
+    # a narrow key range, so a store written sorted by key (as
+    # stores.write_version does) answers each probe from few row groups.
+    msgs = common.messages(spark, root).select(*POSITION, "message").sortWithinPartitions("message")
     schema = "topic string, partition int, offset bigint, verdict string"
     return run(msgs, KeyedStoreProbe(common.table_path(root, "lookup_keys")), schema)
