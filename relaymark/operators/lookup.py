@@ -3,11 +3,11 @@
 ``mark_exists`` is a mark join: every input row is kept and gains a boolean
 ``found`` telling whether the table holds its key.  It is neither a semi
 join (misses are kept) nor an anti join.  The table side is reduced to its
-distinct keys first, so a table holding a key twice still yields one row
-per message, and Spark chooses the physical join by the table's size: a
-broadcast hash join below ``spark.sql.autoBroadcastJoinThreshold`` (checked
-again at run time by adaptive execution), else a sort-merge join.  On the
-message side, frequent payloads are spread over several tasks by
+distinct keys, so a table holding a key twice still yields one row per
+message.  The table is broadcast only behind a size check - the
+optimizer's estimate against ``spark.sql.autoBroadcastJoinThreshold``, or a
+bound the caller proves - and otherwise both sides are shuffled, with
+frequent payloads on the message side spread over several tasks by
 :func:`relaymark.operators.skew.salted_join`.
 """
 
@@ -67,9 +67,12 @@ def mark_exists(
             broadcast_right=False if shuffle_table else broadcast_table,
         )
     else:
+        # Catalyst makes the same size check here when broadcast_table is None.
         keys = distinct_keys(table, table_key).withColumn("_hit", F.lit(True))
         if hint:
             keys = keys.hint(hint)
+        elif broadcast_table:
+            keys = F.broadcast(keys)
         joined = df.join(keys, k == F.col("_k"), "left")
     return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_k", "_hit")
 
