@@ -35,6 +35,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaymark.functions.records import wire
 from relaymark.sources import positions as pos
 from relaymark.sources.topics import POSITION, distinct_messages, read_topic, stream_topic
 
@@ -60,7 +61,9 @@ class TopicJob:
     the position history and the consumer registry the first start
     consults; ``start_from`` overrides the registered rule.  ``after_write``
     is called with the batch id between the write and the position commit
-    (auditing hooks and recovery drills use it).
+    (auditing hooks and recovery drills use it).  ``ordered`` writes each
+    batch in offset order within every source partition (records made by
+    :func:`relaymark.functions.records.to_records` carry what it needs).
     """
 
     def __init__(
@@ -83,6 +86,7 @@ class TopicJob:
         after_write: Callable[[int], None] | None = None,
         source_format: str = "files",
         source_options: dict[str, str] | None = None,
+        ordered: bool = False,
     ):
         self.spark = spark
         self.source = source
@@ -102,6 +106,7 @@ class TopicJob:
         self.after_write = after_write
         self.source_format = source_format
         self.source_options = source_options or {}
+        self.ordered = ordered
 
     # -- positions -------------------------------------------------------
 
@@ -221,7 +226,7 @@ class TopicJob:
                 .persist()
             )
             try:
-                out = self.transform(todo, batch_id)
+                out = wire(self.transform(todo, batch_id), self.ordered)
                 writer = out.write.mode("overwrite").options(**self.output_options)
                 if self.output_format == "parquet":
                     writer.parquet(f"{self.output}/batch={batch_id}")

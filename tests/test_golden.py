@@ -199,3 +199,27 @@ def test_positions_are_snapshotted_and_resumed(spark, tmp_path, monkeypatch):
     commits = again.committed_positions()
     assert commits.agg(F.max("next_offset")).first()[0] == 11
     assert commits.agg(F.max("batch_id")).first()[0] >= 5
+
+
+def test_ordered_mode_writes_offset_order_per_partition(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    topic, table = str(tmp_path / "topic"), str(tmp_path / "keyed")
+    keyed_table(spark, table, ["hit"])
+    # A verdict sequence that is not a palindrome, on two partitions.
+    pattern = ["hit", "hit", "miss", "hit", "miss", "miss", "miss"] * 30
+    publish(spark, topic, pattern, partition=0)
+    publish(spark, topic, list(reversed(pattern)), partition=1)
+    j = job(spark, tmp_path, streams.keyed_transform(table, "stable"), start_from="earliest",
+            ordered=True)
+    j.run()
+    seen = {}
+    for f in sorted(glob.glob(f"{j.output}/batch=0/part-*.parquet")):
+        for r in pq.read_table(f).to_pylist():
+            _, p, o = r["headers"][0]["value"].decode().split(":")
+            seen.setdefault(int(p), []).append((int(o), r["value"].decode()))
+    for p, src in ((0, pattern), (1, list(reversed(pattern)))):
+        assert [o for o, _ in seen[p]] == list(range(len(src)))
+        assert [v for _, v in seen[p]] == ["MATCH" if s == "hit" else "MISMATCH" for s in src]
