@@ -69,19 +69,14 @@ def resume_by_name(spark: SparkSession, root: str) -> DataFrame:
     """For every consumer, the messages it reads next when started under its name.
 
     The start table has one row per consumer and partition (metadata, not
-    data), so it is broadcast into a range filter on the log: the messages
-    are never shuffled by partition, whose sizes differ widely.
+    data) and is broadcast into a range filter on the log when it fits the
+    broadcast threshold, so the messages are not shuffled by partition,
+    whose sizes differ widely (see
+    :func:`relaymark.sources.positions.messages_from_start`).
     """
     starts = _starts(spark, root, latest_reads_nothing=False).where(F.col("start").isNotNull())
     msgs = distinct_messages(common.log(spark, root))
-    cond = (
-        (msgs["topic"] == starts["topic"])
-        & (msgs["partition"] == starts["partition"])
-        & (msgs["offset"] >= starts["start"])
-    )
-    return msgs.join(F.broadcast(starts), cond, "inner").select(
-        starts["consumer_id"], msgs["topic"], msgs["partition"], msgs["offset"]
-    )
+    return positions.messages_from_start(msgs, starts)
 
 
 def backlog_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -98,12 +93,7 @@ def backlog_verdicts(spark: SparkSession, root: str) -> DataFrame:
 
     starts = _starts(spark, root, latest_reads_nothing=False).where(F.col("start").isNotNull())
     msgs = common.messages(spark, root, topic=None).select(*POSITION, "message")
-    cond = (
-        (msgs["topic"] == starts["topic"])
-        & (msgs["partition"] == starts["partition"])
-        & (msgs["offset"] >= starts["start"])
-    )
-    todo = msgs.join(F.broadcast(starts), cond, "inner").select(starts["consumer_id"], "message")
+    todo = positions.messages_from_start(msgs, starts, ["message"]).select("consumer_id", "message")
     counts = todo.groupBy("consumer_id", "message").agg(F.count(F.lit(1)).alias("_n"))
     marked = mark_exists(counts, "message", common.keyed(spark, root), "message")
     return marked.groupBy("consumer_id", verdict("found").alias("verdict")).agg(

@@ -133,3 +133,31 @@ def kafka_starting_offsets(topic: str, starts: list[tuple[int, int | None]]) ->
     import json
 
     return json.dumps({topic: {str(p): (-1 if o is None else int(o)) for p, o in sorted(starts)}})
+
+
+def messages_from_start(msgs: DataFrame, starts: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Messages at or above each consumer's start on their partition.
+
+    ``starts`` has one row per consumer and partition (``consumer_id, topic,
+    partition, start``); a message yields one row per consumer that reads
+    it.  The start table is metadata-sized and normally broadcast into a
+    range filter, so the log is never shuffled by partition, whose sizes
+    differ widely.  If it does not fit the broadcast threshold, it is joined
+    with the partition salted like a frequent key, so a large partition is
+    still spread over many tasks.
+    """
+    from relaymark.operators.skew import fits_broadcast, salted_join
+
+    s = starts.select(
+        F.col("consumer_id"),
+        F.struct(F.col("topic").alias("t"), F.col("partition").alias("p")).alias("_sp"),
+        F.col("start").alias("_start"),
+    )
+    msgs = msgs.withColumn("_mp", F.struct(F.col("topic").alias("t"), F.col("partition").alias("p")))
+    cond = F.col("offset") >= F.col("_start")
+    if fits_broadcast(s):
+        out = msgs.join(F.broadcast(s), (F.col("_mp") == F.col("_sp")) & cond, "inner")
+    else:
+        out = salted_join(msgs, s, F.col("_mp"), F.col("_sp"), "inner",
+                          ["topic", "partition", "offset"], cond, broadcast_right=False)
+    return out.select("consumer_id", "topic", "partition", "offset", *(extra or []))

@@ -89,3 +89,14 @@ def test_lookups_with_every_frequent_payload_salted(spark, no_broadcast, scale):
     tags = map_lookup(msgs, "message", table, "message", lookups.tag_rows, salt_by=POSITION,
                       rows_per_task=20, distinct_input=True)
     assert spark_rows(tags) == duck_rows(root, R.MESSAGE_TAGS_SQL)
+
+
+def test_reads_from_start_without_broadcast(spark, no_broadcast):
+    from tests.conftest import data_root
+
+    root = f"{data_root()}/sf0.01"
+    for job, sql in ((consumers.resume_by_name, R.NEXT_READS_SQL),
+                     (consumers.backlog_verdicts, R.BACKLOG_VERDICTS_SQL)):
+        got = spark_rows(job(spark, root))
+        want = duck_rows(root, sql)
+        assert got == want, diff(got, want)
