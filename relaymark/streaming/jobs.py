@@ -134,9 +134,15 @@ class TopicJob:
         spark = self.spark
         if _exists(spark, self.starts_path + "/_SUCCESS"):
             return spark.read.parquet(self.starts_path)
-        ends = pos.partition_ends(
-            read_topic(spark, self.source, self.topic, self.file_glob)
-        ).select("partition", "end_offset")
+        rule = self._rule()
+        if rule == "earliest":
+            # Every partition without a saved position starts at 0, which is
+            # also what an unlisted partition gets: no need to scan the log.
+            ends = spark.createDataFrame([], "partition int, end_offset bigint")
+        else:
+            ends = pos.partition_ends(
+                read_topic(spark, self.source, self.topic, self.file_glob)
+            ).select("partition", "end_offset")
         if self.prior_commits is not None:
             saved = pos.saved_positions(
                 self.prior_commits.where(
@@ -145,7 +151,6 @@ class TopicJob:
             ).select("partition", "next_offset")
         else:
             saved = spark.createDataFrame([], "partition int, next_offset bigint")
-        rule = self._rule()
         fallback = F.lit(0).cast("long") if rule == "earliest" else F.col("end_offset")
         starts = (
             ends.join(saved, "partition", "full_outer")
