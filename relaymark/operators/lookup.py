@@ -77,15 +77,32 @@ def mark_exists(
     return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_k", "_hit")
 
 
-def fetch_rows(table: DataFrame, table_key: str | Column, probe: DataFrame, probe_key: str | Column) -> DataFrame:
+def fetch_rows(
+    table: DataFrame,
+    table_key: str | Column,
+    probe: DataFrame,
+    probe_key: str | Column,
+    max_literal_keys: int | None = None,
+) -> DataFrame:
     """Rows of ``table`` whose key equals some key of ``probe``, each once.
 
     The probe's keys are reduced to distinct values first (map-side partial
     aggregation collapses repeated payloads), then the table is narrowed with
     a semi join, so only the table's hits leave the scan.  The probe side
     decides nothing else: table rows are returned as stored.
+
+    With ``max_literal_keys``, a probe with at most that many distinct keys
+    (checked with a bounded ``limit``) is turned into a literal ``isin``
+    filter instead, which the source receives as a pushed filter: Parquet
+    skips row groups whose key range holds none of them, and JDBC sends the
+    keys in its query.  Use it where the probe is small and already
+    computed, such as a micro-batch.
     """
     keys = distinct_keys(probe, probe_key)
+    if max_literal_keys is not None:
+        few = [r[0] for r in keys.limit(max_literal_keys + 1).collect()]
+        if len(few) <= max_literal_keys:
+            return table.where(_col(table_key).isin(few))
     return table.join(keys, _col(table_key) == F.col("_k"), "left_semi")
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from relaymark.functions.codec import decode_text, random_key, stable_key, utf8_bytes, verdict
 from relaymark.functions.records import from_records, to_records
 from relaymark.operators import asof
+from relaymark.operators.lookup import fetch_rows
 from relaymark.operators.skew import fits_broadcast
 from relaymark.plans import common
 from relaymark.plans.lookups import keyed_found, payload_keyed_verdicts
@@ -56,16 +57,22 @@ def relay_transform(key: str = "random") -> Callable[[DataFrame, int], DataFrame
     return transform
 
 
+# A micro-batch with at most this many distinct payloads reads the lookup
+# table with a pushed-down key filter instead of a semi join.
+LITERAL_KEYS = 1000
+
+
 def narrowed(table: DataFrame, key, msgs: DataFrame, probe) -> tuple[DataFrame, bool | None]:
     """The table rows a micro-batch can hit, and whether they may be broadcast.
 
-    A semi join with the batch's distinct keys: the table is scanned, but
-    only its hits leave the scan, so a large table is not shuffled for
+    The batch's distinct keys narrow the table - as a pushed-down filter
+    when there are few, else with a semi join - so the table is scanned
+    but only its hits leave the scan, and a large table is not shuffled for
     every batch.  The hits are at most the batch's distinct keys; when those
     fit the broadcast threshold, so do the hits.
     """
     probe_keys = msgs.select(probe.alias("_p")).where(F.col("_p").isNotNull()).distinct()
-    hits = table.join(probe_keys, table[key] == F.col("_p"), "left_semi")
+    hits = fetch_rows(table, key, probe_keys, "_p", max_literal_keys=LITERAL_KEYS)
     return hits, (True if fits_broadcast(probe_keys) else None)
 
 

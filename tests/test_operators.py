@@ -238,3 +238,21 @@ def test_wide_rows_keep_tags_with_null_elements(spark):
         stores.KEYED_SCHEMA)
     got = sorted((bytes(r.row_key), bytes(r.dkkey)) for r in wide_rows_from_keyed(keyed).collect())
     assert got == [(b"a", b"0"), (b"b", b"1"), (b"c", b"2")]
+
+
+def test_fetch_rows_pushes_few_keys_into_the_scan(spark, tmp_path):
+    from relaymark.operators.lookup import fetch_rows
+
+    path = str(tmp_path / "t")
+    # Made-up table rows with a binary key.
+    spark.createDataFrame([(f"k{i}".encode(), i) for i in range(500)], "row_key binary, v int") \
+        .write.parquet(path)
+    table = spark.read.parquet(path)
+    probe = spark.createDataFrame([(b"k1",), (b"k1",), (b"k7",), (None,), (b"zz",)], "k binary")
+    few = fetch_rows(table, "row_key", probe, "k", max_literal_keys=10)
+    many = fetch_rows(table, "row_key", probe, "k", max_literal_keys=2)
+    want = [(b"k1", 1), (b"k7", 7)]
+    assert sorted((bytes(r.row_key), r.v) for r in few.collect()) == want
+    assert sorted((bytes(r.row_key), r.v) for r in many.collect()) == want
+    plan = few._jdf.queryExecution().executedPlan().toString()
+    assert "In(row_key" in plan or "row_key IN" in plan
