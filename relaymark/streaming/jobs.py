@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 
 from relaymark.functions.records import wire
 from relaymark.sources import positions as pos
-from relaymark.sources.topics import POSITION, distinct_messages, read_topic, stream_topic
+from relaymark.sources.topics import distinct_messages, read_topic, stream_topic
 
 COMMIT_COLUMNS = ["consumer_id", "topic", "partition", "next_offset", "committed_at", "batch_id"]
 # Positions are snapshotted every this many batches; commits are grouped in

@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from relaymark.plans import reference_sql as R
 from relaymark.plans import streams
