@@ -65,6 +65,23 @@ def estimated_bytes(df: DataFrame) -> int | None:
         return None
 
 
+def rows_fit_broadcast(df: DataFrame, row_bytes: int = 128) -> bool:
+    """True when ``df`` has few enough rows of about ``row_bytes`` bytes to
+    fit the broadcast threshold, counted exactly up to that bound.
+
+    For small derived tables (metadata such as start positions) whose
+    optimizer estimate is far too high; the count stops at the bound, so it
+    never costs more than reading that many rows after ``df`` is computed.
+    Give it a materialized (checkpointed) ``df`` so the count does not
+    recompute the plan.
+    """
+    limit = broadcast_limit(df.sparkSession)
+    if limit < 0:
+        return False
+    max_rows = max(1, limit // row_bytes)
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """True when the size estimate of ``df`` is within the broadcast threshold."""
     limit = broadcast_limit(df.sparkSession)

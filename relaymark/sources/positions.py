@@ -142,20 +142,24 @@ def messages_from_start(msgs: DataFrame, starts: DataFrame, extra: list[str] | N
     partition, start``); a message yields one row per consumer that reads
     it.  The start table is metadata-sized and normally broadcast into a
     range filter, so the log is never shuffled by partition, whose sizes
-    differ widely.  If it does not fit the broadcast threshold, it is joined
-    with the partition salted like a frequent key, so a large partition is
-    still spread over many tasks.
+    differ widely.  If its row count does not fit the broadcast threshold,
+    it is joined with the partition salted like a frequent key, so a large
+    partition is still spread over many tasks.
     """
-    from relaymark.operators.skew import fits_broadcast, salted_join
+    from relaymark.operators.skew import rows_fit_broadcast, salted_join
+    from relaymark.session import shared_root
 
+    shared_root(msgs.sparkSession)
+    # The start table is small but built from joins whose size estimate is
+    # far off, so it is written once and its rows are counted instead.
     s = starts.select(
         F.col("consumer_id"),
         F.struct(F.col("topic").alias("t"), F.col("partition").alias("p")).alias("_sp"),
         F.col("start").alias("_start"),
-    )
+    ).checkpoint(eager=True)
     msgs = msgs.withColumn("_mp", F.struct(F.col("topic").alias("t"), F.col("partition").alias("p")))
     cond = F.col("offset") >= F.col("_start")
-    if fits_broadcast(s):
+    if rows_fit_broadcast(s):
         out = msgs.join(F.broadcast(s), (F.col("_mp") == F.col("_sp")) & cond, "inner")
     else:
         out = salted_join(msgs, s, F.col("_mp"), F.col("_sp"), "inner",
