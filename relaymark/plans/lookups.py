@@ -101,11 +101,32 @@ def lookup_backfill(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def store_membership(keyed: DataFrame, wide: DataFrame) -> DataFrame:
+    """One row per key held by either store, as UTF-8 bytes ``k``, with
+    ``in_keyed`` and ``in_wide``.  UTF-8 is one-to-one, so equal bytes mean
+    equal text: one table answers both lookups."""
+    k = keyed.where(F.col("message").isNotNull()).select(
+        utf8_bytes("message").alias("k"), F.lit(True).alias("in_keyed"), F.lit(False).alias("in_wide"))
+    w = stores.wide_keys(wide).select(
+        F.col("row_key").alias("k"), F.lit(False).alias("in_keyed"), F.lit(True).alias("in_wide"))
+    return k.unionByName(w).groupBy("k").agg(
+        F.max("in_keyed").alias("in_keyed"), F.max("in_wide").alias("in_wide"))
+
+
 def verdict_disagreement(spark: SparkSession, root: str) -> DataFrame:
-    """'input' messages that the wide and the primary-key store judge differently."""
+    """'input' messages that the wide and the primary-key store judge differently.
+
+    Both stores are merged into one membership table keyed by bytes, so the
+    log is shuffled once for both lookups.
+    """
+    from relaymark.operators.lookup import lookup_rows
+
     msgs = raw_messages(spark, root)
-    keyed = keyed_found(msgs, common.keyed(spark, root), "in_keyed", distinct_input=True)
-    both = wide_found(keyed, common.wide(spark, root), "in_wide")
+    table = store_membership(common.keyed(spark, root), common.wide(spark, root))
+    both = lookup_rows(msgs, utf8_bytes("message"), table, "k", ["in_keyed", "in_wide"],
+                       how="left", salt_by=POSITION, distinct_input=True)
+    both = both.withColumn("in_keyed", F.coalesce("in_keyed", F.lit(False))).withColumn(
+        "in_wide", F.coalesce("in_wide", F.lit(False)))
     return both.where(F.col("in_wide") != F.col("in_keyed")).select(
         *POSITION, "message",
         verdict("in_wide").alias("wide_verdict"),

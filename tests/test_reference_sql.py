@@ -91,12 +91,14 @@ def test_lookups_with_every_frequent_payload_salted(spark, no_broadcast, scale):
     assert spark_rows(tags) == duck_rows(root, R.MESSAGE_TAGS_SQL)
 
 
-def test_reads_from_start_without_broadcast(spark, no_broadcast):
+def test_jobs_without_broadcast(spark, no_broadcast):
     from tests.conftest import data_root
 
     root = f"{data_root()}/sf0.01"
     for job, sql in ((consumers.resume_by_name, R.NEXT_READS_SQL),
-                     (consumers.backlog_verdicts, R.BACKLOG_VERDICTS_SQL)):
+                     (consumers.backlog_verdicts, R.BACKLOG_VERDICTS_SQL),
+                     (lookups.verdict_disagreement, R.STORE_DISAGREEMENTS_SQL),
+                     (lookups.lookup_map, R.MESSAGE_TAGS_SQL)):
         got = spark_rows(job(spark, root))
         want = duck_rows(root, sql)
         assert got == want, diff(got, want)
