@@ -134,15 +134,48 @@ def verdict_disagreement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _payload_counts(msgs: DataFrame, by: list) -> DataFrame:
-    """Messages per (group, payload text): the lookup then sees each payload
-    once per group instead of once per message."""
-    return msgs.groupBy(*by, "message").agg(F.count(F.lit(1)).alias("_n"))
+def _payload_counts(rows: DataFrame, by: list) -> DataFrame:
+    """Distinct messages per (group, payload text), from raw rows.
+
+    The lookup then sees each payload once per group instead of once per
+    message.  Redelivered copies are not removed by shuffling every payload
+    to its position.  Instead the rows are counted per (group, text) with
+    map-side partial aggregation, copies included.  Positions delivered more
+    than once are then found with a shuffle of the narrow position columns
+    only, and their extra rows are subtracted.  If there are too many
+    repeated positions to broadcast, the plain copy removal is used.
+    """
+    from relaymark.operators.skew import rows_fit_broadcast
+    from relaymark.session import shared_root
+
+    shared_root(rows.sparkSession)
+    keys = [*by, "message"]
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (
+        rows.groupBy(*POSITION).agg(F.count(F.lit(1)).alias("_c"))
+        .where(F.col("_c") > 1)
+        .checkpoint(eager=True)
+    )
+    if not rows_fit_broadcast(repeated, row_bytes=48):
+        return rows.select(*POSITION, *keys).distinct().groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"))
+    extra = (
+        rows.join(F.broadcast(repeated), POSITION)
+        .select(*POSITION, *keys, "_c").distinct()
+        .groupBy(*keys).agg(F.sum(F.col("_c") - 1).alias("_x"))
+        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], "_x")
+    )
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"_e_{k}"))
+        cond = c if cond is None else cond & c
+    return counts.join(F.broadcast(extra), cond, "left").select(
+        *keys, (F.col("_n") - F.coalesce(F.col("_x"), F.lit(0))).alias("_n"))
 
 
 def table_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     """For every primary-key table key, how many 'input' messages carry it."""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
+    msgs = raw_messages(spark, root)
     hits = _payload_counts(msgs.where(F.col("message").isNotNull()), [])
     table = common.keyed(spark, root).select("message").where(F.col("message").isNotNull())
     return table.join(hits, "message", "left").select(
@@ -161,22 +194,20 @@ def verdict_counts(msgs: DataFrame, keyed: DataFrame, by: list) -> DataFrame:
 
 def verdict_counts_per_partition(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key verdicts counted per partition of 'input'."""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
+    msgs = raw_messages(spark, root)
     return verdict_counts(msgs, common.keyed(spark, root), ["partition"])
 
 
 def verdict_counts_per_hour(spark: SparkSession, root: str) -> DataFrame:
     """Primary-key verdicts counted per UTC hour of message time (late rows
     count in their own, earlier hour)."""
-    msgs = common.messages(spark, root, columns=["timestamp"]).withColumn(
-        "hour", utc_hour("timestamp")
-    )
+    msgs = raw_messages(spark, root, ["timestamp"]).withColumn("hour", utc_hour("timestamp"))
     return verdict_counts(msgs, common.keyed(spark, root), ["hour"])
 
 
 def verdict_totals(spark: SparkSession, root: str) -> DataFrame:
     """Messages per verdict over the whole topic; both verdicts always appear."""
-    msgs = common.messages(spark, root).select(*POSITION, "message")
+    msgs = raw_messages(spark, root)
     counts = verdict_counts(msgs, common.keyed(spark, root), [])
     labels = spark.createDataFrame([(MATCH,), (MISMATCH,)], "verdict string")
     return labels.join(counts, "verdict", "left").select(

@@ -98,7 +98,9 @@ def test_jobs_without_broadcast(spark, no_broadcast):
     for job, sql in ((consumers.resume_by_name, R.NEXT_READS_SQL),
                      (consumers.backlog_verdicts, R.BACKLOG_VERDICTS_SQL),
                      (lookups.verdict_disagreement, R.STORE_DISAGREEMENTS_SQL),
-                     (lookups.lookup_map, R.MESSAGE_TAGS_SQL)):
+                     (lookups.lookup_map, R.MESSAGE_TAGS_SQL),
+                     (lookups.verdict_counts_per_hour, R.VERDICTS_PER_HOUR_SQL),
+                     (lookups.table_hit_counts, R.KEY_HIT_COUNTS_SQL)):
         got = spark_rows(job(spark, root))
         want = duck_rows(root, sql)
         assert got == want, diff(got, want)
