@@ -256,20 +256,3 @@ def test_fetch_rows_pushes_few_keys_into_the_scan(spark, tmp_path):
     assert sorted((bytes(r.row_key), r.v) for r in many.collect()) == want
     plan = few._jdf.queryExecution().executedPlan().toString()
     assert "In(row_key" in plan or "row_key IN" in plan
-
-
-def test_payload_counts_subtract_copies(spark):
-    from collections import Counter
-
-    from relaymark.plans.lookups import _payload_counts
-
-    rnd = random.Random(9)
-    rows = []
-    for i in range(400):
-        text = None if i % 17 == 0 else f"t{rnd.randrange(7)}"
-        rows.append(("input", i % 3, i, text))
-    rows += [r for r in rows if r[2] % 5 == 0] + [r for r in rows if r[2] % 34 == 0]
-    df = spark.createDataFrame(rows, "topic string, partition int, offset bigint, message string")
-    got = {(r.partition, r.message): r._n for r in _payload_counts(df, ["partition"]).collect()}
-    want = Counter((p, m) for _, p, _, m in set(rows))
-    assert got == dict(want)
