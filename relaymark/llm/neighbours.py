@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Vectors that the index is fitted on at most; parts; parts searched for a query; graph links of a vector.
-SAMPLE, PARTS, PROBES, LINKS = 8_000, 32, 8, 10
+#: So many parts are searched because embeddings in nearly random directions have their neighbours everywhere.
+SAMPLE, PARTS, PROBES, LINKS = 8_000, 16, 12, 10
 #: Vectors, and queries, that meet in one task.
 BLOCK = 50_000
 
