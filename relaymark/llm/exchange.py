@@ -2,7 +2,8 @@
 
 A search for repeated content makes a record for every few words or bytes of the corpus. Spark
 still partitions and shuffles them, but as one row for each task and target, whose binary columns
-hold whole arrays.
+hold whole arrays. The arrays are stored byte by byte (all lowest bytes first) and compressed, so that
+small numbers take little room.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,19 +34,20 @@ def dealt(docs: DataFrame, key: str, text: str, groups: int) -> DataFrame:
 
 
 def packed(target: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    """A row for each target with its records, in their order; ids are stored as differences, which compress well."""
+    """A row for each target with its records, in their order; ids are stored as differences, byte strings joined."""
     order = np.argsort(target, kind="stable")
     target = target[order]
     cuts = np.flatnonzero(np.diff(target, prepend=-1)) if len(target) else np.zeros(0, int)
     ends = np.append(cuts, len(target))[1:]
-    out = {"part": pa.array(target[cuts].astype(np.int32))}
+    squeeze, out = zstandard.ZstdCompressor(level=1).compress, {"part": pa.array(target[cuts].astype(np.int32))}
     for name, values in columns.items():
-        values = values[order]
-        if values.dtype == object:  # byte strings, one after the other
-            out[name] = pa.array([b"".join(values[a:b]) for a, b in zip(cuts, ends, strict=True)], pa.binary())
-            continue
-        pieces = (np.diff(values[a:b], prepend=0) if name == "id" else values[a:b] for a, b in zip(cuts, ends, strict=True))
-        out[name] = pa.array([x.tobytes() for x in pieces], pa.binary())
+        pieces = [values[order[a:b]] for a, b in zip(cuts, ends, strict=True)]
+        if values.dtype == object:
+            raw = (b"".join(x) for x in pieces)
+        else:
+            pieces = [np.diff(x, prepend=0) for x in pieces] if name == "id" else pieces
+            raw = (np.ascontiguousarray(x.view(np.uint8).reshape(len(x), -1).T).tobytes() for x in pieces)
+        out[name] = pa.array(map(squeeze, raw), pa.binary())
     return pa.record_batch(out)
 
 
@@ -52,13 +55,20 @@ def unpacked(table: pa.Table, **kinds: type) -> list[np.ndarray]:
     """The records of all rows together, a column for each name."""
     out = []
     for name, kind in kinds.items():
-        pieces = [np.frombuffer(x, kind) for x in table.column(name).to_pylist()]
+        size = np.dtype(kind).itemsize
+        pieces = [np.ascontiguousarray(np.frombuffer(x, np.uint8).reshape(size, -1).T).view(kind).reshape(-1) for x in unpacked_bytes(table, name)]
         if name == "id":
             pieces = [np.cumsum(x) for x in pieces]
         out.append(np.concatenate([np.zeros(0, kind), *pieces]).astype(kind, copy=False))
     return out
 
 
+def unpacked_bytes(table: pa.Table, name: str) -> list[bytes]:
+    """The joined byte strings of each row."""
+    loosen = zstandard.ZstdDecompressor().decompress
+    return [loosen(x) for x in table.column(name).to_pylist()]
+
+
 def keyed_runs(keys: np.ndarray, *then: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by key, then by the other arrays; and which run of equal keys each ordered record lies in."""
     order = np.lexsort((*then[::-1], keys)) if then else np.argsort(keys, kind="stable")
@@ -74,7 +84,8 @@ def announce(ids: np.ndarray, at: np.ndarray, keys: np.ndarray, groups: int, fir
 
     Of equal keys only the first by (id, at) goes to the key's owner, so a very frequent key sends one
     record from each batch. The others (and, unless ``first_stays``, the first one too) are known to
-    repeat; they go to groups chosen by id, which pass them on.
+    repeat; they go to groups chosen by id, which pass them on. Unless ``first_stays``, records are
+    only candidates for a closer look, so 48 bits of the key are enough.
     """
     order, run = keyed_runs(keys, ids, at)
     ids, at, keys = ids[order], at[order], keys[order]
@@ -85,6 +96,7 @@ def announce(ids: np.ndarray, at: np.ndarray, keys: np.ndarray, groups: int, fir
     ids, at, keys = ids[send], at[send], keys[send]
     owner = np.where(flag == 1, mix(ids.astype(np.uint64)), keys) % np.uint64(groups)
     by_id = np.lexsort((at, ids))
+    keys = keys if first_stays else keys & np.uint64(2**48 - 1)
     return packed(owner[by_id].astype(np.int64), id=ids[by_id], at=at[by_id].astype(np.int32), key=keys[by_id], known=flag[by_id])
 
 
@@ -103,10 +115,10 @@ def repeats(announced: DataFrame, groups: int, first_stays: bool) -> DataFrame:
             again[:-1] |= again[1:].copy()
         found = np.concatenate([np.flatnonzero(open_)[order[again]], np.flatnonzero(~open_)])
         found = found[np.lexsort((at[found], ids[found]))]
-        batch = packed(ids[found] % groups, id=ids[found], at=at[found], key=keys[found])
+        batch = packed(ids[found] % groups, id=ids[found], at=at[found])
         return pa.Table.from_batches([batch])
 
-    return announced.groupBy("part").applyInArrow(settle, "part int, id binary, at binary, key binary")
+    return announced.groupBy("part").applyInArrow(settle, "part int, id binary, at binary")
 
 
 def collected(batches: Iterator[tuple[np.ndarray, ...]], least: int) -> Iterator[tuple[np.ndarray, ...]]:

@@ -23,7 +23,7 @@ from relaymark.llm.exchange import RECORDS, announce, collected, covered, dealt,
 #: Every difference modulo 13 is one of two members of the cover.
 PERIOD, COVER = 13, (0, 1, 3, 9)
 #: Records that a task gathers before it sends them.
-GATHER = 2_000_000
+GATHER = 1_000_000
 
 
 def anchors(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

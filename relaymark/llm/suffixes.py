@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaymark.llm.batches import mix, ranges, text_slices
-from relaymark.llm.exchange import RECORDS, announce, collected, covered, dealt, packed, repeats, spread, unpacked
+from relaymark.llm.exchange import RECORDS, announce, collected, covered, dealt, packed, repeats, spread, unpacked, unpacked_bytes
 
 #: Bytes whose hash triggers the parse. Shorter ones meet by chance too often, longer ones cut more phrases.
 ANCHOR = 24
-GATHER = 2_000_000
+#: Records that a task gathers before it sends them.
+GATHER = 1_000_000
 SLICE_BYTES = 2 << 20
 
 
@@ -135,7 +136,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
 
     def order(table: pa.Table) -> pa.Table:
         ids, at, sizes, known = unpacked(table, id=np.int64, at=np.int32, size=np.int32, known=np.uint8)
-        text = np.frombuffer(b"".join([*table.column("text").to_pylist(), bytes(64)]), np.uint8)
+        text = np.frombuffer(b"".join([*unpacked_bytes(table, "text"), bytes(64)]), np.uint8)
         new = known == 0
         phrase, place = repeated_strings(sizes[new].astype(np.int64), ids[new], text, width)
         head = np.flatnonzero(np.concatenate([[True], (phrase[1:] != phrase[:-1]) | (place[1:] != place[:-1] + 1)])) if len(phrase) else np.zeros(0, int)
