@@ -8,7 +8,7 @@ full sets, and links join documents into groups.
 
 No bucket is expanded into all its pairs. Documents with equal sets count once. Members of a
 bucket are first compared with its smallest member. Only members that then still lie outside the
-bucket's main group are compared with the others.
+bucket's main group are compared with others, and only where they share a rare shingle.
 """
 
 from __future__ import annotations
@@ -146,6 +146,19 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(right, "b").join(left, "a").where(100 * shared >= percent * (F.size("_a") + F.size("_b") - shared)).select("a", "b")
 
 
+def rarest(sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
+    """The rarest ``shingle``s of each of the rows, as many as a set can lack in a linked one, and one more.
+
+    Two sets that share ``percent`` per cent of their union always share one of these. Copies with many
+    changes of their own have only shingles here that no other document holds, and so meet nobody.
+    """
+    words = sets.join(rows.select("id"), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
+    counted = words.join(words.groupBy("shingle").count(), "shingle")
+    ordered = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("_all"))
+    needed = F.expr(f"n - ({percent} * n + 99) div 100 + 1").cast("int")
+    return ordered.join(rows, "id").select(*rows.columns, F.explode(F.slice("_all", F.lit(1), needed)["shingle"]).alias("shingle"))
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` of every row of docs.
 
@@ -175,9 +188,11 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
 
     placed = members.join(heads.select("bucket"), "bucket", "left_semi").join(found.withColumnRenamed("id", "first"), "first", "left").select("bucket", "first", "n", F.coalesce("component", "first").alias("component"))
     mixed = placed.groupBy("bucket").agg(F.mode("component", True).alias("main"), F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket", "main")
-    open_ = placed.join(mixed, "bucket")
-    outside = open_.where("component != main").select("bucket", F.col("first").alias("a"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = open_.join(outside, "bucket").where((F.col("component") != F.col("other")) & fits).select(F.least("a", "first").alias("a"), F.greatest("a", "first").alias("b")).distinct()
+    loose = placed.join(mixed, "bucket").groupBy("first").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside"))
+    loose.write.parquet(f"{folder}/loose")
+    rare = rarest(sets, spark.read.parquet(f"{folder}/loose").withColumnRenamed("first", "id"), percent)
+    outside = rare.where("outside").select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart"))
+    rest = rare.join(outside, "shingle").where((F.col("component") != F.col("apart")) & fits).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     verified(rest.join(star, ["a", "b"], "left_anti"), sets, percent).write.parquet(f"{folder}/links-2")
     more = spark.read.parquet(f"{folder}/links-2")
     if not more.isEmpty():
