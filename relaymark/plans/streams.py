@@ -132,6 +132,7 @@ def topic_job(
     **kw,
 ) -> TopicJob:
     """A job over the log file in ``root`` with the position tables there."""
+    kw.setdefault("max_files_per_trigger", 64)  # a backlog runs in several bounded batches
     run = run_folder(spark, name)
     kw.setdefault("prior_commits", common.commits(spark, root))
     kw.setdefault("groups", common.groups(spark, root))

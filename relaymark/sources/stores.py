@@ -56,12 +56,31 @@ def read_store(spark: SparkSession, fmt: str, **options: str) -> DataFrame:
     return spark.read.format(fmt).options(**options).load()
 
 
+def table_path(spark: SparkSession, path: str) -> str:
+    """Where the table's current files are: the newest complete version, or the path itself.
+
+    A folder without data files - a table that is being replaced or was
+    never written - is an error, so that a lookup fails instead of missing
+    every key.  A table with no rows still has a data file.
+    """
+    p, fs = _jvm_path(spark, path)
+    names = [st.getPath().getName() for st in fs.listStatus(p)]
+    if any(_VERSION.match(n) for n in names):
+        versions = list_versions(spark, path)
+        if not versions:
+            raise FileNotFoundError(f"no complete version of the table in {path}")
+        return table_path(spark, f"{path}/v={versions[-1]}")
+    if not any(n[0] not in "._" for n in names):
+        raise FileNotFoundError(f"no data files in {path}")
+    return path
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(KEYED_SCHEMA).parquet(path)
+    return spark.read.schema(KEYED_SCHEMA).parquet(table_path(spark, path))
 
 
 def read_wide(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(WIDE_SCHEMA).parquet(path)
+    return spark.read.schema(WIDE_SCHEMA).parquet(table_path(spark, path))
 
 
 def has_cell() -> Column:

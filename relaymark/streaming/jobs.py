@@ -13,12 +13,13 @@ user-supplied ``transform``:
   for ``earliest`` and the partition's end at that moment for ``latest``
   (the backlog is skipped).  A partition first seen later starts at 0.
 * **Per batch** (``foreachBatch``): keep the topic, drop redelivered copies,
-  keep offsets at or above the consumer's position as committed by earlier
-  batches, run ``transform``, write the result to ``<output>/batch=<id>``
+  keep offsets at or above the start position, run ``transform``, write the result to ``<output>/batch=<id>``
   with overwrite - a replayed batch replaces its own output, so a file
   output holds every record once - and only then append the new positions
   (``<state>/commits``, snapshotted to ``<state>/positions`` every
-  ``COMPACT_EVERY`` batches).  A failure anywhere (an unreadable table, a lost
+  ``COMPACT_EVERY`` batches).  Files may arrive in any offset order: a
+  message below the committed position is new unless an earlier batch has
+  processed it, which ``<state>/seen`` records.  A failure anywhere (an unreadable table, a lost
   executor) fails the batch, and the restart replays it: nothing is lost
   and nothing is reported as a miss.
 
@@ -217,35 +218,65 @@ class TopicJob:
 
     # -- one batch -------------------------------------------------------
 
+    def _unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Drop messages that earlier batches processed.
+
+        Only messages below the committed position can be such copies, so
+        batches in offset order read nothing here.  Otherwise the scan is
+        pruned to the offsets between the first and the last late message.
+        """
+        spans = (
+            rows.where("_late").groupBy("partition")
+            .agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
+        )
+        path = f"{self.state}/seen"
+        if not spans or not _exists(self.spark, path):
+            return rows
+        touched = F.lit(False)
+        for x in spans:
+            touched |= (F.col("partition") == x["partition"]) & F.col("offset").between(x["low"], x["high"])
+        seen = self.spark.read.schema("partition int, offset long, batch long").parquet(path)
+        return rows.join(
+            seen.where((F.col("batch") < batch_id) & touched).select("partition", "offset"),
+            ["partition", "offset"], "left_anti",
+        )
+
     def _process(self, starts: DataFrame):
         def run(batch: DataFrame, batch_id: int) -> None:
             rows = distinct_messages(
                 batch.where(F.col("topic") == F.lit(self.topic)), self.columns
             )
             # One row per partition of the topic: metadata-sized, so broadcast.
+            first = F.broadcast(starts.withColumnRenamed("start", "_first"))
             at = F.broadcast(self.positions_before(batch_id, starts))
-            todo = (
-                rows.join(at, "partition", "left")
-                .where(F.col("offset") >= F.coalesce(F.col("start"), F.lit(0)))
-                .drop("start")
+            new = (
+                rows.join(first, "partition", "left")
+                .where(F.col("offset") >= F.coalesce(F.col("_first"), F.lit(0)))
+                .join(at, "partition", "left")
+                .withColumn("_late", F.col("offset") < F.coalesce(F.col("start"), F.lit(0)))
+                .drop("_first", "start")
                 .persist()
             )
+            todo = self._unseen(new, batch_id).drop("_late")
             try:
                 out = wire(self.transform(todo, batch_id), self.ordered)
-                writer = out.write.mode("overwrite").options(**self.output_options)
                 if self.output_format == "parquet":
-                    writer.parquet(f"{self.output}/batch={batch_id}")
-                else:
-                    writer.format(self.output_format).save()
+                    out.write.mode("overwrite").options(**self.output_options).parquet(
+                        f"{self.output}/batch={batch_id}")
+                else:  # message sinks only take appends
+                    out.write.mode("append").options(**self.output_options).format(
+                        self.output_format).save()
                 if self.after_write is not None:
                     self.after_write(batch_id)
+                todo.select("partition", "offset").sortWithinPartitions("partition", "offset") \
+                    .write.mode("overwrite").parquet(f"{self.state}/seen/batch={batch_id}")
                 commits = todo.groupBy("partition").agg(
                     (F.max("offset") + 1).alias("next_offset")
-                ).select(
+                ).join(at, "partition", "left").select(
                     F.lit(self.consumer).alias("consumer_id"),
                     F.lit(self.topic).alias("topic"),
                     "partition",
-                    "next_offset",
+                    F.greatest("next_offset", "start").alias("next_offset"),
                     F.current_timestamp().alias("committed_at"),
                     F.lit(batch_id).cast("long").alias("batch_id"),
                 )
@@ -253,7 +284,7 @@ class TopicJob:
                     self._epoch_path(batch_id // COMPACT_EVERY))
                 self._compact(batch_id, starts)
             finally:
-                todo.unpersist()
+                new.unpersist()
 
         return run
 

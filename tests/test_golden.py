@@ -201,6 +201,44 @@ def test_positions_are_snapshotted_and_resumed(spark, tmp_path, monkeypatch):
     assert commits.agg(F.max("batch_id")).first()[0] >= 5
 
 
+def test_files_in_falling_offset_order_lose_nothing(spark, tmp_path):
+    topic = str(tmp_path / "topic")
+    for first in (8, 4, 0):
+        publish(spark, topic, [f"m{k}" for k in range(first, first + 4)], first_offset=first)
+    args = dict(start_from="earliest", max_files_per_trigger=1)
+    job(spark, tmp_path, streams.relay_transform("stable"), **args).run()
+    publish(spark, topic, ["m14", "m15"], first_offset=14)
+    publish(spark, topic, ["m12", "m13"], first_offset=12)   # late, and after a restart
+    publish(spark, topic, ["m2", "m3"], first_offset=2)      # copies of relayed records
+    again = job(spark, tmp_path, streams.relay_transform("stable"), **args)
+    again.run()
+    assert [r.offset for r in records(spark, again)] == list(range(16))
+    assert again.committed_positions().agg(F.max("next_offset")).first()[0] == 16
+
+
+def test_published_table_versions_and_emptied_folders(spark, tmp_path):
+    import os
+
+    from relaymark.sources import stores
+
+    topic, table = str(tmp_path / "topic"), str(tmp_path / "keyed")
+    rows = lambda keys: spark.createDataFrame([(k, None, None) for k in keys], stores.KEYED_SCHEMA)
+    stores.write_version(rows(["a", "b"]), table)
+    publish(spark, topic, ["a", "b"])
+    job(spark, tmp_path, streams.keyed_transform(table), start_from="earliest").run()
+    stores.write_version(rows(["a"]), table)                 # key b is deleted
+    publish(spark, topic, ["a", "b"], first_offset=2)
+    j = job(spark, tmp_path, streams.keyed_transform(table), start_from="earliest")
+    j.run()
+    assert [r.verdict for r in records(spark, j, "verdict")] == ["MATCH", "MATCH", "MATCH", "MISMATCH"]
+    emptied = str(tmp_path / "emptied")
+    os.makedirs(emptied)                                     # as during an overwrite
+    publish(spark, topic, ["a"], first_offset=4)
+    with pytest.raises(Exception, match="no data files"):
+        job(spark, tmp_path, streams.keyed_transform(emptied), start_from="earliest").run()
+    assert j.committed_positions().agg(F.max("next_offset")).first()[0] == 4
+
+
 def test_ordered_mode_writes_offset_order_per_partition(spark, tmp_path):
     import glob
 
