@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 from relaymark.llm.batches import mix
 
 
-def spread(spark: SparkSession) -> int:
-    """Groups over which documents and keys are dealt; follows spark.sql.shuffle.partitions, which grows with the data.
+def spread(spark: SparkSession, times: int) -> int:
+    """Groups over which documents and keys are dealt; ``times`` spark.sql.shuffle.partitions, which grows with the data.
 
     Every group may send one row to every other, as every task of a shuffle may send a block to every
     other task; few and large groups keep those rows few. The number is odd, so that ids in even steps
     spread as well.
     """
-    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions")) + 1
+    return times * int(spark.conf.get("spark.sql.shuffle.partitions")) // 2 * 2 + 1
 
 
 def dealt(docs: DataFrame, key: str, text: str, groups: int) -> DataFrame:

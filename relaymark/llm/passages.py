@@ -48,7 +48,7 @@ def remove_passages(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     """
     if width < PERIOD:
         raise ValueError(f"width must be at least {PERIOD}")
-    groups = spread(spark)
+    groups = spread(spark, 1)
     rows = dealt(docs, key, text, groups)
 
     def first_look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

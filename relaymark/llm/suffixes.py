@@ -99,7 +99,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
     """
     if width < ANCHOR:
         raise ValueError(f"width must be at least {ANCHOR}")
-    groups = spread(spark)
+    groups = spread(spark, 2)
     rows = dealt(docs, key, text, groups)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
