@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaymark.llm.batches import text_slices
-from relaymark.llm.tokens import WordEncoder, default_tokenizer, tokenizer_json
+from relaymark.llm.tokens import default_tokenizer, tokenizer_json, word_encoder
 
 #: Tokens in a sequence; id written after each document; shortest piece that is halved further.
 CAPACITY, END_ID, LEAST_PIECE = 4096, 2, 64
@@ -72,7 +72,7 @@ def pack(docs: DataFrame, key: str, text: str, tokenizer_path: str, capacity: in
     kind = rows.schema["key"].dataType.simpleString()
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, open_bins = WordEncoder(spec), defaultdict(list)
+        encoder, open_bins = word_encoder(spec), defaultdict(list)
         sequence, key_type = TaskContext.get().partitionId() << 33, pa.int64()
 
         def table(sequences: list[list[Piece]]) -> pa.RecordBatch:

@@ -25,8 +25,8 @@ from relaymark.llm.batches import ranges, split_words, text_slices
 
 #: Characters up to which a text is encoded in one piece. Offsets in a leaf fit 16 bits.
 LEAF_CHARS = 16_384
-#: Words kept with their ids in a task before the memory starts anew.
-MEMO_WORDS = 400_000
+#: Words kept with their ids in a worker process before the memory starts anew.
+MEMO_WORDS = 800_000
 
 
 def tokenizer_json(path: str) -> str:
@@ -77,6 +77,17 @@ class WordEncoder:
         return ids[ranges(begin[at] if len(at) else lengths, lengths)], ends[bounds]
 
 
+_ENCODERS: dict[int, WordEncoder] = {}
+
+
+def word_encoder(spec: str) -> WordEncoder:
+    """One encoder for all tasks that a worker process runs, so that later tasks find the words of earlier ones."""
+    if hash(spec) not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[hash(spec)] = WordEncoder(spec)
+    return _ENCODERS[hash(spec)]
+
+
 # A piece of text with its encoding: the text, ids, and each token's first and last character.
 Piece = tuple[str, np.ndarray, np.ndarray, np.ndarray]
 
@@ -155,7 +166,7 @@ def encode_texts(docs: DataFrame, key: str, text: str, tokenizer_path: str, leaf
     kind = rows.schema["key"].dataType.simpleString()
 
     def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(spec)
+        encoder = word_encoder(spec)
         for part in text_slices(batches):
             ids, ends = encoder.encode(part.column("text"))
             yield pa.record_batch({"key": part.column("key"), "ids": pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
