@@ -47,15 +47,49 @@ def load_tokenizer(spec: str) -> Tokenizer:
     return tokenizer
 
 
+#: Punctuation that always stands apart from a letter or digit before it. Apostrophes begin tokens such as 's, and
+#: special tokens hold < > and |, so these are left out.
+TAIL = "!\"#$%&()*+,-./:;=?@[\\]^_`{}~"
+#: Latin-1 letters and digits.
+STEM_ENDS = frozenset(chr(c) for c in range(256) if chr(c).isalpha() or chr(c) in "0123456789")
+
+
 class WordEncoder:
     """Encodes batches of texts with a tokenizer that never joins text across white space.
 
-    Each distinct word goes through the tokenizer once; texts are put together from the words' ids.
+    Each distinct word goes through the tokenizer once; texts are put together from the words' ids. If the
+    tokenizer always splits letters from punctuation, the two count as words of their own, and words of
+    English letters alone go straight to its BPE model.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
         self.memo: dict[str, bytes] = {}
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.splits = bool(normal and split) and [x for x, _ in split.pre_tokenize_str(normal.normalize_str("Ab.,"))] == ["ab", ".,"]
+
+    def learn(self, words: list[str]) -> None:
+        """Keep the ids of new words."""
+        memo, model, cut, other = self.memo, self.tokenizer.model, [], []
+
+        def add(word: str) -> None:
+            if self.splits and word.isascii() and word.isalpha():
+                memo[word] = np.array([t.id for t in model.tokenize(word.lower())], np.uint32).tobytes()
+            else:
+                other.append(word)
+
+        for word in words:
+            stem = word.rstrip(TAIL) if self.splits else word
+            if len(stem) < len(word) and stem[-1:] in STEM_ENDS:
+                cut.append((word, stem, word[len(stem) :]))
+            else:
+                add(word)
+        for word in {x for _, *parts in cut for x in parts}.difference(memo, other):
+            add(word)
+        for word, got in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False), strict=True):
+            memo[word] = np.array(got.ids, np.uint32).tobytes()
+        for word, stem, tail in cut:
+            memo[word] = memo[stem] + memo[tail]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids begin and end."""
@@ -65,8 +99,7 @@ class WordEncoder:
         if len(self.memo) > MEMO_WORDS:
             self.memo.clear()
         if new := [w for w in own if w not in self.memo]:
-            for word, got in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                self.memo[word] = np.array(got.ids, np.uint32).tobytes()
+            self.learn(new)
         parts = [self.memo[w] for w in own]
         ids = np.frombuffer(b"".join(parts), np.uint32)
         sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
@@ -214,14 +247,19 @@ def load_tokenizer_once(spec: str) -> Tokenizer:
     return _LOADED[hash(spec)]
 
 
+def decoded(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[int]], list[str]]]:
+    """Parts of the batches, each with the ids of its rows and the texts that they stand for."""
+    for part in text_slices(batches, "ids"):
+        ids = [np.frombuffer(x, np.uint32).tolist() for x in part.column("ids").to_pylist()]
+        yield part, ids, tokenizer.decode_batch(ids, skip_special_tokens=False)
+
+
 def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``, the text of each row's ``ids``, with special tokens kept."""
     spec = tokenizer_json(tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(spec)
-        for part in text_slices(batches, "ids"):
-            texts = tokenizer.decode_batch([np.frombuffer(x, np.uint32).tolist() for x in part.column("ids").to_pylist()], skip_special_tokens=False)
+        for part, _, texts in decoded(load_tokenizer_once(spec), batches):
             yield part.append_column("decoded", pa.array(texts, pa.string()))
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
@@ -231,17 +269,18 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the text they decode to."""
     path = default_tokenizer()
-    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), "doc_id", "text", path)
+    spec = tokenizer_json(path)
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches, "ids"):
-            ids = [np.frombuffer(x, np.uint32).tolist() for x in part.column("ids").to_pylist()]
+        tokenizer = load_tokenizer_once(spec)
+        number = [str(i) for i in range(tokenizer.get_vocab_size())].__getitem__
+        for part, ids, texts in decoded(tokenizer, batches):
             yield pa.record_batch({
                 "doc_id": part.column("doc_id"),
                 "n_tokens": pa.array(map(len, ids), pa.int64()),
-                "ids_sha256": [hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids],
-                "decoded_sha256": part.column("digest"),
+                "ids_sha256": pa.array((hashlib.sha256(" ".join(map(number, x)).encode()).hexdigest() for x in ids), pa.string()),
+                "decoded_sha256": pa.array((hashlib.sha256(x.encode()).hexdigest() for x in texts), pa.string()),
             })
 
-    decoded = decode_texts(encoded, path).select("doc_id", "ids", F.sha2("decoded", 256).alias("digest"))
-    return decoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), "doc_id", "text", path)
+    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
