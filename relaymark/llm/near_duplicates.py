@@ -151,12 +151,14 @@ def rarest(sets: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
     Two sets that share ``percent`` per cent of their union always share one of these. Copies with many
     changes of their own have only shingles here that no other document holds, and so meet nobody.
+    ``since`` counts the set's shingles from this one on, in the same order for all sets: what two sets
+    share from their first common shingle on is all that they share.
     """
     words = sets.join(rows.select("id"), "id", "left_semi").select("id", F.explode("shingles").alias("shingle"))
     counted = words.join(words.groupBy("shingle").count(), "shingle")
     ordered = counted.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("_all"))
     needed = F.expr(f"n - ({percent} * n + 99) div 100 + 1").cast("int")
-    return ordered.join(rows, "id").select(*rows.columns, F.explode(F.slice("_all", F.lit(1), needed)["shingle"]).alias("shingle"))
+    return ordered.join(rows, "id").select(*rows.columns, F.posexplode(F.slice("_all", F.lit(1), needed)["shingle"]).alias("_at", "shingle")).withColumn("since", F.col("n") - F.col("_at")).drop("_at")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -191,8 +193,9 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, key: str = "doc_id", t
     loose = placed.join(mixed, "bucket").groupBy("first").agg(F.first("n").alias("n"), F.first("component").alias("component"), F.max(F.col("component") != F.col("main")).alias("outside"))
     loose.write.parquet(f"{folder}/loose")
     rare = rarest(sets, spark.read.parquet(f"{folder}/loose").withColumnRenamed("first", "id"), percent)
-    outside = rare.where("outside").select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("apart"))
-    rest = rare.join(outside, "shingle").where((F.col("component") != F.col("apart")) & fits).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    outside = rare.where("outside").select("shingle", F.col("id").alias("other"), F.col("n").alias("m"), F.col("since").alias("other_since"), F.col("component").alias("apart"))
+    enough = (100 + percent) * F.least("since", "other_since") >= percent * (F.col("n") + F.col("m"))
+    rest = rare.join(outside, "shingle").where((F.col("component") != F.col("apart")) & fits & enough).select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
     verified(rest.join(star, ["a", "b"], "left_anti"), sets, percent).write.parquet(f"{folder}/links-2")
     more = spark.read.parquet(f"{folder}/links-2")
     if not more.isEmpty():
