@@ -6,6 +6,10 @@
 ``ROOT`` is the folder holding the tables as ``<name>.parquet``.  With
 ``OUTPUT`` the job's result is written there as Parquet; without it the
 first rows are shown.  ``python -m relaymark --list`` names the jobs.
+
+The relays and the streaming lookups also take ``--folder``, ``--topic`` and
+``--consumer``.  They keep their state and output in that folder, and the
+next run with it publishes only new messages; OUTPUT is then not needed.
 """
 
 from __future__ import annotations
@@ -38,6 +42,15 @@ JOBS = {
     ]
 }
 
+# Jobs that go on where an earlier run stopped.
+RESUMABLE = {
+    f.__name__
+    for f in [
+        streams.relay_random_key, streams.audit_relay, streams.lookup_payload_keyed,
+        streams.lookup_uuid_keyed, streams.lookup_live_uuid_keyed,
+    ]
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="relaymark", description=__doc__.split("\n")[0])
@@ -45,7 +58,11 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--list", action="store_true", help="name the jobs and stop")
+    for name, text in (("folder", "keeps state and output between runs"),
+                       ("topic", "topic to read"), ("consumer", "name that saves the positions")):
+        parser.add_argument(f"--{name}", help=f"{text} (relays and streaming lookups)")
     args = parser.parse_args(argv)
+    named = {k: v for k in ("folder", "topic", "consumer") if (v := getattr(args, k))}
     if args.list or not args.job:
         for name, f in sorted(JOBS.items()):
             summary = (f.__doc__ or "").strip().splitlines() or [""]
@@ -53,10 +70,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in JOBS or not args.root:
         parser.error(f"unknown job or missing ROOT: {args.job}")
+    if named and args.job not in RESUMABLE:
+        parser.error(f"{args.job} takes no --{next(iter(named))}")
     from relaymark.session import build_session
 
     spark = build_session()
-    df = JOBS[args.job](spark, args.root)
+    df = JOBS[args.job](spark, args.root, **named)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:

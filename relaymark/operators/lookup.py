@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from relaymark.operators.skew import MAX_FREQUENT_KEYS, ROWS_PER_TASK, salted_join
+from relaymark.operators.skew import ROWS_PER_TASK, salted_join
 
 
 def _col(c: str | Column) -> Column:
@@ -36,7 +36,6 @@ def mark_exists(
     found: str = "found",
     salt_by: list[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
-    max_frequent_keys: int = MAX_FREQUENT_KEYS,
     shuffle_table: bool = False,
     distinct_input: bool = False,
     broadcast_table: bool | None = None,
@@ -62,7 +61,7 @@ def mark_exists(
                 .withColumn("_hit", F.lit(True)))
         joined = salted_join(
             df, keys, k, F.col("_k"), "left", salt_by,
-            rows_per_task=rows_per_task, max_keys=max_frequent_keys, right_hint=hint,
+            rows_per_task=rows_per_task, right_hint=hint,
             distinct_left=distinct_input, distinct_right=True,
             broadcast_right=False if shuffle_table else broadcast_table,
         )

@@ -13,7 +13,7 @@ counts collapse repeats, and spreads each of them over enough tasks:
 * the join is on ``(key, salt)``.
 
 Only the key's 64-bit hash and its salt count are broadcast, at most
-``max_keys`` rows, so the broadcast is bounded whatever the data size.  A
+one row for every ``rows_per_task`` rows of the left side (about 16 MB for 10^12 rows).  A
 hash collision merely salts a rare key too, which changes no result.  Null
 keys hash to the seed, so a frequent null key is spread like any other; it
 never matches.
@@ -35,8 +35,6 @@ from pyspark.sql import functions as F
 
 # A key with more rows than this is split over several tasks.
 ROWS_PER_TASK = 1_000_000
-# At most this many keys are treated as frequent (a bounded broadcast).
-MAX_FREQUENT_KEYS = 10_000
 
 
 def key_hash(c: Column) -> Column:
@@ -93,19 +91,15 @@ def frequent_keys(
     df: DataFrame,
     key: Column,
     rows_per_task: int = ROWS_PER_TASK,
-    max_keys: int = MAX_FREQUENT_KEYS,
 ) -> DataFrame:
     """Hashes of the keys with more than ``rows_per_task`` rows, with a salt count.
 
-    Columns ``_kh`` (xxhash64 of the key) and ``_ns`` (number of salts).  At most ``max_keys`` rows: the
-    most frequent keys, found with a top-k, so the result can be broadcast.
+    Columns ``_kh`` (xxhash64 of the key) and ``_ns`` (number of salts).  Fewer than one row for every
+    ``rows_per_task`` rows of ``df`` can pass, so the result can be broadcast.
     """
     counts = df.groupBy(key_hash(key).alias("_kh")).agg(F.count(F.lit(1)).alias("_n"))
-    return (
-        counts.where(F.col("_n") > rows_per_task)
-        .orderBy(F.desc("_n"))
-        .limit(max_keys)
-        .select("_kh", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_ns"))
+    return counts.where(F.col("_n") > rows_per_task).select(
+        "_kh", F.ceil(F.col("_n") / F.lit(rows_per_task)).cast("int").alias("_ns")
     )
 
 
@@ -118,7 +112,6 @@ def salted_join(
     salt_by: list[str],
     condition: Column | None = None,
     rows_per_task: int = ROWS_PER_TASK,
-    max_keys: int = MAX_FREQUENT_KEYS,
     right_hint: str | None = None,
     distinct_left: bool = False,
     distinct_right: bool = False,
@@ -150,7 +143,7 @@ def salted_join(
             cond = cond & condition
         return big.join(F.broadcast(small), cond, how)
 
-    hot = F.broadcast(frequent_keys(left, left_key, rows_per_task, max_keys))
+    hot = F.broadcast(frequent_keys(left, left_key, rows_per_task))
 
     lsalted = left.join(hot, key_hash(left_key) == F.col("_kh"), "left")
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.col("_ns").cast("long"))

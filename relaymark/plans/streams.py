@@ -76,12 +76,21 @@ def narrowed(table: DataFrame, key, msgs: DataFrame, probe) -> tuple[DataFrame,
     return hits, (True if fits_broadcast(probe_keys) else None)
 
 
-def payload_keyed_transform(wide_path: str) -> Callable[[DataFrame, int], DataFrame]:
+# A lookup table: its path, or a function that reads it in every batch.
+Table = str | Callable[[SparkSession], DataFrame]
+
+
+def opened(spark: SparkSession, table: Table, read: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+    """The table as it stands now; ``read`` opens it when only a path is given."""
+    return table(spark) if callable(table) else read(spark, table)
+
+
+def payload_keyed_transform(wide_path: Table) -> Callable[[DataFrame, int], DataFrame]:
     """Records ``(payload, verdict)`` by the wide table, read again per batch."""
 
     def transform(rows: DataFrame, batch_id: int) -> DataFrame:
         msgs = _decoded(rows)
-        wide, small = narrowed(stores.read_wide(rows.sparkSession, wide_path), "row_key",
+        wide, small = narrowed(opened(rows.sparkSession, wide_path, stores.read_wide), "row_key",
                                msgs, utf8_bytes("message"))
         out = payload_keyed_verdicts(msgs, wide, broadcast_table=small)
         return to_records(out, F.col("key"), F.col("verdict"))
@@ -89,13 +98,13 @@ def payload_keyed_transform(wide_path: str) -> Callable[[DataFrame, int], DataFr
     return transform
 
 
-def keyed_transform(keyed_path: str, key: str = "random") -> Callable[[DataFrame, int], DataFrame]:
+def keyed_transform(keyed_path: Table, key: str = "random") -> Callable[[DataFrame, int], DataFrame]:
     """Records ``(random or stable key, verdict)`` by the primary-key table."""
     make_key = KEY_MODES[key]
 
     def transform(rows: DataFrame, batch_id: int) -> DataFrame:
         msgs = _decoded(rows)
-        keyed, small = narrowed(stores.read_keyed(rows.sparkSession, keyed_path), "message",
+        keyed, small = narrowed(opened(rows.sparkSession, keyed_path, stores.read_keyed), "message",
                                 msgs, F.col("message"))
         out = keyed_found(msgs, keyed, broadcast_table=small).withColumn("_key", make_key())
         return to_records(out, F.col("_key"), verdict("found"))
@@ -103,7 +112,7 @@ def keyed_transform(keyed_path: str, key: str = "random") -> Callable[[DataFrame
     return transform
 
 
-def live_keyed_transform(keyed_path: str, changes_path: str) -> Callable[[DataFrame, int], DataFrame]:
+def live_keyed_transform(keyed_path: Table, changes_path: Table) -> Callable[[DataFrame, int], DataFrame]:
     """Records ``(random key, verdict)`` by the table as it stood at each
     message's timestamp; snapshot and change log are read again per batch."""
     from relaymark.plans.lookups import live_verdicts
@@ -111,9 +120,9 @@ def live_keyed_transform(keyed_path: str, changes_path: str) -> Callable[[DataFr
     def transform(rows: DataFrame, batch_id: int) -> DataFrame:
         spark = rows.sparkSession
         msgs = _decoded(rows)
-        snapshot, _ = narrowed(stores.read_keyed(spark, keyed_path), "message",
+        snapshot, _ = narrowed(opened(spark, keyed_path, stores.read_keyed), "message",
                                msgs, F.col("message"))
-        changes, _ = narrowed(asof.read_mutations(spark, changes_path), "message",
+        changes, _ = narrowed(opened(spark, changes_path, asof.read_mutations), "message",
                               msgs, F.col("message"))
         marked = live_verdicts(msgs, snapshot, changes).withColumn("_key", random_key())
         return to_records(marked, F.col("_key"), verdict("found"))
@@ -129,11 +138,17 @@ def topic_job(
     consumer: str,
     transform: Callable[[DataFrame, int], DataFrame],
     columns: list[str] | None = None,
+    folder: str | None = None,
     **kw,
 ) -> TopicJob:
-    """A job over the log file in ``root`` with the position tables there."""
+    """A job over the log file in ``root`` with the position tables there.
+
+    With a ``folder`` the job keeps its state and output there, and a later
+    call with the same folder goes on where this one stopped.  Without one,
+    every call starts anew from the saved positions.
+    """
     kw.setdefault("max_files_per_trigger", 64)  # a backlog runs in several bounded batches
-    run = run_folder(spark, name)
+    run = folder.rstrip("/") if folder else run_folder(spark, name)
     kw.setdefault("prior_commits", common.commits(spark, root))
     kw.setdefault("groups", common.groups(spark, root))
     source, glob = topic_source(spark, root)
@@ -173,9 +188,10 @@ def topic_scan(spark: SparkSession, root: str) -> DataFrame:
     ).parquet(job.output).select(*POSITION, "timestamp", "message")
 
 
-def relay_random_key(spark: SparkSession, root: str, consumer: str = "relay-main") -> DataFrame:
+def relay_random_key(spark: SparkSession, root: str, consumer: str = "relay-main",
+                     topic: str = common.INPUT, folder: str | None = None) -> DataFrame:
     """Relay new 'input' messages under fresh random keys from the saved position."""
-    job = topic_job(spark, root, "relay", common.INPUT, consumer, relay_transform("random"))
+    job = topic_job(spark, root, "relay", topic, consumer, relay_transform("random"), folder=folder)
     job.run()
     return _records(job, "key", "message").select(*POSITION, "key", "message")
 
@@ -186,39 +202,44 @@ def relay_renamed_consumer(spark: SparkSession, root: str) -> DataFrame:
     return relay_random_key(spark, root, consumer="relay-main-v2")
 
 
-def audit_relay(spark: SparkSession, root: str) -> DataFrame:
+def audit_relay(spark: SparkSession, root: str, consumer: str = "audit-copy",
+                topic: str = common.AUDIT, folder: str | None = None) -> DataFrame:
     """Relay the 'audit' topic for its consumer under stable position keys."""
-    job = topic_job(spark, root, "audit_relay", common.AUDIT, "audit-copy",
-                    relay_transform("stable"))
+    job = topic_job(spark, root, "audit_relay", topic, consumer,
+                    relay_transform("stable"), folder=folder)
     job.run()
     return _records(job, "key", "message").select(*POSITION, "key", "message")
 
 
-def lookup_payload_keyed(spark: SparkSession, root: str) -> DataFrame:
+def lookup_payload_keyed(spark: SparkSession, root: str, consumer: str = "lookup-bytes",
+                         topic: str = common.INPUT, folder: str | None = None) -> DataFrame:
     """Publish ``(payload, verdict)`` for new 'input' messages by the wide table."""
-    job = topic_job(spark, root, "lookup_payload_keyed", common.INPUT, "lookup-bytes",
-                    payload_keyed_transform(common.table_path(root, "wide_lookup")))
+    job = topic_job(spark, root, "lookup_payload_keyed", topic, consumer,
+                    payload_keyed_transform(common.table_path(root, "wide_lookup")), folder=folder)
     job.run()
     return _records(job, "key", "verdict").select(*POSITION, "key", "verdict")
 
 
-def lookup_uuid_keyed(spark: SparkSession, root: str) -> DataFrame:
+def lookup_uuid_keyed(spark: SparkSession, root: str, consumer: str = "lookup-text",
+                      topic: str = common.INPUT, folder: str | None = None) -> DataFrame:
     """Publish ``(random key, verdict)`` for new 'input' messages by the
     primary-key table; the payload is not on the wire."""
-    job = topic_job(spark, root, "lookup_uuid_keyed", common.INPUT, "lookup-text",
-                    keyed_transform(common.table_path(root, "lookup_keys")))
+    job = topic_job(spark, root, "lookup_uuid_keyed", topic, consumer,
+                    keyed_transform(common.table_path(root, "lookup_keys")), folder=folder)
     job.run()
     return _records(job, "key", "verdict").select(*POSITION, "key", "verdict")
 
 
-def lookup_live_uuid_keyed(spark: SparkSession, root: str) -> DataFrame:
+def lookup_live_uuid_keyed(spark: SparkSession, root: str, consumer: str = "lookup-text",
+                           topic: str = common.INPUT, folder: str | None = None) -> DataFrame:
     """The UUID-keyed lookup while the table changes: each message is judged
     by the table as it stood at the message's time."""
     job = topic_job(
-        spark, root, "lookup_live_uuid_keyed", common.INPUT, "lookup-text",
+        spark, root, "lookup_live_uuid_keyed", topic, consumer,
         live_keyed_transform(common.table_path(root, "lookup_keys"),
                              common.table_path(root, "lookup_mutations")),
         ["value", "timestamp"],
+        folder=folder,
     )
     job.run()
     return _records(job, "key", "verdict").select(*POSITION, "key", "verdict")

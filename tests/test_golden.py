@@ -239,6 +239,38 @@ def test_published_table_versions_and_emptied_folders(spark, tmp_path):
     assert j.committed_positions().agg(F.max("next_offset")).first()[0] == 4
 
 
+def test_second_run_of_a_kept_pipeline_relays_only_new_messages(spark, tmp_path):
+    from relaymark.__main__ import main
+
+    root, folder = str(tmp_path / "tables"), str(tmp_path / "relay")
+    # Made up for the test: one registered consumer that has no saved position.
+    spark.createDataFrame([("copy", "input", "earliest")], "consumer_id string, topic string, start_from string") \
+        .selectExpr("*", "timestamp'2026-05-01' AS created_at").write.parquet(f"{root}/consumer_groups.parquet")
+    spark.createDataFrame([], "consumer_id string, topic string, partition int, next_offset long, committed_at timestamp") \
+        .write.parquet(f"{root}/consumer_offsets.parquet")
+    call = ["relay_random_key", root, "--folder", folder, "--consumer", "copy"]
+    publish(spark, f"{root}/topic_messages.parquet", ["a", "b"])
+    assert main(call) == 0
+    first = {r.key for r in spark.read.parquet(f"{folder}/out").collect()}
+    publish(spark, f"{root}/topic_messages.parquet", ["c"], first_offset=2)
+    assert main(call) == 0
+    rows = spark.read.parquet(f"{folder}/out").collect()
+    assert len(first) == 2 and first < {r.key for r in rows}
+    assert sorted(bytes(r.value) for r in rows) == [b"a", b"b", b"c"]
+
+
+def test_lookup_pipeline_takes_any_reader(spark, tmp_path):
+    from relaymark.sources import stores
+
+    table = str(tmp_path / "keys.json")
+    spark.createDataFrame([("a",)], "message string").write.json(table)
+    publish(spark, str(tmp_path / "topic"), ["a", "b"])
+    read = lambda s: stores.read_store(s, "json", path=table)
+    j = job(spark, tmp_path, streams.keyed_transform(read), start_from="earliest")
+    j.run()
+    assert [r.verdict for r in records(spark, j, "verdict")] == ["MATCH", "MISMATCH"]
+
+
 def test_ordered_mode_writes_offset_order_per_partition(spark, tmp_path):
     import glob
 

@@ -87,16 +87,24 @@ def test_mark_exists_with_salting_equals_brute_force(spark, request, shuffled):
     keys = {"hot", "k1", "k2", "", "K3"}
     for salt_by in (None, ["topic", "partition", "offset"]):
         got = mark_exists(msgs, "message", table, "message", salt_by=salt_by,
-                          rows_per_task=50, max_frequent_keys=4)
+                          rows_per_task=50)
         rows = {(r.offset, r.found) for r in got.collect()}
         want = {(r.offset, r.message in keys) for r in msgs.collect()}
         assert rows == want and got.count() == msgs.count()
 
 
-def test_frequent_keys_are_bounded(spark):
+def test_every_frequent_key_is_found(spark):
     msgs = _messages(spark)
-    hot = frequent_keys(msgs, F.col("message"), rows_per_task=10, max_keys=3).collect()
-    assert len(hot) == 3 and max(r._ns for r in hot) > 100
+    hot = frequent_keys(msgs, F.col("message"), rows_per_task=10).collect()
+    counts = [r["count"] for r in msgs.groupBy("message").count().collect()]
+    assert sorted(r._ns for r in hot) == sorted(-(-n // 10) for n in counts if n > 10)
+    assert max(r._ns for r in hot) > 100 and len(hot) <= msgs.count() / 10
+
+
+def test_twelve_thousand_frequent_keys_are_all_spread(spark):
+    rows = spark.range(36_000).select((F.col("id") % 12_000).cast("string").alias("message"))
+    hot = frequent_keys(rows, F.col("message"), rows_per_task=2)
+    assert hot.where("_ns = 2").count() == 12_000
 
 
 def test_salted_join_spreads_a_hot_key(spark):
