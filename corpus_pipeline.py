@@ -25,8 +25,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the classifier scores below its cut."""
-    scores = preferences.score_documents(spark, docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    """Drop documents that the classifier scores below its cut.
+
+    It learns from the labelled ones of all ``documents``, as the bad ones among them may be gone from docs.
+    """
+    labels, training = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("labels", "documents"))
+    scores = preferences.score_documents(spark, docs, labels, training=training)
     return chosen(docs, scores.withColumn("kept", F.col("predicted") == 1))
 
 

@@ -76,18 +76,25 @@ def fit_ranking(good: np.ndarray, bad: np.ndarray, pairs: int = PAIRS, penalty:
     return Ranking(tuple(map(float, w)), float(best[len(best) // 2]))
 
 
-def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", folds: int = 5, max_labelled: int = MAX_LABELLED) -> DataFrame:
+def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", folds: int = 5, max_labelled: int = MAX_LABELLED, training: DataFrame | None = None) -> DataFrame:
     """``key``, ``held_out``, ``score`` and ``predicted`` for every row of docs.
 
     Documents whose crc32(key as text) is divisible by ``folds`` are held out: their labels are not
-    used. Null labels and labels without a document are ignored.
+    used. Null labels and labels without a document are ignored. training: the documents that the
+    labels speak of, if docs no longer holds all of them.
     """
     held = F.crc32(F.col(key).cast("string")) % folds == 0
     folder = run_folder(spark, "features")
     with_features(docs.select(key, "text")).withColumn("held_out", F.coalesce(held, F.lit(False))).write.parquet(folder)
     features = spark.read.parquet(folder)
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label"))
-    rows = features.where(~F.col("held_out")).join(known, key).orderBy(F.xxhash64(key), key).limit(max_labelled).select("_label", *FEATURES).toPandas()
+    sample = lambda of: of.join(known, key).orderBy(F.xxhash64(key), key).limit(max_labelled)
+    if training is None:
+        learn = features.where(~F.col("held_out"))
+    else:  # only the sample's texts are looked at
+        picked = sample(training.where(~held).select(key)).select(key)
+        learn = with_features(training.select(key, "text").join(F.broadcast(picked), key, "left_semi"))
+    rows = sample(learn).select("_label", *FEATURES).toPandas()
     x = rows[FEATURES].to_numpy(float)
     ranking = fit_ranking(x[rows["_label"] == 1], x[rows["_label"] == 0])
     scored = features.withColumn("score", ranking.score())
