@@ -2,6 +2,9 @@
 
 Every stage takes ``(spark, docs, sf_dir)`` and returns a DataFrame, which is written as Parquet and read
 again as the next stage's ``docs``. All stages but the last return the columns of ``documents``.
+
+Every stage takes rows with the same ``doc_id`` as one document, and gives documents without one an id
+of their own (see ``one_row_per_id``).
 """
 
 from __future__ import annotations
@@ -14,6 +17,20 @@ from relaymark.llm.tokens import default_tokenizer
 from relaymark.session import run_folder
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """One row for each ``doc_id``: of several, the one whose text sorts last, so null texts give way.
+
+    Rows without an id get one from a hash of all their columns, 2^62 or more; so equal ones are one
+    document too, and documents that came with an id go before them where the smaller id wins.
+    """
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():  # reads the ids only
+        return docs
+    made = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(FIRST_MADE_ID)
+    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
+    rows = docs.select(F.coalesce("doc_id", made).alias("doc_id"), F.struct("text", *rest).alias("row"))
+    return rows.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.*").select(docs.columns)
+
+
 def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is kept."""
     return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
@@ -21,6 +38,7 @@ def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the base rules or are outliers for their language and source."""
+    docs = one_row_per_id(docs)
     return chosen(docs, outliers.judge_documents(spark, docs))
 
 
@@ -29,18 +47,21 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     It learns from the labelled ones of all ``documents``, as the bad ones among them may be gone from docs.
     """
+    docs = one_row_per_id(docs)
     labels, training = (spark.read.parquet(f"{sf_dir}/{t}.parquet") for t in ("labels", "documents"))
-    scores = preferences.score_documents(spark, docs, labels, training=training)
+    scores = preferences.score_documents(spark, docs, labels, training=one_row_per_id(training))
     return chosen(docs, scores.withColumn("kept", F.col("predicted") == 1))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates (5-word shingles, 80 per cent shared)."""
+    docs = one_row_per_id(docs)
     return chosen(docs, near_duplicates.near_duplicates(spark, docs))
 
 
 def repeat_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut byte strings that repeat earlier documents; documents of which nothing is left go."""
+    docs = one_row_per_id(docs)
     cut = suffixes.remove_repeats(spark, docs, width=REPEAT_BYTES).select("doc_id", "n_removed", F.col("kept_text").alias("_kept"))
     left = docs.drop("text", "n_chars").join(cut, "doc_id").where((F.col("n_removed") == 0) | (F.trim("_kept") != ""))
     return left.withColumns({"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}).select(docs.columns)
@@ -48,11 +69,14 @@ def repeat_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, packed into sequences."""
+    docs = one_row_per_id(docs)
     return packing.pack(docs, "doc_id", "text", default_tokenizer())
 
 
 #: Length from which a repeated byte string is cut.
 REPEAT_BYTES = 50
+#: Ids from here on are made for documents that have none.
+FIRST_MADE_ID = 1 << 62
 
 STAGES = [
     ("quality rules", quality_rules),

@@ -18,3 +18,24 @@ def test_classifier_learns_from_documents_that_are_gone(spark, tmp_path):
     left = documents(spark, texts).where("doc_id >= 1403 or (doc_id - 3) div 7 % 3 > 0")  # no document labelled bad
     kept = {r.doc_id for r in corpus_pipeline.quality_classifier(spark, left, root).collect()}
     assert kept == {7 * k + 3 for k in range(300) if k % 3}
+
+
+def test_repeated_rows_and_null_ids_pass_each_stage_once(spark, tmp_path):
+    docs = documents(spark, [words(k, 80) for k in range(40)])
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    lost = docs.where("doc_id = 10").selectExpr("cast(null as long) doc_id", "concat(reverse(text), ' x') text", "lang", "source", "n_chars")
+    odd = docs.union(docs.where("doc_id < 100")).union(lost).union(lost)
+    root = saved(tmp_path, documents=odd, labels=labels)
+    for name, stage in corpus_pipeline.STAGES:
+        out = stage(spark, odd, root)
+        ids = [r.doc_id for r in (out.where("start = 0") if "start" in out.columns else out).collect()]  # a packed text may be in pieces
+        made = [i for i in ids if i is None or i >= 1 << 62]
+        assert len(made) == 1 and made[0] is not None, name
+        assert sorted(set(ids) - set(made)) == [7 * k + 3 for k in range(40)], name
+        assert len(ids) == 41, name
+
+
+def test_of_rows_with_one_id_the_one_with_text_stays(spark):
+    rows = [(1, None, "en", "a", 0), (1, "made up", "en", "a", 7), (2, "other", None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(corpus_pipeline.one_row_per_id(docs).collect()) == [rows[1], rows[2]]
