@@ -73,8 +73,9 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return packing.pack(docs, "doc_id", "text", default_tokenizer())
 
 
-#: Length from which a repeated byte string is cut.
-REPEAT_BYTES = 50
+#: Length from which a repeated byte string is cut. Passages of over 50 words reach it; common phrases, which
+#: clean documents share, don't.
+REPEAT_BYTES = 200
 #: Ids from here on are made for documents that have none.
 FIRST_MADE_ID = 1 << 62
 

@@ -39,3 +39,11 @@ def test_of_rows_with_one_id_the_one_with_text_stays(spark):
     rows = [(1, None, "en", "a", 0), (1, "made up", "en", "a", 7), (2, "other", None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert sorted(corpus_pipeline.one_row_per_id(docs).collect()) == [rows[1], rows[2]]
+
+
+def test_only_long_repeats_are_cut(spark):
+    phrase, passage = words(900, 20), words(901, 60)
+    texts = [f"{words(2 * k, 60)} {shared} {words(2 * k + 1, 60)}" for k, shared in enumerate([phrase, phrase, passage, passage])]
+    got = {r.doc_id: r.text for r in corpus_pipeline.repeat_removal(spark, documents(spark, texts), "").collect()}
+    assert [got[7 * k + 3] for k in range(3)] == texts[:3]
+    assert passage not in got[24] and len(got[24]) <= len(texts[3]) - len(passage)
