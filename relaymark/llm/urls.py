@@ -5,7 +5,9 @@ next character's frequency after the last 4, 3, 2, 1 and 0 characters, and leans
 context where the longer one is rare. A URL's score is the difference of both log-likelihoods
 divided by its length; the cut is calibrated on URLs that the models haven't seen.
 
-N-grams share a fixed number of slots by hash, so the models have the same size for any corpus.
+The n-grams are counted exactly, in a table that grows with them. What a character adds to a score
+depends on it and the four before it alone. So each block of URLs asks for every n-gram it holds once,
+and a frequent one travels once for each block, not for each URL.
 """
 
 from __future__ import annotations
@@ -17,10 +19,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relaymark.llm.batches import mix
+from relaymark.llm.batches import ranges
+from relaymark.operators.skew import salted_join
+from relaymark.session import run_folder
 
-#: Longest context, slots of a model, weight of the shorter context's estimate, share of URLs kept for calibration.
-ORDER, SLOTS, LEAN, FOLDS = 4, 1 << 20, 2.0, 5
+#: Longest context, weight of the shorter context's estimate; one in FOLDS URLs is kept for calibration.
+ORDER, LEAN, FOLDS = 4, 2.0, 5
+#: Bytes of a character in an n-gram, and URLs that are scored together.
+CHAR, BLOCK = 3, 2048
 #: Scores are counted in this many steps on either side of zero, of this width.
 STEPS, STEP = 4000, 0.002
 
@@ -49,65 +55,74 @@ def longest_rule(host: Column, path: Column, rules: list[tuple[str, str, str]])
     return chosen
 
 
-def ngram_slots(urls: list[str]) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """For every character of all URLs: its URL, and for each order the slots of its context and of both together."""
-    codes = [np.frombuffer(u.encode("utf-32-le", "surrogatepass"), np.uint32) for u in urls]
-    own = np.repeat(np.arange(len(urls)), [len(c) for c in codes])
-    gap = np.zeros(ORDER, np.uint32)  # contexts don't reach into the URL before
-    flat = np.concatenate([x for c in codes for x in (gap, c)] or [gap]).astype(np.uint64)
-    at = np.arange(len(own)) + (own + 1) * ORDER
-    context, out = np.zeros(len(at), np.uint64), []
-    for order in range(ORDER + 1):
-        if order:
-            context = mix(context * np.uint64(31) + flat[at - order] + np.uint64(order))
-        both = mix(context ^ (flat[at] + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
-        out.append(((context % np.uint64(SLOTS)).astype(np.int64), (both % np.uint64(SLOTS)).astype(np.int64)))
-    return own, out
-
+def ngrams(urls: list[str]) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """For every character of all URLs: its URL, and the n-gram of it and the ORDER characters before.
 
-def scores(urls: list[str], models: np.ndarray) -> np.ndarray:
-    """Length-normalised log-likelihood difference; models: for accepted and for rejected URLs, counts of contexts and of n-grams."""
-    own, slots = ngram_slots(urls)
-    logs = []
-    for counts in models:
-        p = np.full(len(own), 1 / 256)
-        for context, both in slots:
-            p = (counts[1][both] + LEAN * p) / (np.maximum(counts[0][context], counts[1][both]) + LEAN)
-        logs.append(np.bincount(own, np.log(p), len(urls)))
-    return (logs[0] - logs[1]) / np.maximum(np.bincount(own, minlength=len(urls)), 1)
+    An n-gram has CHAR bytes for each character; zeros stand for what lies before the URL.
+    """
+    codes = [np.frombuffer(u.encode("utf-32-le", "surrogatepass"), np.uint32) + 1 for u in urls]
+    counts = np.array([len(c) for c in codes], np.int64)
+    gap = np.zeros(ORDER, np.uint32)
+    flat = np.concatenate([x for c in codes for x in (gap, c)] or [gap]).astype(">u4").view(np.uint8).reshape(-1, 4)[:, 4 - CHAR :].reshape(-1)
+    starts = ranges(np.cumsum(counts + ORDER) - counts - ORDER, counts) * CHAR
+    size = CHAR * (ORDER + 1)
+    grams = np.ascontiguousarray(flat[starts[:, None] + np.arange(size)])
+    found = pa.FixedSizeBinaryArray.from_buffers(pa.binary(size), len(starts), [None, pa.py_buffer(grams)])
+    return np.repeat(np.arange(len(urls)), counts), found.dictionary_encode()
 
 
-def fit_models(known: DataFrame) -> np.ndarray:
-    """Count the n-grams of ``url`` by ``accepted``; tasks add up their own first."""
+def counted(rows: DataFrame) -> DataFrame:
+    """The n-grams of each ``_block``, and how often each occurs in URLs to learn from: accepted (``up``) and rejected (``down``)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2, SLOTS), np.int64)
         for batch in batches:
-            accepted = batch.column("accepted").to_numpy(zero_copy_only=False).astype(bool)
-            own, slots = ngram_slots(batch.column("url").to_pylist())
-            for context, both in slots:
-                for k, mine in enumerate((accepted[own], ~accepted[own])):
-                    totals[k, 0] += np.bincount(context[mine], minlength=SLOTS)
-                    totals[k, 1] += np.bincount(both[mine], minlength=SLOTS)
-        slot = np.flatnonzero(totals)
-        yield pa.record_batch({"slot": pa.array(slot, pa.int64()), "n": pa.array(totals.reshape(-1)[slot], pa.int64())})
-
-    found = known.select("url", "accepted").mapInArrow(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    models = np.zeros(4 * SLOTS, np.float32)
-    models[found["slot"].to_numpy(np.int64)] = found["n"].to_numpy(np.float32)
-    return models.reshape(2, 2, SLOTS)
-
-
-def scored(spark: SparkSession, urls: DataFrame, models: np.ndarray) -> DataFrame:
-    """Add ``score`` to rows with a ``url``; null and empty URLs score 0."""
-    shared = spark.sparkContext.broadcast(models)  # 16 MB for any corpus
-    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in urls.schema)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("score", pa.array(scores([u or "" for u in batch.column("url").to_pylist()], shared.value), pa.float64()))
+            blocks = batch.column("_block").to_numpy()
+            for block in np.unique(blocks):
+                part = batch.filter(pa.array(blocks == block))
+                own, grams = ngrams([u or "" for u in part.column("url").to_pylist()])
+                learn, at, n = part.column("_learn").to_numpy()[own], grams.indices.to_numpy(), len(grams.dictionary)
+                up, down = (np.bincount(at[learn == k], minlength=n) for k in (1, -1))
+                yield pa.record_batch({"_block": pa.array(np.full(n, block), pa.int64()), "gram": grams.dictionary.cast(pa.binary()), "up": pa.array(up, pa.int64()), "down": pa.array(down, pa.int64())})
+
+    return rows.select("url", "_block", "_learn").mapInArrow(count, "_block long, gram binary, up long, down long")
+
+
+def weighed(grams: DataFrame) -> DataFrame:
+    """``gram`` and ``weight``: by how much the log-likelihood of its last character differs between the models.
+
+    Each step joins the n-grams of one length to their contexts and to the n-grams one character
+    shorter. A key meets at most one row for each character there is, however large the corpus.
+    """
+    sums = [F.sum("up").alias("up"), F.sum("down").alias("down")]
+    shorter = None
+    for order in range(ORDER + 1):
+        own = grams.groupBy(F.expr(f"substring(gram, {CHAR * (ORDER - order) + 1})").alias("gram")).agg(*sums)
+        own = own.withColumn("context", F.expr(f"substring(gram, 1, {CHAR * order})"))
+        both = own.join(own.groupBy("context").agg(F.sum("up").alias("all_up"), F.sum("down").alias("all_down")), "context")
+        if shorter is None:
+            both = both.withColumns({"q_up": F.lit(1 / 256), "q_down": F.lit(1 / 256)})
+        else:
+            both = both.withColumn("rest", F.expr(f"substring(gram, {CHAR + 1})")).join(shorter, "rest")
+        p = [((F.col(k) + LEAN * F.col(f"q_{k}")) / (F.col(f"all_{k}") + LEAN)).alias(f"q_{k}") for k in ("up", "down")]
+        shorter = both.select(F.col("gram").alias("rest"), *p)
+    return shorter.select(F.col("rest").alias("gram"), (F.log("q_up") - F.log("q_down")).alias("weight"))
+
+
+def scored(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add ``score`` to rows with a ``url`` and a ``_block``; null and empty URLs score 0.
+
+    weights: ``_block``, ``gram`` and ``weight`` of all n-grams in each block.
+    """
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+
+    def score(left: pa.Table, right: pa.Table) -> pa.Table:
+        own, grams = ngrams([u or "" for u in left.column("url").to_pylist()])
+        known = dict(zip(right.column("gram").to_pylist(), right.column("weight").to_pylist(), strict=True))
+        weight = np.array([known[g] for g in grams.dictionary.to_pylist()], float)[grams.indices.to_numpy()]
+        total = np.bincount(own, weight, left.num_rows) / np.maximum(np.bincount(own, minlength=left.num_rows), 1)
+        return left.append_column("score", pa.array(total, pa.float64()))
 
-    return urls.mapInArrow(score, f"{kinds}, score double")
+    return rows.groupBy("_block").cogroup(weights.groupBy("_block")).applyInArrow(score, f"{kinds}, score double")
 
 
 def calibrated_cut(known: DataFrame) -> float:
@@ -133,13 +148,25 @@ def judge_urls(spark: SparkSession, urls: DataFrame, key: str, url: str = "url",
     """
     host, path = host_and_path(F.col(url))
     rows = urls.select(F.col(key), F.col(url).alias("url"), host.alias("host"), path.alias("path")).withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    known = rows.where("_rule is not null").select("url", (F.col("_rule.verdict") == "allow").alias("accepted"))
     held = F.crc32(F.col("url").cast("binary")) % FOLDS == 0
-    models = fit_models(known.where(~held))
-    learned = bool(models[0].any() and models[1].any())
-    cut = calibrated_cut(scored(spark, known.where(held), models)) if learned else float("-inf")
+    accepted = F.col("_rule.verdict") == "allow"
+    learn = F.when(F.col("_rule").isNull() | held, 0).when(accepted, 1).otherwise(-1)
+    folder = run_folder(spark, "urls")
+    rows.withColumns({"_learn": learn, "_block": F.expr(f"monotonically_increasing_id() div {BLOCK}")}).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    counted(rows).write.parquet(f"{folder}/ngrams")
+    grams = spark.read.parquet(f"{folder}/ngrams")
+    weights = weighed(grams.groupBy("gram").agg(F.sum("up").alias("up"), F.sum("down").alias("down")))
+    weights.write.parquet(f"{folder}/weights")
+    weights = spark.read.parquet(f"{folder}/weights").withColumnRenamed("gram", "_gram")
+    asked = salted_join(grams.select("_block", "gram"), weights, F.col("gram"), F.col("_gram"), "inner", ["_block"])
+    scored(rows, asked.select("_block", "gram", "weight")).write.parquet(f"{folder}/scored")
+    rows = spark.read.parquet(f"{folder}/scored")
+    kinds = rows.agg(F.max("_learn").alias("most"), F.min("_learn").alias("least")).first()
+    learned = (kinds["most"], kinds["least"]) == (1, -1)
+    cut = calibrated_cut(rows.where(F.col("_rule").isNotNull() & held).select("score", accepted.alias("accepted"))) if learned else float("-inf")
     model = F.when(F.col("score") >= cut, "allow").otherwise("block")
-    return scored(spark, rows, models).select(key, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", model).alias("verdict"), "score")
+    return rows.select(key, "host", "path", F.col("_rule.rule").alias("rule"), F.coalesce("_rule.verdict", model).alias("verdict"), "score")
 
 
 def url_verdicts(spark: SparkSession, root: str) -> DataFrame:

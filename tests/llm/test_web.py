@@ -4,6 +4,10 @@ import base64
 import gzip
 import hashlib
 import io
+import math
+import random
+import zlib
+from collections import Counter
 
 import numpy as np
 
@@ -43,6 +47,31 @@ def test_rules_and_model_judge_urls(spark):
     assert len(rows) == len(odd + new + learn)
 
 
+def test_url_scores_use_exact_counts(spark):
+    rng = random.Random(3)
+    tail = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyzé0123456789") for _ in range(40))
+    urls = [f"http://x.{end}{tail()}" for end in ("com/", "net/fr/", "org/") for _ in range(300)]
+    seen = {"com/": Counter(), "net/fr/": Counter()}
+    pieces = lambda u, k: [("\0" * 4 + u)[j + 4 - k : j + 5] for j in range(len(u))]
+    for u in urls[:600]:
+        if zlib.crc32(u.encode()) % 5:
+            for k in range(5):
+                for g in pieces(u, k):
+                    seen["com/" if ".com/" in u else "net/fr/"].update([(k, g), (k, g[:-1], "context")])
+
+    def likelihood(u, n):
+        total = 0.0
+        for grams in zip(*(pieces(u, k) for k in range(5)), strict=True):
+            p = 1 / 256
+            for k, g in enumerate(grams):
+                p = (n[k, g] + 2 * p) / (n[k, g[:-1], "context"] + 2)
+            total += math.log(p)
+        return total / len(u)
+
+    for r in judge_urls(spark, spark.createDataFrame(list(enumerate(urls)), "id long, url string"), "id").collect():
+        assert abs(r.score - likelihood(urls[r.id], seen["com/"]) + likelihood(urls[r.id], seen["net/fr/"])) < 1e-9
+
+
 def test_search_finds_nine_of_ten_neighbours(spark):
     x = np.random.default_rng(1).normal(size=(3000, 16)).round(3)
     x[100:1100] = x[100]  # a third of all rows are copies
