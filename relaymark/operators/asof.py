@@ -23,7 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from relaymark.operators.skew import ROWS_PER_TASK, salted_join
+from relaymark.operators.skew import ROWS_PER_TASK, rows_fit_broadcast, salted_join
+from relaymark.session import shared_root
+from relaymark.sources.stores import table_path
 
 MUTATION_SCHEMA = T.StructType(
     [
@@ -35,13 +37,17 @@ MUTATION_SCHEMA = T.StructType(
     ]
 )
 
+# A key with more ranges than this is looked up by key and time bucket.
+RANGES_PER_BUCKET = 256
+
 # The op names a change may carry, compared without case.
 INSERT = "INSERT"
 DELETE = "DELETE"
 
 
 def read_mutations(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(MUTATION_SCHEMA).parquet(path)
+    """The change log; a folder without data files is an error, not an empty log."""
+    return spark.read.schema(MUTATION_SCHEMA).parquet(table_path(spark, path))
 
 
 def _distinct(m: DataFrame) -> DataFrame:
@@ -169,43 +175,92 @@ def intervals_fit_broadcast(snapshot: DataFrame, m: DataFrame) -> bool:
     return fits_broadcast(bound)
 
 
-def mark_present_at(
+def busy_keys(ranges: DataFrame, per_bucket: int) -> DataFrame:
+    """Keys with more than ``per_bucket`` ranges, and time buckets for them.
+
+    ``_low`` and ``_high`` are the key's first and last change in
+    microseconds, and ``_width`` is the length of a bucket, chosen so that
+    one holds about ``per_bucket`` of the key's ranges.
+    """
+    low = F.unix_micros(F.coalesce("valid_from", "valid_to"))
+    high = F.unix_micros(F.coalesce("valid_to", "valid_from"))
+    return (
+        ranges.groupBy(F.col("message").alias("_busy"))
+        .agg(F.min(low).alias("_low"), F.max(high).alias("_high"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > per_bucket)
+        .select("_busy", "_low", "_high",
+                (F.floor((F.col("_high") - F.col("_low")) * F.lit(per_bucket) / F.col("_n")) + 1).alias("_width"))
+    )
+
+
+def _bucket(at: Column) -> Column:
+    """The bucket of a time; times outside the key's changes count to the outermost ones."""
+    clipped = F.greatest(F.col("_low"), F.least(F.col("_high"), F.unix_micros(at)))
+    return F.coalesce(F.floor((clipped - F.col("_low")) / F.col("_width")), F.lit(0)).cast("long")
+
+
+def as_of_join(
     df: DataFrame,
     key: str,
     at: str,
-    intervals: DataFrame,
-    found: str = "found",
+    ranges: DataFrame,
+    columns: list[str],
     salt_by: list[str] | None = None,
     rows_per_task: int = ROWS_PER_TASK,
     distinct_input: bool = False,
-    broadcast_intervals: bool | None = None,
+    broadcast_ranges: bool | None = None,
+    per_bucket: int = RANGES_PER_BUCKET,
 ) -> DataFrame:
-    """Add boolean ``found``: was ``key`` present in the table at time ``at``?
-
-    An as-of join: an equi-join on the key plus a range condition on the
-    time, with frequent keys salted over several tasks when ``salt_by``
-    names the columns that tell their rows apart.  ``broadcast_intervals``
-    True broadcasts the ranges (the caller has bounded their size, see
-    :func:`intervals_fit_broadcast`), False never does, None decides by the
-    optimizer's estimate.
+    """Add ``columns`` of the range of ``key`` that holds time ``at`` (nulls: none does).
+
+    ``ranges`` has ``message``, ``valid_from`` (inclusive) and ``valid_to``
+    (exclusive); null means unbounded, and ranges of one key must not
+    overlap. The rows join on the key, and frequent keys are salted when
+    ``salt_by`` names the columns that tell their rows apart. A key with many
+    ranges is joined on time buckets as well, so a row meets about
+    ``per_bucket`` ranges at most, unless changes crowd into one bucket.
+    ``broadcast_ranges`` True broadcasts the ranges (the caller has bounded
+    their size), False never does, None decides by the optimizer's estimate.
     """
-    right = intervals.select(
-        F.col("message").alias("_ik"),
-        F.col("valid_from").alias("_vf"),
-        F.col("valid_to").alias("_vt"),
-    ).withColumn("_hit", F.lit(True))
-    t = F.col(at)
-    cond = (F.col("_vf").isNull() | (t >= F.col("_vf"))) & (
-        F.col("_vt").isNull() | (t < F.col("_vt"))
-    )
-    k = F.col(key)
-    if broadcast_intervals:
+    right = ranges.select(
+        F.col("message").alias("_ik"), F.col("valid_from").alias("_vf"), F.col("valid_to").alias("_vt"), *columns)
+    t, k = F.col(at), F.col(key)
+    cond = (F.col("_vf").isNull() | (t >= F.col("_vf"))) & (F.col("_vt").isNull() | (t < F.col("_vt")))
+    shared_root(df.sparkSession)
+    busy = busy_keys(ranges, per_bucket).checkpoint()  # fewer than one row for every per_bucket ranges
+    if not busy.isEmpty():
+        helpers = busy.columns
+        busy = F.broadcast(busy) if rows_fit_broadcast(busy) else busy
+        df = df.join(busy, k == F.col("_busy"), "left").withColumn("_at", _bucket(t)).drop(*helpers)
+        first, last = _bucket(F.coalesce("_vf", F.timestamp_micros("_low"))), _bucket(F.coalesce("_vt", F.timestamp_micros("_high")))
+        right = right.join(busy, F.col("_ik") == F.col("_busy"), "left").withColumn(
+            "_in", F.explode(F.sequence(first, last))).drop(*helpers)
+        cond = cond & (F.col("_at") == F.col("_in"))
+    if broadcast_ranges:
         src = df.distinct() if distinct_input else df
         joined = src.join(F.broadcast(right), (k == F.col("_ik")) & cond, "left")
     elif salt_by:
         joined = salted_join(df, right, k, F.col("_ik"), "left", salt_by, cond, rows_per_task,
-                             distinct_left=distinct_input,
-                             broadcast_right=broadcast_intervals)
+                             distinct_left=distinct_input, broadcast_right=broadcast_ranges)
     else:
         joined = df.join(right, (k == F.col("_ik")) & cond, "left")
-    return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_ik", "_vf", "_vt", "_hit")
+    return joined.drop("_ik", "_vf", "_vt", "_at", "_in")
+
+
+def mark_present_at(
+    df: DataFrame,
+    key: str,
+    at: str,
+    intervals: DataFrame,
+    found: str = "found",
+    broadcast_intervals: bool | None = None,
+    **join,
+) -> DataFrame:
+    """Add boolean ``found``: was ``key`` present in the table at time ``at``?
+
+    ``join`` goes to :func:`as_of_join`; see :func:`intervals_fit_broadcast`
+    for a bound on the size of the intervals.
+    """
+    ranges = intervals.withColumn("_hit", F.lit(True))
+    joined = as_of_join(df, key, at, ranges, ["_hit"], broadcast_ranges=broadcast_intervals, **join)
+    return joined.withColumn(found, F.col("_hit").isNotNull()).drop("_hit")

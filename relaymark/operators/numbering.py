@@ -122,3 +122,21 @@ def with_neighbour(
     for c in columns:
         joined = joined.withColumn(prefix + c, F.when(same, F.col(f"_n_{c}")))
     return joined.drop("_i", *[f"_g_{g}" for g in group], *[f"_n_{c}" for c in columns])
+
+
+def index_within(df: DataFrame, order: list[str], group: str, name: str = "seq", method: str = "auto") -> DataFrame:
+    """Add ``name``: 0..n-1 in ascending ``order`` within each value of ``group``, which is never null.
+
+    For many groups of any size: the rows are numbered over all groups, and
+    each group's first number is taken off, joined with its frequent values
+    salted. ``method`` is ``join`` (as above), ``window``, or ``auto``: a window
+    when the whole input is within the broadcast threshold.
+    """
+    from relaymark.operators.skew import fits_broadcast, salted_join
+
+    if method == "window" or (method == "auto" and fits_broadcast(df)):
+        return df.withColumn(name, (F.row_number().over(Window.partitionBy(group).orderBy(*order)) - 1).cast("long"))
+    idx = dense_index(df, [group, *order], "_i")
+    first = idx.groupBy(F.col(group).alias("_g")).agg(F.min("_i").alias("_0"))
+    joined = salted_join(idx, first, F.col(group), F.col("_g"), "inner", ["_i"])
+    return joined.withColumn(name, F.col("_i") - F.col("_0")).drop("_i", "_g", "_0")

@@ -145,6 +145,30 @@ SELECT i.topic, i."partition", i."offset", i.message,
             ELSE 'MISMATCH' END AS verdict
 FROM inp i LEFT JOIN decided d USING (topic, "partition", "offset")"""
 
+# Of a key's changes at one instant the last one written counts.
+_COUNTING = """, counting AS (
+  SELECT message, applied_at, arg_max(struct_pack(op := op, tags := tags), mutation_id) AS c FROM valid_mut GROUP BY ALL),
+versions AS (
+  SELECT message, added_at AS valid_from, tags, 0 AS later, 'INSERT' AS op FROM lookup_keys
+  UNION ALL SELECT message, applied_at, c.tags, 1, c.op FROM counting)
+"""
+
+KEY_VERSIONS_SQL = DECODED_MESSAGES.rstrip() + _COUNTING + """
+SELECT message, CAST(row_number() OVER (PARTITION BY message ORDER BY later, valid_from) - 1 AS INTEGER) AS version, valid_from, valid_to, tags
+FROM (SELECT *, lead(valid_from) OVER (PARTITION BY message ORDER BY later, valid_from) AS valid_to FROM versions)
+WHERE op = 'INSERT'"""
+
+LATE_MATCHES_SQL = DECODED_MESSAGES.rstrip() + _COUNTING + """, decided AS (
+  SELECT i.topic, i."partition", i."offset", arg_max(v.op, (v.applied_at, v.mutation_id)) AS op
+  FROM inp i JOIN valid_mut v ON v.message = i.message AND v.applied_at <= i."timestamp"
+  GROUP BY ALL),
+missed AS (
+  SELECT i.topic, i."partition", i."offset", i.message, i."timestamp" FROM inp i LEFT JOIN decided d USING (topic, "partition", "offset")
+  WHERE NOT coalesce(CASE WHEN d.op IS NULL THEN i.message IN (SELECT message FROM keyed) ELSE d.op = 'INSERT' END, false))
+SELECT m.topic, m."partition", m."offset", m.message, min(c.applied_at) AS matched_at
+FROM missed m LEFT JOIN counting c ON c.message = m.message AND c.c.op = 'INSERT' AND c.applied_at > m."timestamp"
+GROUP BY ALL"""
+
 ORDERED_KEYED_VERDICTS_SQL = DECODED_MESSAGES + f"""
 SELECT topic, "partition", "offset", {_KEYED_VERDICT} AS verdict,
        row_number() OVER (PARTITION BY topic, "partition" ORDER BY "offset") - 1 AS seq

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaymark.functions.codec import utf8_bytes
-from relaymark.operators import asof
+from relaymark.operators import asof, history
 from relaymark.operators.numbering import dense_index
 from relaymark.plans import common
 from relaymark.session import run_folder
@@ -60,18 +60,14 @@ def keyed_table_merge_to(spark: SparkSession, root: str, table_dir: str, quarant
     ``root`` when there is none yet).  Invalid changes go to
     ``quarantine``; the merged table becomes the next version, in place of
     the old one: readers switch to it once it is complete, and the old
-    version stays readable for scans already running.  Returns the new
-    version's path.
+    version stays readable for scans already running.  The history of
+    all keys is published beside it, so that lookups can still judge messages
+    from before the merge.  Returns the new version's path.
     """
     changes = common.mutations(spark, root)
     asof.invalid_mutations(changes).write.mode("errorifexists").parquet(quarantine)
-    current = (
-        stores.read_latest(spark, table_dir, stores.KEYED_SCHEMA)
-        if stores.list_versions(spark, table_dir)
-        else common.keyed(spark, root)
-    )
-    merged = asof.merge_changes(current, changes)
-    return stores.write_version(merged, table_dir, key="message")
+    current = table_dir if stores.list_versions(spark, table_dir) else common.table_path(root, "lookup_keys")
+    return history.publish(spark, history.key_history(*history.table_and_changes(spark, current, changes)), table_dir)
 
 
 def keyed_table_merge(spark: SparkSession, root: str) -> DataFrame:
@@ -81,6 +77,21 @@ def keyed_table_merge(spark: SparkSession, root: str) -> DataFrame:
     return stores.read_latest(spark, f"{run}/lookup_keys", stores.KEYED_SCHEMA)
 
 
+def key_history_to(spark: SparkSession, root: str, table_dir: str) -> str:
+    """Write every version of every key with its validity period as the next version of a table.
+
+    Returns its path.
+    """
+    known = history.table_and_changes(spark, common.table_path(root, "lookup_keys"), common.mutations(spark, root))
+    return stores.write_version(history.key_history(*known), table_dir, key="message")
+
+
+def key_history(spark: SparkSession, root: str) -> DataFrame:
+    """The full history of the primary-key table."""
+    path = key_history_to(spark, root, f"{run_folder(spark, 'key_history')}/key_history")
+    return spark.read.schema(history.HISTORY_SCHEMA).parquet(path).drop("initial")
+
+
 def distinct_payloads(spark: SparkSession, root: str) -> DataFrame:
     """One row per distinct non-null 'input' text (the empty text is a key).
 

@@ -107,17 +107,17 @@ def wide_keys(wide: DataFrame) -> DataFrame:
     return present_rows(wide).select("row_key")
 
 
-def keyed_keys(keyed: DataFrame) -> DataFrame:
-    """The keys of a primary-key table."""
-    return keyed.select("message").where(F.col("message").isNotNull())
-
-
 def _jvm_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _jvm_path(spark, path)
+    return fs.exists(p)
+
+
 def list_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Complete versions of a versioned table folder, oldest first."""
     p, fs = _jvm_path(spark, table_dir)
