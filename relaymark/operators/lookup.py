@@ -19,6 +19,10 @@ from pyspark.sql import functions as F
 from relaymark.operators.skew import ROWS_PER_TASK, salted_join
 
 
+# Longest key that is sent in a filter, in characters or bytes.
+LITERAL_LENGTH = 1000
+
+
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -94,14 +98,16 @@ def fetch_rows(
     (checked with a bounded ``limit``) is turned into a literal ``isin``
     filter instead, which the source receives as a pushed filter: Parquet
     skips row groups whose key range holds none of them, and JDBC sends the
-    keys in its query.  Use it where the probe is small and already
-    computed, such as a micro-batch.
+    keys in its query.  A key longer than ``LITERAL_LENGTH`` rules that out.
+    Use it where the probe is small and already computed, such as a micro-batch.
     """
     keys = distinct_keys(probe, probe_key)
     if max_literal_keys is not None:
-        few = [r[0] for r in keys.limit(max_literal_keys + 1).collect()]
-        if len(few) <= max_literal_keys:
-            return table.where(_col(table_key).isin(few))
+        k = F.col("_k")
+        few = keys.limit(max_literal_keys + 1).select(
+            F.substring(k, 1, LITERAL_LENGTH), F.length(k) > LITERAL_LENGTH).collect()
+        if len(few) <= max_literal_keys and not any(long for _, long in few):
+            return table.where(_col(table_key).isin([x for x, _ in few]))
     return table.join(keys, _col(table_key) == F.col("_k"), "left_semi")
 
 
@@ -133,16 +139,6 @@ def lookup_rows(
     return joined.drop("_k")
 
 
-def explode_list(df: DataFrame, column: str, pos: str = "pos", item: str = "tag") -> DataFrame:
-    """One row per element of an array column, with its 0-based index.
-
-    A null or empty list gives no rows; a null element gives a row whose
-    ``item`` is null.
-    """
-    rest = [c for c in df.columns if c != column]
-    return df.select(*rest, F.posexplode(column).alias(pos, item))
-
-
 def map_lookup(
     df: DataFrame,
     key: str | Column,

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from relaymark.functions.codec import decode_text, random_key, stable_key, utf8_bytes, verdict
 from relaymark.functions.records import from_records, to_records
-from relaymark.operators import asof
+from relaymark.operators import asof, history
 from relaymark.operators.lookup import fetch_rows
 from relaymark.operators.skew import fits_broadcast
 from relaymark.plans import common
@@ -112,18 +112,21 @@ def keyed_transform(keyed_path: Table, key: str = "random") -> Callable[[DataFra
     return transform
 
 
+def table_and_log(spark: SparkSession, keyed_path: Table, changes_path: Table) -> tuple[DataFrame, DataFrame]:
+    """A snapshot of the primary-key table and all changes since then, as they stand now."""
+    log = opened(spark, changes_path, asof.read_mutations)
+    return (keyed_path(spark), log) if callable(keyed_path) else history.table_and_changes(spark, keyed_path, log)
+
+
 def live_keyed_transform(keyed_path: Table, changes_path: Table) -> Callable[[DataFrame, int], DataFrame]:
     """Records ``(random key, verdict)`` by the table as it stood at each
-    message's timestamp; snapshot and change log are read again per batch."""
+    message's timestamp; table, history and change log are read again per batch."""
     from relaymark.plans.lookups import live_verdicts
 
     def transform(rows: DataFrame, batch_id: int) -> DataFrame:
-        spark = rows.sparkSession
         msgs = _decoded(rows)
-        snapshot, _ = narrowed(opened(spark, keyed_path, stores.read_keyed), "message",
-                               msgs, F.col("message"))
-        changes, _ = narrowed(opened(spark, changes_path, asof.read_mutations), "message",
-                              msgs, F.col("message"))
+        snapshot, changes = (narrowed(x, "message", msgs, F.col("message"))[0]
+                             for x in table_and_log(rows.sparkSession, keyed_path, changes_path))
         marked = live_verdicts(msgs, snapshot, changes).withColumn("_key", random_key())
         return to_records(marked, F.col("_key"), verdict("found"))
 
@@ -245,6 +248,67 @@ def lookup_live_uuid_keyed(spark: SparkSession, root: str, consumer: str = "look
     return _records(job, "key", "verdict").select(*POSITION, "key", "verdict")
 
 
+class WaitingMessages:
+    """Messages that miss the primary-key table, held until their key is added.
+
+    ``transform`` (of a :class:`TopicJob` that writes to ``output``) keeps a
+    batch's misses, with the time of their match where the change log already
+    tells it. The others wait. :meth:`release` matches waiting messages with
+    keys that were added since it last ran. What it releases is stored by
+    the log's last change id, so repeating it after a failure changes
+    nothing. It reads the waiting messages, but moves only those whose keys
+    the new changes name.
+    """
+
+    schema = "topic string, partition int, offset long, timestamp timestamp, message string, matched_at timestamp"
+
+    def __init__(self, spark: SparkSession, keyed: Table, changes: Table, output: str, released: str):
+        self.spark, self.tables, self.output, self.released = spark, (keyed, changes), output, released
+
+    def _marked(self, msgs: DataFrame) -> DataFrame:
+        snapshot, changes = (narrowed(x, "message", msgs, F.col("message"))[0] for x in table_and_log(self.spark, *self.tables))
+        return history.mark_next_presence(msgs, "message", "timestamp", history.key_history(snapshot, changes), salt_by=POSITION)
+
+    def transform(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        msgs = _decoded(rows).select(*POSITION, "timestamp", "message")
+        return self._marked(msgs).where("not found").drop("found")
+
+    def release(self, batch_id: int | None = None) -> None:
+        """Match waiting messages with the changes written since the last release."""
+        log = opened(self.spark, self.tables[1], asof.read_mutations)
+        done = stores.list_versions(self.spark, self.released)
+        last = log.agg(F.max("mutation_id")).first()[0]
+        if last is None or (done and last <= done[-1]):
+            return
+        new = asof.valid_mutations(log.where((F.col("mutation_id") > (done[-1] if done else -1)) & (F.col("mutation_id") <= last)))
+        added = new.where(F.col("op") == asof.INSERT).select("message").distinct()
+        waiting = self.misses().where("matched_at is null").drop("matched_at").join(added, "message", "left_semi")
+        found = self._marked(waiting).where("matched_at is not null").select(*POSITION, "matched_at")
+        found.write.mode("overwrite").parquet(f"{self.released}/v={last}")
+
+    def misses(self) -> DataFrame:
+        """All messages that missed; ``matched_at`` is null while they wait."""
+        rows = self.spark.read.schema(self.schema).parquet(self.output)
+        paths = [f"{self.released}/v={n}" for n in stores.list_versions(self.spark, self.released)]
+        if not paths:
+            return rows
+        later = self.spark.read.schema("topic string, partition int, offset long, matched_at timestamp").parquet(*paths)
+        later = later.groupBy(*POSITION).agg(F.min("matched_at").alias("_later"))
+        return rows.join(later, POSITION, "left").withColumn("matched_at", F.coalesce("matched_at", "_later")).drop("_later")
+
+
+def late_matches(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """'input' messages that miss the primary-key table, and when their key was added."""
+    folder = folder or run_folder(spark, "late_matches")
+    held = WaitingMessages(spark, common.table_path(root, "lookup_keys"), common.table_path(root, "lookup_mutations"),
+                           f"{folder}/out", f"{folder}/released")
+    job = topic_job(spark, root, "late_matches", common.INPUT, "late-matches", held.transform, ["value", "timestamp"],
+                    folder=folder, prior_commits=None, start_from="earliest", after_write=held.release)
+    job.run()
+    held.release()
+    return held.misses().select(*POSITION, "message", "matched_at")
+
+
 def topic_sink(spark: SparkSession, root: str) -> DataFrame:
     """Publish every 'input' message as a ``(stable key, payload)`` record.
 

@@ -1,6 +1,6 @@
 """End-to-end pipeline scenarios on small topics written by the tests.
 
-All payloads and table rows here are made up for the tests.  Each scenario
+All payloads and table rows here are plain test data.  Each scenario
 starts a pipeline on a topic folder, adds messages while it is stopped and
 restarts it under the same name, as a consumer of a live topic would.
 """
@@ -293,3 +293,54 @@ def test_ordered_mode_writes_offset_order_per_partition(spark, tmp_path):
     for p, src in ((0, pattern), (1, list(reversed(pattern)))):
         assert [o for o, _ in seen[p]] == list(range(len(src)))
         assert [v for _, v in seen[p]] == ["MATCH" if s == "hit" else "MISMATCH" for s in src]
+
+
+def change(spark, path, *rows):
+    """Append rows (id, minute, op, key) to a change log."""
+    from relaymark.operators.asof import MUTATION_SCHEMA
+
+    rows = [(i, T0 + dt.timedelta(minutes=m), op, key, None) for i, m, op, key in rows]
+    spark.createDataFrame(rows, MUTATION_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_waiting_messages_are_matched_when_their_key_arrives(spark, tmp_path):
+    topic, table, log = (str(tmp_path / x) for x in ("topic", "keys", "log"))
+    keyed_table(spark, table, ["known"])
+    change(spark, log, (1, 1, "DELETE", "other"))
+    held = streams.WaitingMessages(spark, table, log, str(tmp_path / "out-c"), str(tmp_path / "released"))
+    run = lambda: job(spark, tmp_path, held.transform, columns=["value", "timestamp"], start_from="earliest", after_write=held.release).run()
+    state = lambda: {r.offset: (r.message, r.matched_at) for r in held.misses().collect()}
+    publish(spark, topic, ["known", "soon", "much later", None])
+    run()
+    assert state() == {1: ("soon", None), 2: ("much later", None), 3: (None, None)}
+    change(spark, log, (2, 5, "INSERT", "soon"))
+    for k in range(4, 7):  # the key comes many batches after the message
+        publish(spark, topic, ["soon"], first_offset=k)
+        run()
+    assert state()[1] == ("soon", T0 + dt.timedelta(minutes=5)) and state()[2][1] is None
+    change(spark, log, (3, 90, "INSERT", "much later"), (4, 95, "DELETE", "much later"), (5, 99, "INSERT", "much later"))
+    held.release()  # no new message is needed
+    before = state()
+    assert before[2] == ("much later", T0 + dt.timedelta(minutes=90)) and before[3][1] is None
+    held.release()
+    assert state() == before and held.misses().count() == len(before)
+
+
+def test_live_lookup_after_a_merge_and_with_an_emptied_log(spark, tmp_path):
+    import os
+
+    from relaymark.plans import tables
+
+    root, topic, merged = str(tmp_path), str(tmp_path / "topic"), str(tmp_path / "merged")
+    keyed_table(spark, f"{root}/lookup_keys.parquet", ["old"])
+    change(spark, f"{root}/lookup_mutations.parquet", (1, 5, "INSERT", "new"), (2, 5, "DELETE", "old"))
+    tables.keyed_table_merge_to(spark, root, merged, f"{root}/quarantine")
+    publish(spark, topic, ["new", "old"])  # messages of the first minute
+    live = streams.live_keyed_transform(merged, f"{root}/lookup_mutations.parquet")
+    j = job(spark, tmp_path, live, columns=["value", "timestamp"], start_from="earliest")
+    j.run()
+    assert [r.verdict for r in records(spark, j, "verdict")] == ["MISMATCH", "MATCH"]
+    os.makedirs(f"{root}/emptied")
+    publish(spark, topic, ["new"], first_offset=2)
+    with pytest.raises(Exception, match="no data files"):
+        job(spark, tmp_path, streams.live_keyed_transform(merged, f"{root}/emptied"), columns=["value", "timestamp"], start_from="earliest").run()

@@ -16,6 +16,7 @@ EXACT = [
     (streams.audit_relay, R.AUDIT_RELAY_SQL),
     (streams.lookup_payload_keyed, R.PAYLOAD_KEYED_FROM_POSITION_SQL),
     (streams.topic_sink, R.STABLE_KEY_RECORDS_SQL),
+    (streams.late_matches, R.LATE_MATCHES_SQL),
     (streams.stream_tap, R.VERDICT_TOTALS_SQL),
 ]
 
