@@ -10,11 +10,16 @@ first rows are shown.  ``python -m relaymark --list`` names the jobs.
 The relays and the streaming lookups also take ``--folder``, ``--topic`` and
 ``--consumer``.  They keep their state and output in that folder, and the
 next run with it publishes only new messages; OUTPUT is then not needed.
+The payload-keyed and the UUID-keyed lookup also take the output topic's
+folder (``--to``), a start rule (``--start earliest``) and the connection
+settings of their store, as a Spark data source with its options:
+``--store '{"fmt": "jdbc", "url": "...", "dbtable": "lookup"}'``.
 """
 
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from relaymark.plans import consumers, lookups, messages, streams, tables
@@ -31,6 +36,9 @@ JOBS = {
         messages.decode_payload, messages.payload_key, messages.stable_key,
         messages.random_key, messages.payload_validation, messages.redelivered_records,
         messages.partition_end_offsets, messages.approx_distinct_payloads, messages.dense_ids,
+        messages.topic_archive, lookups.enriched_messages, lookups.missed_payloads,
+        consumers.broker_start_offsets, tables.key_history, streams.late_matches,
+        streams.lookup_latency_per_batch,
         consumers.saved_positions, consumers.unregistered_consumers, consumers.position_resets,
         consumers.consumer_lag, consumers.resume_by_name, consumers.backlog_verdicts,
         tables.empty_wide_rows, tables.store_reconcile, tables.mutation_quarantine,
@@ -51,6 +59,9 @@ RESUMABLE = {
     ]
 }
 
+# Jobs whose store, start rule and output topic can be chosen.
+CONNECTED = {streams.lookup_payload_keyed.__name__, streams.lookup_uuid_keyed.__name__}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="relaymark", description=__doc__.split("\n")[0])
@@ -61,8 +72,12 @@ def main(argv: list[str] | None = None) -> int:
     for name, text in (("folder", "keeps state and output between runs"),
                        ("topic", "topic to read"), ("consumer", "name that saves the positions")):
         parser.add_argument(f"--{name}", help=f"{text} (relays and streaming lookups)")
+    parser.add_argument("--to", dest="output_topic", help="folder of the output topic (lookups)")
+    parser.add_argument("--start", dest="start_from", choices=["earliest", "latest"], help="start rule, in place of the position tables (lookups)")
+    parser.add_argument("--store", type=json.loads, help="connection settings of the lookup store, as JSON (lookups)")
     args = parser.parse_args(argv)
     named = {k: v for k in ("folder", "topic", "consumer") if (v := getattr(args, k))}
+    chosen = {k: v for k, v in {"output": args.output_topic, "start_from": args.start_from, "store": args.store}.items() if v}
     if args.list or not args.job:
         for name, f in sorted(JOBS.items()):
             summary = (f.__doc__ or "").strip().splitlines() or [""]
@@ -72,10 +87,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job or missing ROOT: {args.job}")
     if named and args.job not in RESUMABLE:
         parser.error(f"{args.job} takes no --{next(iter(named))}")
+    if chosen and args.job not in CONNECTED:
+        parser.error(f"{args.job} takes no --to, --start or --store")
     from relaymark.session import build_session
 
     spark = build_session()
-    df = JOBS[args.job](spark, args.root, **named)
+    df = JOBS[args.job](spark, args.root, **named, **chosen)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)
     else:

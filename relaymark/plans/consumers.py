@@ -79,6 +79,12 @@ def resume_by_name(spark: SparkSession, root: str) -> DataFrame:
     return positions.messages_from_start(msgs, starts)
 
 
+def broker_start_offsets(spark: SparkSession, root: str) -> DataFrame:
+    """A start offset for every consumer on every partition, as a broker's reader needs it."""
+    ends = positions.partition_ends(common.log(spark, root))
+    return positions.broker_starts(common.commits(spark, root), common.groups(spark, root), ends)
+
+
 def backlog_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per consumer, the messages it still has to read, counted by the
     primary-key verdict they will get: the size of its backlog and of the

@@ -134,6 +134,51 @@ def verdict_disagreement(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def enriched(msgs: DataFrame, wide: DataFrame, keyed: DataFrame, **join) -> DataFrame:
+    """Messages with the rows that both stores hold for their text, misses included.
+
+    The stores are first put together, one row for each key, so the messages
+    are shuffled once. A flag tells whether a store has the key, as all of its
+    values may be null.
+    """
+    from relaymark.operators.lookup import lookup_rows
+
+    w = stores.present_rows(wide).select(F.col("row_key").alias("k"), F.struct("lookup.dkkey", "meta.owner", "meta.since").alias("_w"))
+    k = keyed.where(F.col("message").isNotNull()).select(utf8_bytes("message").alias("k"), F.struct("added_at", "tags").alias("_t"))
+    found = lookup_rows(msgs, utf8_bytes("message"), w.join(k, "k", "full_outer"), "k", ["_w", "_t"], how="left", salt_by=POSITION, **join)
+    return found.select(*POSITION, "message", F.col("_w").isNotNull().alias("in_wide"), "_w.*", F.col("_t").isNotNull().alias("in_keyed"), "_t.*")
+
+
+def enriched_messages(spark: SparkSession, root: str, wide: dict[str, str] | None = None, keyed: dict[str, str] | None = None) -> DataFrame:
+    """Every 'input' message with what both lookup stores hold for its text.
+
+    ``wide`` and ``keyed`` are the stores' connection settings: ``fmt``, the
+    name of a Spark data source, and its options. Without them the tables in
+    ``root`` are read. A store that can't be read fails the job.
+    """
+    tables = {"wide_lookup": wide, "lookup_keys": keyed}
+    wide_rows, keyed_rows = (stores.read_store(spark, **(own or {"fmt": "parquet", "path": common.table_path(root, t)})) for t, own in tables.items())
+    return enriched(raw_messages(spark, root), wide_rows, keyed_rows, distinct_input=True)
+
+
+def missed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Texts that the primary-key table lacks, how often and when they came, and the stored keys they nearly equal.
+
+    Near keys differ only in case, in the encoding of accents or in spaces
+    around them. Messages are counted by text before anything is looked up.
+    """
+    from relaymark.functions.caseless import caseless
+
+    msgs = common.messages(spark, root, columns=["timestamp"]).where(F.col("message").isNotNull())
+    seen = msgs.groupBy("message").agg(
+        F.count(F.lit(1)).alias("messages"), F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
+    keys = common.keyed(spark, root).where(F.col("message").isNotNull()).select("message").distinct()
+    near = keys.groupBy(caseless(F.trim("message")).alias("_f")).agg(F.sort_array(F.collect_list("message")).alias("near_keys"))
+    missed = seen.join(keys, "message", "left_anti").withColumn("_f", caseless(F.trim("message")))
+    return missed.join(near, "_f", "left").select(
+        "message", "messages", "first_seen", "last_seen", F.coalesce("near_keys", F.array().cast("array<string>")).alias("near_keys"))
+
+
 def _payload_counts(msgs: DataFrame, by: list) -> DataFrame:
     """Messages per (group, payload text): the lookup then sees each payload
     once per group instead of once per message."""

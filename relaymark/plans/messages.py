@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from relaymark.functions.codec import random_key as fresh_key
 from relaymark.functions.codec import stable_key as position_key
 from relaymark.functions.codec import utf8_bytes, utf8_status
 from relaymark.plans import common
-from relaymark.sources.topics import POSITION, distinct_messages
+from relaymark.session import run_folder
+from relaymark.sources import stores
+from relaymark.sources.topics import MESSAGE_SCHEMA, POSITION, distinct_messages
+
+ARCHIVE_SCHEMA = StructType([*MESSAGE_SCHEMA.fields, StructField("day", DateType())])
 
 
 def decode_payload(spark: SparkSession, root: str) -> DataFrame:
@@ -131,3 +136,32 @@ def dense_ids(spark: SparkSession, root: str, excluded: str = "heartbeat") -> Da
     rows = common.messages(spark, root, distinct=False)
     kept = rows.where(F.col("message").isNotNull() & (F.col("message") != F.lit(excluded)))
     return dense_index(kept.select(*POSITION), ["partition", "offset"], "id", distinct=True)
+
+
+def utc_day(timestamp: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / 86_400_000_000).cast("int"))
+
+
+def archive_records(records: DataFrame, archive: str) -> None:
+    """Add the records that the archive lacks, as files split by topic, partition and day.
+
+    Archiving the same records again adds nothing, also after a run that broke off. The files hold whole records
+    in offset order, and a topic job can read the archive's folder as its topic.
+    """
+    spark = records.sparkSession
+    rows = records.select(MESSAGE_SCHEMA.fieldNames()).withColumn("day", utc_day("timestamp"))
+    if stores.folder_exists(spark, archive):
+        there = spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(*POSITION)
+        rows = rows.join(there, POSITION, "left_anti")
+    split = ["topic", "partition", "day"]
+    ordered = rows.repartitionByRange(*split, "offset").distinct().sortWithinPartitions(*split, "offset")
+    ordered.write.partitionBy(*split).mode("append").parquet(archive)
+
+
+def topic_archive(spark: SparkSession, root: str, archive: str | None = None) -> DataFrame:
+    """Archive every record of all topics, whole and once, and read the archive back."""
+    archive = archive or f"{run_folder(spark, 'topic_archive')}/archive"
+    archive_records(common.log(spark, root), archive)
+    return spark.read.schema(ARCHIVE_SCHEMA).parquet(archive).select(
+        *POSITION, "day", "key", "value", "timestamp", "timestamp_type", "headers")

@@ -324,3 +324,30 @@ FROM todo t LEFT JOIN (
   SELECT i.topic, i."partition", i."offset", arg_max(v.op, (v.applied_at, v.mutation_id)) AS op
   FROM todo i JOIN valid_mut v ON v.message = i.message AND v.applied_at <= i."timestamp"
   GROUP BY ALL) d USING (topic, "partition", "offset")""")
+
+
+BROKER_STARTS_SQL = DECODED_MESSAGES.rstrip() + """, reads AS (
+  SELECT consumer_id, topic, start_from FROM consumer_groups
+  UNION ALL SELECT DISTINCT consumer_id, topic, NULL FROM consumer_offsets WHERE consumer_id NOT IN (SELECT consumer_id FROM consumer_groups)),
+parts AS (SELECT DISTINCT topic, "partition" FROM topic_messages)
+SELECT r.consumer_id, r.topic, p."partition",
+       coalesce(s.next_offset, CASE WHEN r.start_from = 'earliest' THEN -2 ELSE -1 END) AS start_offset
+FROM reads r JOIN parts p USING (topic)
+LEFT JOIN saved s ON s.consumer_id = r.consumer_id AND s."partition" = p."partition" AND s.topic = r.topic"""
+
+ARCHIVED_RECORDS_SQL = """
+SELECT DISTINCT topic, "partition", "offset", CAST("timestamp" AS DATE) AS day, key, value, "timestamp", timestamp_type, headers
+FROM topic_messages"""
+
+STORED_ROWS_PER_MESSAGE_SQL = DECODED_MESSAGES + """
+SELECT i.topic, i."partition", i."offset", i.message,
+       w.row_key IS NOT NULL AS in_wide, w.lookup.dkkey AS dkkey, w.meta.owner AS owner, w.meta.since AS since,
+       k.message IS NOT NULL AS in_keyed, k.added_at, k.tags
+FROM inp i
+LEFT JOIN (SELECT * FROM wide_lookup WHERE row_key IN (SELECT row_key FROM wide)) w ON w.row_key = encode(i.message)
+LEFT JOIN lookup_keys k ON k.message = i.message"""
+
+# Without the near keys, which SQL cannot state.
+MISSED_PAYLOADS_SQL = DECODED_MESSAGES + """
+SELECT message, count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM inp WHERE message IS NOT NULL AND message NOT IN (SELECT message FROM keyed) GROUP BY message"""

@@ -85,6 +85,11 @@ def opened(spark: SparkSession, table: Table, read: Callable[[SparkSession, str]
     return table(spark) if callable(table) else read(spark, table)
 
 
+def connected(settings: dict[str, str] | None) -> Callable[[SparkSession], DataFrame] | None:
+    """A reader of the store with these connection settings: ``fmt`` (a Spark data source) and its options."""
+    return (lambda spark: stores.read_store(spark, **settings)) if settings else None
+
+
 def payload_keyed_transform(wide_path: Table) -> Callable[[DataFrame, int], DataFrame]:
     """Records ``(payload, verdict)`` by the wide table, read again per batch."""
 
@@ -142,21 +147,25 @@ def topic_job(
     transform: Callable[[DataFrame, int], DataFrame],
     columns: list[str] | None = None,
     folder: str | None = None,
+    output: str | None = None,
     **kw,
 ) -> TopicJob:
     """A job over the log file in ``root`` with the position tables there.
 
+    ``output`` is the folder of the output topic, else a folder of the run. With
+    ``start_from`` the job ignores the position tables: it starts by that rule.
     With a ``folder`` the job keeps its state and output there, and a later
     call with the same folder goes on where this one stopped.  Without one,
     every call starts anew from the saved positions.
     """
     kw.setdefault("max_files_per_trigger", 64)  # a backlog runs in several bounded batches
     run = folder.rstrip("/") if folder else run_folder(spark, name)
-    kw.setdefault("prior_commits", common.commits(spark, root))
-    kw.setdefault("groups", common.groups(spark, root))
+    if "start_from" not in kw or kw["start_from"] is None:  # the position tables decide
+        kw.setdefault("prior_commits", common.commits(spark, root))
+        kw.setdefault("groups", common.groups(spark, root))
     source, glob = topic_source(spark, root)
     return TopicJob(
-        spark, source, topic, consumer, f"{run}/state", f"{run}/out", transform,
+        spark, source, topic, consumer, f"{run}/state", output or f"{run}/out", transform,
         columns=columns, file_glob=glob, **kw,
     )
 
@@ -215,24 +224,36 @@ def audit_relay(spark: SparkSession, root: str, consumer: str = "audit-copy",
 
 
 def lookup_payload_keyed(spark: SparkSession, root: str, consumer: str = "lookup-bytes",
-                         topic: str = common.INPUT, folder: str | None = None) -> DataFrame:
+                         topic: str = common.INPUT, folder: str | None = None,
+                         store: dict[str, str] | None = None, output: str | None = None, start_from: str | None = None) -> DataFrame:
     """Publish ``(payload, verdict)`` for new 'input' messages by the wide table."""
     job = topic_job(spark, root, "lookup_payload_keyed", topic, consumer,
-                    payload_keyed_transform(common.table_path(root, "wide_lookup")), folder=folder)
+                    payload_keyed_transform(connected(store) or common.table_path(root, "wide_lookup")),
+                    folder=folder, output=output, start_from=start_from)
     job.run()
     return _records(job, "key", "verdict").select(*POSITION, "key", "verdict")
 
 
 def lookup_uuid_keyed(spark: SparkSession, root: str, consumer: str = "lookup-text",
-                      topic: str = common.INPUT, folder: str | None = None) -> DataFrame:
+                      topic: str = common.INPUT, folder: str | None = None,
+                      store: dict[str, str] | None = None, output: str | None = None, start_from: str | None = None) -> DataFrame:
     """Publish ``(random key, verdict)`` for new 'input' messages by the
     primary-key table; the payload is not on the wire."""
     job = topic_job(spark, root, "lookup_uuid_keyed", topic, consumer,
-                    keyed_transform(common.table_path(root, "lookup_keys")), folder=folder)
+                    keyed_transform(connected(store) or common.table_path(root, "lookup_keys")),
+                    folder=folder, output=output, start_from=start_from)
     job.run()
     return _records(job, "key", "verdict").select(*POSITION, "key", "verdict")
 
 
+def lookup_latency_per_batch(spark: SparkSession, root: str, consumer: str = "lookup-text-canary") -> DataFrame:
+    """Messages and wall time of each micro-batch of the primary-key lookup, from the job's commit log."""
+    job = topic_job(spark, root, "lookup_latency", common.INPUT, consumer,
+                    keyed_transform(common.table_path(root, "lookup_keys")))
+    job.run()
+    return job.batch_times()
+
+
 def lookup_live_uuid_keyed(spark: SparkSession, root: str, consumer: str = "lookup-text",
                            topic: str = common.INPUT, folder: str | None = None) -> DataFrame:
     """The UUID-keyed lookup while the table changes: each message is judged
@@ -358,9 +379,8 @@ def stream_tap(spark: SparkSession, root: str) -> DataFrame:
         spark.createDataFrame(rows, "batch_id long, verdict string, messages long") \
             .coalesce(1).write.mode("append").parquet(f"{run}/taps")
 
-    source, glob = topic_source(spark, root)
-    job = TopicJob(spark, source, common.INPUT, "stream-tap", f"{run}/state", f"{run}/out",
-                   transform, start_from="earliest", file_glob=glob, after_write=report)
+    job = topic_job(spark, root, "stream_tap", common.INPUT, "stream-tap", transform,
+                    folder=run, start_from="earliest", after_write=report)
     job.run()
     taps = spark.read.parquet(f"{run}/taps").dropDuplicates(["batch_id", "verdict"])
     return taps.groupBy("verdict").agg(F.sum("messages").cast("long").alias("messages"))

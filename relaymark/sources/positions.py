@@ -11,7 +11,7 @@ at the first start, which skips the backlog.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,6 +63,33 @@ def saved_positions(commits: DataFrame) -> DataFrame:
     )
 
 
+# Offsets are first put together within blocks of this many, so that a busy partition is spread over several tasks.
+OFFSET_BLOCK = 100_000
+
+
+def merged_ranges(ranges: DataFrame) -> DataFrame:
+    """Join ranges ``partition, first, last`` that touch or overlap."""
+    order = Window.partitionBy("partition").orderBy("first", "last")
+    reach = F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    new = F.coalesce(F.col("first") > reach + 1, F.lit(True)).cast("int")
+    runs = ranges.select("partition", "first", "last", new.alias("_new"))
+    runs = runs.withColumn("_run", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return runs.groupBy("partition", "_run").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_run")
+
+
+def offset_ranges(rows: DataFrame) -> DataFrame:
+    """The runs of consecutive offsets in ``rows``: ``partition, first, last`` (inclusive).
+
+    ``rows`` holds every position once.  Messages read in log order give one
+    run for each partition, however many they are.
+    """
+    blocks = rows.select("partition", "offset", F.floor(F.col("offset") / OFFSET_BLOCK).alias("_block"))
+    within = Window.partitionBy("partition", "_block").orderBy("offset")
+    runs = blocks.withColumn("_run", F.col("offset") - F.row_number().over(within))
+    return merged_ranges(runs.groupBy("partition", "_block", "_run").agg(
+        F.min("offset").alias("first"), F.max("offset").alias("last")))
+
+
 def partition_ends(log: DataFrame) -> DataFrame:
     """Per (topic, partition) of a raw log: ``end_offset`` = largest offset + 1."""
     return log.groupBy("topic", "partition").agg(
@@ -122,17 +149,37 @@ def start_positions(
     )
 
 
+# A broker's marks for the start and the end of a partition.
+EARLIEST, LATEST = -2, -1
+
+
+def broker_starts(commits: DataFrame, groups: DataFrame, ends: DataFrame) -> DataFrame:
+    """A start offset for every consumer and every partition of the topics it reads.
+
+    A broker's reader wants all partitions listed.  Those without a saved
+    position get the broker's mark for the consumer's start rule; an unknown
+    rule counts as ``latest``.
+    """
+    saved = saved_positions(commits).select(*CONSUMER_PARTITION, "next_offset")
+    mark = F.when(F.col("start_from") == "earliest", EARLIEST).otherwise(LATEST).cast("long")
+    return (
+        consumer_topics(commits, groups)
+        .join(ends.select("topic", "partition"), "topic")
+        .join(saved, CONSUMER_PARTITION, "left")
+        .select(*CONSUMER_PARTITION, F.coalesce("next_offset", mark).alias("start_offset"))
+    )
+
+
 def kafka_starting_offsets(topic: str, starts: list[tuple[int, int | None]]) -> str:
     """The ``startingOffsets`` JSON for Spark's Kafka source.
 
-    ``starts`` holds ``(partition, offset)`` pairs: an offset to resume
-    from, or None for the partition's end (-1 in the Kafka source's
-    notation).  It covers only a first start: later starts resume from the
-    query's checkpoint.
+    ``starts`` holds ``(partition, offset)`` for every partition of the topic
+    (see :func:`broker_starts`); None means the partition's end.  It covers only a first start: later starts
+    resume from the query's checkpoint.
     """
     import json
 
-    return json.dumps({topic: {str(p): (-1 if o is None else int(o)) for p, o in sorted(starts)}})
+    return json.dumps({topic: {str(p): LATEST if o is None else int(o) for p, o in sorted(starts)}})
 
 
 def messages_from_start(msgs: DataFrame, starts: DataFrame, extra: list[str] | None = None) -> DataFrame:

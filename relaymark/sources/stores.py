@@ -51,8 +51,10 @@ def read_store(spark: SparkSession, fmt: str, **options: str) -> DataFrame:
     ``options`` are passed through.  Narrow the result to the keys a batch
     needs with :func:`relaymark.operators.lookup.fetch_rows` (a semi join);
     a literal key filter (``col(k).isin(...)``) is pushed into sources that
-    support it, such as JDBC.
+    support it, such as JDBC.  A ``path`` of Parquet files may hold versions.
     """
+    if fmt == "parquet" and "path" in options:
+        options = options | {"path": table_path(spark, options["path"])}
     return spark.read.format(fmt).options(**options).load()
 
 

@@ -19,7 +19,7 @@ user-supplied ``transform``:
   (``<state>/commits``, snapshotted to ``<state>/positions`` every
   ``COMPACT_EVERY`` batches).  Files may arrive in any offset order: a
   message below the committed position is new unless an earlier batch has
-  processed it, which ``<state>/seen`` records.  A failure anywhere (an unreadable table, a lost
+  processed it, which ``<state>/processed`` records as ranges of offsets.  A failure anywhere (an unreadable table, a lost
   executor) fails the batch, and the restart replays it: nothing is lost
   and nothing is reported as a miss.
 
@@ -31,28 +31,26 @@ below them is skipped, by design.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaymark.functions.records import wire
+from relaymark.operators.skew import rows_fit_broadcast
+from relaymark.session import shared_root
 from relaymark.sources import positions as pos
+from relaymark.sources.stores import folder_exists, list_versions
 from relaymark.sources.topics import distinct_messages, read_topic, stream_topic
 
-COMMIT_COLUMNS = ["consumer_id", "topic", "partition", "next_offset", "committed_at", "batch_id"]
-# Positions are snapshotted every this many batches; commits are grouped in
+COMMIT_COLUMNS = ["consumer_id", "topic", "partition", "next_offset", "committed_at", "batch_id", "messages", "started_at"]
+# Positions and processed ranges are snapshotted every this many batches; commits are grouped in
 # folders of this many batches, so a batch reads one snapshot and at most
 # two folders of commits.
 COMPACT_EVERY = 64
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 class TopicJob:
     """Read ``topic`` from ``source`` as consumer ``consumer`` and write ``transform``'s output.
 
@@ -88,6 +86,7 @@ class TopicJob:
         source_format: str = "files",
         source_options: dict[str, str] | None = None,
         ordered: bool = False,
+        partitions: int | None = None,
     ):
         self.spark = spark
         self.source = source
@@ -108,6 +107,8 @@ class TopicJob:
         self.source_format = source_format
         self.source_options = source_options or {}
         self.ordered = ordered
+        self.partitions = partitions
+        shared_root(spark)  # checkpoints go there
 
     # -- positions -------------------------------------------------------
 
@@ -133,7 +134,7 @@ class TopicJob:
     def initial_starts(self) -> DataFrame:
         """Start positions at the first start, saved once and then reused."""
         spark = self.spark
-        if _exists(spark, self.starts_path + "/_SUCCESS"):
+        if folder_exists(spark, self.starts_path + "/_SUCCESS"):
             return spark.read.parquet(self.starts_path)
         rule = self._rule()
         if rule == "earliest":
@@ -163,22 +164,17 @@ class TopicJob:
         starts.coalesce(1).write.mode("overwrite").parquet(self.starts_path)
         return spark.read.parquet(self.starts_path)
 
-    def _epoch_path(self, epoch: int) -> str:
-        return f"{self.commits_path}/epoch={epoch}"
-
-    def _snapshots(self) -> list[int]:
-        """Batch ids of the complete position snapshots, oldest first."""
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.state}/positions")
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(p):
-            return []
-        found = []
-        for st in fs.listStatus(p):
-            name = st.getPath().getName()
-            if name.startswith("v=") and fs.exists(st.getPath().suffix("/_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
+    def _since_snapshot(self, kind: str, log: str, batch_id: int) -> tuple[DataFrame | None, DataFrame | None]:
+        """The newest snapshot of ``kind`` from before the batch, and the rows logged since then by earlier batches."""
+        spark = self.spark
+        snaps = [b for b in list_versions(spark, f"{self.state}/{kind}") if b < batch_id]
+        since = snaps[-1] if snaps else -1
+        base = spark.read.parquet(f"{self.state}/{kind}/v={since}") if snaps else None
+        epochs = range(max(since, 0) // COMPACT_EVERY, batch_id // COMPACT_EVERY + 1)
+        paths = [p for e in epochs if folder_exists(spark, p := f"{log}/epoch={e}")]
+        if not paths:
+            return base, None
+        return base, spark.read.parquet(*paths).where((F.col("batch_id") > since) & (F.col("batch_id") < batch_id))
 
     def positions_before(self, batch_id: int, starts: DataFrame) -> DataFrame:
         """Per partition: the offset the batch starts from (commits of earlier batches).
@@ -187,20 +183,10 @@ class TopicJob:
         commits appended since, so the work per batch stays bounded however
         long the job runs.
         """
-        spark = self.spark
-        snaps = [b for b in self._snapshots() if b < batch_id]
-        if snaps:
-            base = spark.read.parquet(f"{self.state}/positions/v={snaps[-1]}")
-            since = snaps[-1]
-        else:
-            base, since = starts, -1
-        epochs = range(max(since, 0) // COMPACT_EVERY, batch_id // COMPACT_EVERY + 1)
-        paths = [self._epoch_path(e) for e in epochs if _exists(spark, self._epoch_path(e))]
-        if not paths:
+        base, own = self._since_snapshot("positions", self.commits_path, batch_id)
+        base = starts if base is None else base
+        if own is None:
             return base
-        own = spark.read.parquet(*paths).where(
-            (F.col("batch_id") > since) & (F.col("batch_id") < batch_id)
-        )
         latest = own.groupBy("partition").agg(
             F.max(F.struct("batch_id", "next_offset")).alias("_c")
         ).select("partition", F.col("_c.next_offset").alias("_own"))
@@ -209,40 +195,38 @@ class TopicJob:
         )
 
     def _compact(self, batch_id: int, starts: DataFrame) -> None:
-        """Every ``COMPACT_EVERY`` batches, save the positions as of ``batch_id``."""
+        """Every ``COMPACT_EVERY`` batches, save the positions and processed ranges as of ``batch_id``."""
         if (batch_id + 1) % COMPACT_EVERY:
             return
-        snapshot = self.positions_before(batch_id + 1, starts)
-        snapshot.coalesce(1).write.mode("overwrite").parquet(
-            f"{self.state}/positions/v={batch_id}")
+        for kind, state in (("processed_up_to", self.processed_before(batch_id + 1)),
+                            ("positions", self.positions_before(batch_id + 1, starts))):
+            state.coalesce(1).write.mode("overwrite").parquet(f"{self.state}/{kind}/v={batch_id}")
 
     # -- one batch -------------------------------------------------------
 
+    def processed_before(self, batch_id: int) -> DataFrame | None:
+        """Ranges of offsets (``partition, first, last``) that earlier batches processed."""
+        base, own = self._since_snapshot("processed_up_to", f"{self.state}/processed", batch_id)
+        found = [x.select("partition", "first", "last") for x in (base, own) if x is not None]
+        return pos.merged_ranges(found[0].union(found[-1])) if found else None
+
     def _unseen(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Drop messages that earlier batches processed.
 
         Only messages below the committed position can be such copies, so
-        batches in offset order read nothing here.  Otherwise the scan is
-        pruned to the offsets between the first and the last late message.
+        batches in offset order read nothing here.  The ranges are one for
+        each partition, and one more for each gap.
         """
-        spans = (
-            rows.where("_late").groupBy("partition")
-            .agg(F.min("offset").alias("low"), F.max("offset").alias("high")).collect()
-        )
-        path = f"{self.state}/seen"
-        if not spans or not _exists(self.spark, path):
+        if rows.where("_late").isEmpty() or (done := self.processed_before(batch_id)) is None:
             return rows
-        touched = F.lit(False)
-        for x in spans:
-            touched |= (F.col("partition") == x["partition"]) & F.col("offset").between(x["low"], x["high"])
-        seen = self.spark.read.schema("partition int, offset long, batch long").parquet(path)
-        return rows.join(
-            seen.where((F.col("batch") < batch_id) & touched).select("partition", "offset"),
-            ["partition", "offset"], "left_anti",
-        )
+        done = done.withColumnRenamed("partition", "_p").checkpoint()
+        done = F.broadcast(done) if rows_fit_broadcast(done) else done
+        mine = F.col("_late") & (F.col("partition") == F.col("_p")) & F.col("offset").between(F.col("first"), F.col("last"))
+        return rows.join(done, mine, "left_anti")
 
     def _process(self, starts: DataFrame):
         def run(batch: DataFrame, batch_id: int) -> None:
+            started = dt.datetime.now(dt.timezone.utc)
             rows = distinct_messages(
                 batch.where(F.col("topic") == F.lit(self.topic)), self.columns
             )
@@ -268,10 +252,12 @@ class TopicJob:
                         self.output_format).save()
                 if self.after_write is not None:
                     self.after_write(batch_id)
-                todo.select("partition", "offset").sortWithinPartitions("partition", "offset") \
-                    .write.mode("overwrite").parquet(f"{self.state}/seen/batch={batch_id}")
-                commits = todo.groupBy("partition").agg(
-                    (F.max("offset") + 1).alias("next_offset")
+                epoch = f"epoch={batch_id // COMPACT_EVERY}"
+                read = pos.offset_ranges(todo).withColumn("batch_id", F.lit(batch_id).cast("long")).checkpoint()
+                read.coalesce(1).write.mode("append").parquet(f"{self.state}/processed/{epoch}")
+                commits = read.groupBy("partition").agg(
+                    (F.max("last") + 1).alias("next_offset"),
+                    F.sum(F.col("last") - F.col("first") + 1).alias("messages"),
                 ).join(at, "partition", "left").select(
                     F.lit(self.consumer).alias("consumer_id"),
                     F.lit(self.topic).alias("topic"),
@@ -279,9 +265,10 @@ class TopicJob:
                     F.greatest("next_offset", "start").alias("next_offset"),
                     F.current_timestamp().alias("committed_at"),
                     F.lit(batch_id).cast("long").alias("batch_id"),
+                    "messages",
+                    F.lit(started).alias("started_at"),
                 )
-                commits.coalesce(1).write.mode("append").parquet(
-                    self._epoch_path(batch_id // COMPACT_EVERY))
+                commits.coalesce(1).write.mode("append").parquet(f"{self.commits_path}/{epoch}")
                 self._compact(batch_id, starts)
             finally:
                 new.unpersist()
@@ -318,10 +305,9 @@ class TopicJob:
         """The topic read from Kafka (``source`` holds the bootstrap servers).
 
         The first start begins at the consumer's saved positions through
-        ``startingOffsets``; the Kafka source wants every partition listed
-        there, so a consumer with saved positions on only some partitions
-        passes a complete map in ``source_options``.  Without saved positions
-        the start rule applies.  Afterwards the query's checkpoint holds the
+        ``startingOffsets``.  The Kafka source wants every partition listed
+        there, so the job needs to know how many ``partitions`` the topic has;
+        those without a saved position follow the start rule.  Afterwards the query's checkpoint holds the
         positions.  ``max_files_per_trigger`` bounds a batch in offsets.
         """
         from relaymark.sources.topics import kafka_reader_options
@@ -329,24 +315,40 @@ class TopicJob:
         rule = self._rule()
         starting = "earliest" if rule == "earliest" else "latest"
         if self.prior_commits is not None:
-            saved = pos.saved_positions(
-                self.prior_commits.where(
-                    (F.col("consumer_id") == self.consumer) & (F.col("topic") == self.topic)
-                )
-            ).select("partition", "next_offset").collect()
-            if saved:
-                starting = pos.kafka_starting_offsets(
-                    self.topic, [(r.partition, r.next_offset) for r in saved])
+            starting = self.broker_start(starting)
         opts = kafka_reader_options(self.source, self.topic, starting, **self.source_options)
         reader = self.spark.readStream.format("kafka").options(**opts)
         if self.max_files_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(self.max_files_per_trigger))
         return reader.load()
 
+    def broker_start(self, rule: str) -> str:
+        """``startingOffsets`` of a first start: an offset for every partition, or the rule's name without saved ones."""
+        own = self.prior_commits.where((F.col("consumer_id") == self.consumer) & (F.col("topic") == self.topic))
+        if own.isEmpty():
+            return rule
+        if self.partitions is None:
+            raise ValueError("partitions: say how many the topic has, since the consumer has saved positions")
+        group = self.spark.createDataFrame([(self.consumer, self.topic, rule)], "consumer_id string, topic string, start_from string")
+        ends = self.spark.range(self.partitions).select(F.lit(self.topic).alias("topic"), F.col("id").cast("int").alias("partition"))
+        return pos.kafka_starting_offsets(self.topic, [(r.partition, r.start_offset) for r in pos.broker_starts(own, group, ends).collect()])
+
     def committed_positions(self) -> DataFrame:
-        """The job's own position commits, in the commit-table layout."""
+        """The job's own position commits, in the commit-table layout.
+
+        ``messages`` were processed on the partition by batch ``batch_id``,
+        which began at ``started_at``.
+        """
         return self.spark.read.option("basePath", self.commits_path).parquet(
             f"{self.commits_path}/epoch=*").select(*COMMIT_COLUMNS)
 
-    def read_output(self) -> DataFrame:
-        return self.spark.read.parquet(self.output)
+    def batch_times(self) -> DataFrame:
+        """Messages and wall time of every committed batch: ``batch_id, rows, wall_ms``.
+
+        A batch that was replayed after its commit counts once, with its last attempt.
+        """
+        last = self.committed_positions().groupBy("batch_id", "partition").agg(
+            F.max_by(F.struct("messages", "started_at", "committed_at"), "committed_at").alias("c"))
+        wall = F.unix_micros(F.max("c.committed_at")) - F.unix_micros(F.min("c.started_at"))
+        return last.groupBy("batch_id").agg(
+            F.sum("c.messages").alias("rows"), F.floor(F.greatest(wall, F.lit(0)) / 1000).cast("long").alias("wall_ms"))

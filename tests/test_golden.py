@@ -188,7 +188,7 @@ def test_positions_are_snapshotted_and_resumed(spark, tmp_path, monkeypatch):
     j = job(spark, tmp_path, streams.relay_transform("stable"), start_from="earliest",
             max_files_per_trigger=1)
     j.run()
-    assert j._snapshots() == [1, 3]
+    assert stores.list_versions(spark, f"{j.state}/positions") == [1, 3]
     publish(spark, topic, ["late"], first_offset=10)
     publish(spark, topic, ["m0a"], first_offset=0)      # a copy of a relayed record
     again = job(spark, tmp_path, streams.relay_transform("stable"), start_from="earliest",

@@ -27,6 +27,9 @@ CASES = [
     (lookups.primary_key_read, R.NAMED_KEYED_ROWS_SQL),
     (lookups.wide_row_read, R.NAMED_WIDE_ROWS_SQL),
     (lookups.live_lookup, R.LIVE_VERDICTS_SQL),
+    (lookups.enriched_messages, R.STORED_ROWS_PER_MESSAGE_SQL),
+    (messages.topic_archive, R.ARCHIVED_RECORDS_SQL),
+    (consumers.broker_start_offsets, R.BROKER_STARTS_SQL),
     (lookups.ordered_verdicts, R.ORDERED_KEYED_VERDICTS_SQL),
     (lookups.rebalance, R.INPUT_MESSAGES_SQL),
     (lookups.map_records, R.KEYED_VERDICTS_SQL),
