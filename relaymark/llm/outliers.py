@@ -5,6 +5,9 @@ minimum covariance determinant gives a centre and a covariance that bad document
 starting from medians, it keeps the ``share`` of documents nearest to the centre, estimates anew
 from them, and repeats. A document goes when its Mahalanobis distance from the centre is too large.
 
+Small groups say little about themselves. Every group's estimate is therefore blended with that of its language,
+and this one with the estimate over all documents. The more documents a group has, the more its own counts.
+
 Only column expressions are used. The vectors are written once to the shared folder; each step
 then aggregates them by group, so no group meets in one task.
 """
@@ -24,8 +27,9 @@ from relaymark.session import run_folder
 #: Most documents have no symbols or repeats at all, so their own spread would be zero.
 FEATURES = {"x_length": 0.04, "x_symbols": 0.12, "x_repeats": 0.12, "x_lines": 0.30}
 SHARE, STEPS, MAX_DISTANCE_2 = 0.75, 6, 25.0
-#: Groups with fewer documents take the estimate over all documents.
-LEAST_ROWS = 100
+#: A group of this many documents counts half in a blend. The weight falls with the square of its size, because a
+#: few bad documents can be the greater part of a small group, and no estimate stands that.
+PRIOR_ROWS = 500
 
 
 def transformed(stats: DataFrame) -> DataFrame:
@@ -63,29 +67,47 @@ def factored(groups: DataFrame, floors: list[float], share: float) -> DataFrame:
 
 def matched(left: DataFrame, right: DataFrame, keys: list[str], own: list[str] | None = None, how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, nulls included; ``own`` names them in left, if they differ there."""
+    if not keys:
+        return left.join(F.broadcast(right), how=how)  # one row for everything
     right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
     return left.join(right, reduce(and_, (F.col(f"`{a}`").eqNullSafe(F.col(f"_{k}")) for a, k in zip(own or keys, keys, strict=True))), how).drop(*(f"_{k}" for k in keys))
 
 
-def outlier_distances(spark: SparkSession, rows: DataFrame, by: list[str], features: dict[str, float], share: float = SHARE, steps: int = STEPS, least_rows: int = LEAST_ROWS) -> DataFrame:
+def blended(own: DataFrame, wider: DataFrame, keys: list[str], k: int, share: float, prior: float) -> DataFrame:
+    """Estimates of groups drawn towards those of the wider groups they belong to.
+
+    Centre and covariance are those of a mixture of the two, in which the group's part grows with its ``n`` rows.
+    """
+    names = [f"m_{i}" for i in range(k)] + [f"c_{i}_{j}" for i in range(k) for j in range(i + 1)]
+    both = matched(own, wider.select(*keys, F.struct(*names).alias("w")), keys)
+    part = F.col("n") ** 2 / (F.col("n") ** 2 + prior**2)
+    mean = lambda c: part * F.coalesce(F.col(c), F.lit(0.0)) + (1 - part) * F.coalesce(F.col(f"w.{c}"), F.lit(0.0))
+    apart = lambda i: F.col(f"m_{i}") - F.col(f"w.m_{i}")
+    return both.select(
+        *(c for c in own.columns if c not in names),
+        *(mean(f"m_{i}").alias(f"m_{i}") for i in range(k)),
+        *((mean(f"c_{i}_{j}") + share * part * (1 - part) * apart(i) * apart(j)).alias(f"c_{i}_{j}") for i in range(k) for j in range(i + 1)),
+    )
+
+
+def outlier_distances(spark: SparkSession, rows: DataFrame, by: list[str], features: dict[str, float], share: float = SHARE, steps: int = STEPS, prior: float = PRIOR_ROWS) -> DataFrame:
     """Add ``distance_2`` to rows, by robust estimates for each group of the columns ``by``.
 
-    Null group values form groups of their own. Groups of fewer than ``least_rows`` rows are
-    measured by the estimate over all rows. Rows must have no null features.
+    Null group values form groups of their own. The first column names the wider groups, the next ones divide
+    them further, and each estimate is blended with the one above it. Rows must have no null features.
     """
     names, floors, folder = list(features), list(features.values()), run_folder(spark, "outliers")
-    keys = [f"g_{i}" for i in range(len(by))]
+    keys, k = [f"g_{i}" for i in range(len(by))], len(features)
     rows.write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    # Every row counts for its own group and, with "all", for the estimate over everything.
-    level = F.explode(F.array(F.lit(False), F.lit(True))).alias("all")
-    vectors = rows.select(*(F.col(f"`{c}`").alias(k) for c, k in zip(by, keys, strict=True)), *names, level)
-    vectors = vectors.select("all", *names, *(F.when(~F.col("all"), F.col(k)).alias(k) for k in keys))
-    group = ["all", *keys]
+    # Every row counts for its own group and for each wider one, which leaves out the last keys.
+    vectors = rows.select(*(F.col(f"`{c}`").alias(g) for c, g in zip(by, keys, strict=True)), *names, F.explode(F.sequence(F.lit(0), F.lit(len(by)))).alias("level"))
+    vectors = vectors.select("level", *names, *(F.when(F.col("level") > i, F.col(g)).alias(g) for i, g in enumerate(keys)))
+    group = ["level", *keys]
 
     medians = vectors.groupBy(*group).agg(F.count(F.lit(1)).alias("n"), *(F.percentile_approx(x, F.lit([0.25, 0.5, 0.75]), F.lit(1000)).alias(f"q_{i}") for i, x in enumerate(names)))
     spread = lambda i: (F.col(f"q_{i}")[2] - F.col(f"q_{i}")[0]) / 1.349
-    groups = medians.select(*group, "n", *(F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(len(names))), *((spread(i) ** 2 * share if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)))
+    groups = medians.select(*group, "n", *(F.col(f"q_{i}")[1].alias(f"m_{i}") for i in range(k)), *((spread(i) ** 2 * share if i == j else F.lit(0.0)).alias(f"c_{i}_{j}") for i in range(k) for j in range(i + 1)))
     for step in range(steps + 1):
         factored(groups, floors, share).write.parquet(f"{folder}/groups-{step}")
         groups = spark.read.parquet(f"{folder}/groups-{step}")
@@ -94,14 +116,13 @@ def outlier_distances(spark: SparkSession, rows: DataFrame, by: list[str], featu
         measured = matched(vectors, groups, group).select(*group, "n", *names, distance_2(names).alias("d"))
         cuts = measured.groupBy(*group).agg(F.percentile_approx("d", F.lit(share), F.lit(1000)).alias("cut"))
         near = matched(measured, cuts, group).where("d <= cut")
-        groups = near.groupBy(*group).agg(F.first("n").alias("n"), *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)), *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(len(names)) for j in range(i + 1)))
-
-    estimates = [c for c in groups.columns if c[:2] in ("m_", "l_")]
-    own = groups.where(~F.col("all") & (F.col("n") >= least_rows)).select(*keys, F.struct(*estimates).alias("_own"))
-    rest = groups.where("all").select(F.struct(*estimates).alias("_all"))  # one row
-    joined = matched(rows, own, keys, by, "left").join(F.broadcast(rest), how="left")
-    used = joined.withColumn("_used", F.coalesce("_own", "_all")).select(*rows.columns, "_used.*")
-    return used.withColumn("distance_2", distance_2(names)).select(*rows.columns, "distance_2")
+        groups = near.groupBy(*group).agg(F.first("n").alias("n"), *(F.avg(x).alias(f"m_{i}") for i, x in enumerate(names)), *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i in range(k) for j in range(i + 1)))
+
+    own = groups.where("level = 0")
+    for level in range(1, len(by) + 1):
+        own = blended(groups.where(F.col("level") == level), own, keys[: level - 1], k, share, prior)
+    estimates = factored(own, floors, share).select(*keys, *(f"m_{i}" for i in range(k)), *(f"l_{i}_{j}" for i in range(k) for j in range(i + 1)))
+    return matched(rows, estimates, keys, by).withColumn("distance_2", distance_2(names)).select(*rows.columns, "distance_2")
 
 
 def judge_documents(spark: SparkSession, docs: DataFrame, key: str = "doc_id", by: tuple[str, ...] = ("lang", "source"), min_words: int = 50, max_repeats: int = 50, max_distance_2: float = MAX_DISTANCE_2) -> DataFrame:

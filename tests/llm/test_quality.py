@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 
-from relaymark.llm.outliers import judge_documents
+import numpy as np
+
+from relaymark.llm.outliers import FEATURES, MAX_DISTANCE_2, PRIOR_ROWS, SHARE, STEPS, judge_documents, outlier_distances
 from relaymark.llm.preferences import score_documents
 from relaymark.llm.text_stats import with_text_stats
 
@@ -50,3 +52,46 @@ def test_held_out_documents_are_scored_right(spark):
 def test_scores_without_labels_keep_everything(spark):
     rows = score_documents(spark, documents(spark), spark.createDataFrame([], "doc_id long, quality int")).collect()
     assert len(rows) == 20 and all(r.predicted == 1 for r in rows)
+
+
+def robust_estimate(x: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
+    """Rows, centre and covariance of the nearest share, starting from medians."""
+    at = lambda v, p: np.sort(v, axis=0)[max(int(np.ceil(p * len(v))) - 1, 0)]
+    floors = np.diag(np.square(list(FEATURES.values())))
+    centre, cov = at(x, 0.5), np.diag(((at(x, 0.75) - at(x, 0.25)) / 1.349) ** 2 * SHARE)
+    for _ in range(STEPS):
+        d = distances(x, centre, cov / SHARE + floors)
+        near = x[d <= at(d, SHARE)]
+        centre, cov = near.mean(axis=0), np.cov(near.T, bias=True)
+    return len(x), centre, cov
+
+
+def distances(x: np.ndarray, centre: np.ndarray, cov: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(cov), x - centre)
+
+
+def test_distances_match_plain_numpy(spark):
+    rng, rows = np.random.default_rng(4), []
+    for lang, source, n in (("en", "a", 400), ("en", "b", 30), ("de", "a", 3), ("de", None, 120), (None, None, 1)):
+        centre = rng.normal(0, 0.3, 4)
+        x = rng.normal(centre, [0.1, 0.2, 0.3, 0.2], (n, 4)) + (rng.random((n, 1)) < 0.05) * 4
+        rows += [(lang, source, len(rows) + i, *map(float, v)) for i, v in enumerate(x)]
+    docs = spark.createDataFrame(rows, "lang string, source string, id long, " + ", ".join(f"{c} double" for c in FEATURES))
+    got = {r.id: r.distance_2 for r in outlier_distances(spark, docs.repartition(3), ["lang", "source"], FEATURES).collect()}
+
+    def blend(own, wider):
+        (n, a, c), (_, b, d) = own, wider
+        w = n**2 / (n**2 + PRIOR_ROWS**2)
+        return n, w * a + (1 - w) * b, w * c + (1 - w) * d + SHARE * w * (1 - w) * np.outer(a - b, a - b)
+
+    x = np.array([r[3:] for r in rows])
+    everything, want = robust_estimate(x), {}
+    for lang in {r[0] for r in rows}:
+        wide = blend(robust_estimate(x[[r[0] == lang for r in rows]]), everything)
+        for source in {r[1] for r in rows if r[0] == lang}:
+            own = np.array([r[:2] == (lang, source) for r in rows])
+            _, centre, cov = blend(robust_estimate(x[own]), wide)
+            want |= dict(zip([r[2] for r, o in zip(rows, own, strict=True) if o], distances(x[own], centre, cov / SHARE + np.diag(np.square(list(FEATURES.values())))), strict=True))
+    assert got.keys() == want.keys()
+    assert max(abs(got[i] - want[i]) / (1 + want[i]) for i in want) < 1e-6
+    assert 0.02 < np.mean([d > MAX_DISTANCE_2 for d in got.values()]) < 0.1
