@@ -13,10 +13,12 @@ from __future__ import annotations
 import hashlib
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -25,8 +27,8 @@ from relaymark.llm.batches import ranges, split_words, text_slices
 
 #: Characters up to which a text is encoded in one piece. Offsets in a leaf fit 16 bits.
 LEAF_CHARS = 16_384
-#: Words kept with their ids in a worker process before the memory starts anew.
-MEMO_WORDS = 800_000
+#: Memory for words kept with their ids in a worker process; when it is used up, keeping starts anew.
+MEMO_BYTES = 128 << 20
 
 
 def tokenizer_json(path: str) -> str:
@@ -55,18 +57,30 @@ STEM_ENDS = frozenset(chr(c) for c in range(256) if chr(c).isalpha() or chr(c) i
 
 
 class WordEncoder:
-    """Encodes batches of texts with a tokenizer that never joins text across white space.
+    """Encodes batches of texts.
 
-    Each distinct word goes through the tokenizer once; texts are put together from the words' ids. If the
-    tokenizer always splits letters from punctuation, the two count as words of their own, and words of
-    English letters alone go straight to its BPE model.
+    If the tokenizer drops white space and never joins text across it, each distinct word goes through it once,
+    and texts are put together from the words' ids. If it also splits letters from punctuation, the two count as
+    words of their own, and words of English letters alone go straight to its BPE model. Otherwise whole texts
+    are encoded.
     """
 
     def __init__(self, spec: str):
         self.tokenizer = load_tokenizer(spec)
         self.memo: dict[str, bytes] = {}
+        self.memo_bytes = 0
         normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
-        self.splits = bool(normal and split) and [x for x, _ in split.pre_tokenize_str(normal.normalize_str("Ab.,"))] == ["ab", ".,"]
+        added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        ids = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
+        parts = lambda text: [x for x, _ in split.pre_tokenize_str(normal.normalize_str(text) if normal else text)]
+        self.by_words = (
+            split is not None
+            and not any(c.isspace() for t in added for c in t)
+            and all(not ids(gap) and parts(f"Ab{gap}.c") == parts("Ab") + parts(".c") and ids(f"Ab{gap}.c") == ids("Ab") + ids(".c") for gap in (" ", "  ", "\n", "\t ", "\r\n", "\x0b", "\x0c"))
+        )
+        # A special token must neither lie within a word of letters nor be cut where punctuation begins.
+        apart = all(not set(t) & set(TAIL) and not t.isalnum() for t in added)
+        self.splits = self.by_words and apart and normal is not None and parts("Ab.,") == ["ab", ".,"]
 
     def learn(self, words: list[str]) -> None:
         """Keep the ids of new words."""
@@ -90,14 +104,19 @@ class WordEncoder:
             memo[word] = np.array(got.ids, np.uint32).tobytes()
         for word, stem, tail in cut:
             memo[word] = memo[stem] + memo[tail]
+        self.memo_bytes += sum(250 + len(w) for w in words)  # with the ids and Python's own overhead
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and where each text's ids begin and end."""
+        if not self.by_words:
+            got = [x.ids for x in self.tokenizer.encode_batch_fast(pc.fill_null(texts, "").to_pylist(), add_special_tokens=False)]
+            return np.fromiter(chain.from_iterable(got), np.uint32), np.cumsum([0, *map(len, got)])
         bounds, words = split_words(texts)
         coded = words.dictionary_encode()
         own = coded.dictionary.to_pylist()
-        if len(self.memo) > MEMO_WORDS:
+        if self.memo_bytes > MEMO_BYTES:
             self.memo.clear()
+            self.memo_bytes = 0
         if new := [w for w in own if w not in self.memo]:
             self.learn(new)
         parts = [self.memo[w] for w in own]
@@ -187,10 +206,13 @@ def cut_points(text: str, leaf_chars: int) -> list[int]:
     return cuts
 
 
-def encode_texts(docs: DataFrame, key: str, text: str, tokenizer_path: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode_texts(
+    docs: DataFrame, key: str, text: str, tokenizer_path: str, leaf_chars: int = LEAF_CHARS, finish: Callable[[pa.RecordBatch], pa.RecordBatch] = lambda x: x, columns: str = "ids binary"
+) -> DataFrame:
     """``key`` and the token ids (``ids``, little-endian unsigned 32-bit integers) of every row's whole text.
 
-    Keys must be unique. Null texts count as empty and give no ids. Other columns are left out.
+    Keys must be unique. Null texts count as empty and give no ids. Other columns are left out. ``finish`` may turn
+    batches of ``key`` and ``ids`` into other ``columns`` in the same task, so that the ids needn't leave it.
     """
     if not 0 < leaf_chars < 65_536:
         raise ValueError("leaf_chars must lie between 1 and 65535")
@@ -202,7 +224,7 @@ def encode_texts(docs: DataFrame, key: str, text: str, tokenizer_path: str, leaf
         encoder = word_encoder(spec)
         for part in text_slices(batches):
             ids, ends = encoder.encode(part.column("text"))
-            yield pa.record_batch({"key": part.column("key"), "ids": pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())})
+            yield finish(pa.record_batch({"key": part.column("key"), "ids": pa.array([ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.binary())}))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -212,7 +234,7 @@ def encode_texts(docs: DataFrame, key: str, text: str, tokenizer_path: str, leaf
                 yield pa.record_batch({"key": pa.array([k.as_py()] * len(cuts), k.type), "leaf": pa.array(range(len(cuts)), pa.int32()), "text": leaves})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(spec)
+        tokenizer = word_encoder(spec).tokenizer
         for part in text_slices(batches, limit=1 << 20):
             got = [encode_piece(tokenizer, x) for x in part.column("text").to_pylist()]
             columns = {name: pa.array([piece[k].astype(width).tobytes() for piece in got], pa.binary()) for k, (name, width) in enumerate((("ids", np.uint32), ("starts", np.uint16), ("ends", np.uint16)), 1)}
@@ -221,10 +243,11 @@ def encode_texts(docs: DataFrame, key: str, text: str, tokenizer_path: str, leaf
     def join(table: pa.Table) -> pa.Table:
         leaves = table.sort_by("leaf").to_pylist()
         as_ints = lambda x, width: np.frombuffer(x, width).astype(np.int64)
-        whole = join_tree(load_tokenizer_once(spec), [(x["text"], as_ints(x["ids"], np.uint32), as_ints(x["starts"], np.uint16), as_ints(x["ends"], np.uint16)) for x in leaves])
-        return pa.table({"key": table.column("key").slice(0, 1), "ids": pa.array([whole[1].astype(np.uint32).tobytes()], pa.binary())})
+        whole = join_tree(word_encoder(spec).tokenizer, [(x["text"], as_ints(x["ids"], np.uint32), as_ints(x["starts"], np.uint16), as_ints(x["ends"], np.uint16)) for x in leaves])
+        keys = table.column("key").slice(0, 1).combine_chunks()
+        return pa.Table.from_batches([finish(pa.record_batch({"key": keys, "ids": pa.array([whole[1].astype(np.uint32).tobytes()], pa.binary())}))])
 
-    out = f"key {kind}, ids binary"
+    out = f"key {kind}, {columns}"
     long = (
         rows.where(F.length("text") > leaf_chars)
         .mapInArrow(cut, f"key {kind}, leaf int, text string")
@@ -236,22 +259,8 @@ def encode_texts(docs: DataFrame, key: str, text: str, tokenizer_path: str, leaf
     return rows.where(F.length("text") <= leaf_chars).mapInArrow(short, out).unionByName(long).withColumnRenamed("key", key)
 
 
-_LOADED: dict[int, Tokenizer] = {}
-
-
-def load_tokenizer_once(spec: str) -> Tokenizer:
-    """One tokenizer for all groups that a worker process joins."""
-    if hash(spec) not in _LOADED:
-        _LOADED.clear()
-        _LOADED[hash(spec)] = load_tokenizer(spec)
-    return _LOADED[hash(spec)]
-
-
-def decoded(tokenizer: Tokenizer, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[list[int]], list[str]]]:
-    """Parts of the batches, each with the ids of its rows and the texts that they stand for."""
-    for part in text_slices(batches, "ids"):
-        ids = [np.frombuffer(x, np.uint32).tolist() for x in part.column("ids").to_pylist()]
-        yield part, ids, tokenizer.decode_batch(ids, skip_special_tokens=False)
+def id_lists(part: pa.RecordBatch) -> list[list[int]]:
+    return [np.frombuffer(x, np.uint32).tolist() for x in part.column("ids").to_pylist()]
 
 
 def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -259,7 +268,8 @@ def decode_texts(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     spec = tokenizer_json(tokenizer_path)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, texts in decoded(load_tokenizer_once(spec), batches):
+        for part in text_slices(batches, "ids"):
+            texts = word_encoder(spec).tokenizer.decode_batch(id_lists(part), skip_special_tokens=False)
             yield part.append_column("decoded", pa.array(texts, pa.string()))
 
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
@@ -271,16 +281,15 @@ def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
     path = default_tokenizer()
     spec = tokenizer_json(path)
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer_once(spec)
-        number = [str(i) for i in range(tokenizer.get_vocab_size())].__getitem__
-        for part, ids, texts in decoded(tokenizer, batches):
-            yield pa.record_batch({
-                "doc_id": part.column("doc_id"),
-                "n_tokens": pa.array(map(len, ids), pa.int64()),
-                "ids_sha256": pa.array((hashlib.sha256(" ".join(map(number, x)).encode()).hexdigest() for x in ids), pa.string()),
-                "decoded_sha256": pa.array((hashlib.sha256(x.encode()).hexdigest() for x in texts), pa.string()),
-            })
-
-    encoded = encode_texts(spark.read.parquet(f"{root}/documents.parquet"), "doc_id", "text", path)
-    return encoded.mapInArrow(digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(part: pa.RecordBatch) -> pa.RecordBatch:
+        tokenizer, ids = word_encoder(spec).tokenizer, id_lists(part)
+        texts = tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return pa.record_batch({
+            "key": part.column("key"),
+            "n_tokens": pa.array(map(len, ids), pa.int64()),
+            "ids_sha256": pa.array((hashlib.sha256(" ".join(map(str, x)).encode()).hexdigest() for x in ids), pa.string()),
+            "decoded_sha256": pa.array((hashlib.sha256(x.encode()).hexdigest() for x in texts), pa.string()),
+        })
+
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    return encode_texts(docs, "doc_id", "text", path, finish=digest, columns="n_tokens long, ids_sha256 string, decoded_sha256 string")

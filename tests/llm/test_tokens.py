@@ -1,14 +1,16 @@
 """Encoding, decoding and packing against the tokenizers library."""
 
+import os
 import random
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from relaymark.llm import packing
 from relaymark.llm.tokens import cut_points, decode_texts, default_tokenizer, encode_piece, encode_texts, join_tree, load_tokenizer, tokenizer_json
 
-from .odd_rows import documents
+from .odd_rows import documents, odd_texts
 
 
 @pytest.fixture(scope="module")
@@ -36,6 +38,19 @@ def test_encoding_and_decoding(spark, tokenizer):
     assert all(r.decoded == tokenizer.decode(want[r.doc_id], skip_special_tokens=False) for r in got)
 
 
+@pytest.mark.parametrize("file, extra", [("byte_bpe_50k.json", None), ("word_bpe_49k.json", "[MASK]"), ("word_bpe_49k.json", "word"), ("word_bpe_49k.json", "two words")])
+def test_other_tokenizers_give_their_own_ids(spark, tmp_path, file, extra):
+    """A tokenizer that keeps spaces, and special tokens that hold punctuation, letters or a space."""
+    other = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], file))
+    if extra:
+        other.add_special_tokens([extra])
+    other.save(path := str(tmp_path / "tokenizer.json"))
+    docs = documents(spark, [*odd_texts(), "a [MASK], [MASK]. word, two words [MASK]", " word\n two  words "])
+    want = {r.doc_id: other.encode(r.text or "", add_special_tokens=False).ids for r in docs.collect()}
+    got = encode_texts(docs, "doc_id", "text", path, leaf_chars=3000).collect()
+    assert {r.doc_id: np.frombuffer(r.ids, np.uint32).tolist() for r in got} == want
+
+
 def test_packing_keeps_every_token_once_and_pads_little(spark, tokenizer):
     docs = documents(spark)
     want = {r.doc_id: [*tokenizer.encode(r.text or "", add_special_tokens=False).ids, packing.END_ID] for r in docs.collect()}
