@@ -18,17 +18,22 @@ from relaymark.session import run_folder
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """One row for each ``doc_id``: of several, the one whose text sorts last, so null texts give way.
+    """One row for each ``doc_id``, and no text lost.
 
-    Rows without an id get one from a hash of all their columns, 2^62 or more; so equal ones are one
-    document too, and documents that came with an id go before them where the smaller id wins.
+    Rows with the same id and text are one document, and those without text give way to one that has some. Of
+    different texts with one id, that which sorts last keeps it. The others, and rows without an id, get an id from
+    a hash of all their columns, 2^62 or more; so documents that came with an id go before them where the smaller
+    id wins.
     """
     if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():  # reads the ids only
         return docs
-    made = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(FIRST_MADE_ID)
-    rest = [c for c in docs.columns if c not in ("doc_id", "text")]
-    rows = docs.select(F.coalesce("doc_id", made).alias("doc_id"), F.struct("text", *rest).alias("row"))
-    return rows.groupBy("doc_id").agg(F.max("row").alias("row")).select("doc_id", "row.*").select(docs.columns)
+    hashed = F.shiftrightunsigned(F.xxhash64(*(F.col(f"`{c}`") for c in docs.columns)), 2) + F.lit(FIRST_MADE_ID)
+    rows = docs.select(F.col("doc_id").alias("id"), F.col("text").alias("body"), F.struct("*").alias("row"), hashed.alias("made"))
+    last = rows.where("id is not null").groupBy(F.col("id").alias("of")).agg(F.max("body").alias("last"))
+    owned = rows.join(last, F.col("id") == F.col("of"), "left").where("of is null or body is not null or last is null")
+    own = owned.select(F.when(F.col("of").isNotNull() & F.col("body").eqNullSafe(F.col("last")), F.col("id")).otherwise(F.col("made")).alias("id"), "row")
+    one = own.groupBy("id").agg(F.max("row").alias("row"))
+    return one.select(*(F.col("id").alias(c) if c == "doc_id" else F.col(f"row.`{c}`").alias(c) for c in docs.columns))
 
 
 def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -62,9 +67,11 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def repeat_removal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut byte strings that repeat earlier documents; documents of which nothing is left go."""
     docs = one_row_per_id(docs)
-    cut = suffixes.remove_repeats(spark, docs, width=REPEAT_BYTES).select("doc_id", "n_removed", F.col("kept_text").alias("_kept"))
-    left = docs.drop("text", "n_chars").join(cut, "doc_id").where((F.col("n_removed") == 0) | (F.trim("_kept") != ""))
-    return left.withColumns({"text": F.col("_kept"), "n_chars": F.length("_kept").cast("long")}).select(docs.columns)
+    cut = suffixes.remove_repeats(spark, docs, width=REPEAT_BYTES).select("doc_id", "n_removed", "kept_text")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))  # so that no column of docs has the name of a result
+    left = rows.join(cut, "doc_id").where((F.col("n_removed") == 0) | (F.trim("kept_text") != ""))
+    new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
+    return left.select(*(new.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
