@@ -120,8 +120,10 @@ def outlier_distances(spark: SparkSession, rows: DataFrame, by: list[str], featu
 
     own = groups.where("level = 0")
     for level in range(1, len(by) + 1):
-        own = blended(groups.where(F.col("level") == level), own, keys[: level - 1], k, share, prior)
-    estimates = factored(own, floors, share).select(*keys, *(f"m_{i}" for i in range(k)), *(f"l_{i}_{j}" for i in range(k) for j in range(i + 1)))
+        blended(groups.where(F.col("level") == level), own, keys[: level - 1], k, share, prior).write.parquet(f"{folder}/blended-{level}")
+        own = spark.read.parquet(f"{folder}/blended-{level}")
+    factored(own, floors, share).write.parquet(f"{folder}/estimates")
+    estimates = spark.read.parquet(f"{folder}/estimates").select(*keys, *(f"m_{i}" for i in range(k)), *(f"l_{i}_{j}" for i in range(k) for j in range(i + 1)))
     return matched(rows, estimates, keys, by).withColumn("distance_2", distance_2(names)).select(*rows.columns, "distance_2")
 
 
