@@ -38,7 +38,7 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
 
 def chosen(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is kept."""
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi").select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
