@@ -19,6 +19,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -187,6 +188,16 @@ def join_pieces(tokenizer: Tokenizer, left: Piece, right: Piece, guard: int, win
     return encode_piece(tokenizer, text)
 
 
+def shrunk(x: np.ndarray, kind: type) -> bytes:
+    """Numbers as compressed bytes, all lowest bytes first; they wrap around at the size of ``kind``."""
+    return zstandard.compress(np.ascontiguousarray(x.astype(kind).view(np.uint8).reshape(len(x), -1).T).tobytes(), 1)
+
+
+def grown(raw: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).reshape(-1)
+
+
 def join_tree(tokenizer: Tokenizer, pieces: list[Piece]) -> Piece:
     """Join neighbours pairwise, level by level, until one encoding is left."""
     guard = max([8, *(len(t.content) for t in tokenizer.get_added_tokens_decoder().values())])
@@ -237,13 +248,15 @@ def encode_texts(
         tokenizer = word_encoder(spec).tokenizer
         for part in text_slices(batches, limit=1 << 20):
             got = [encode_piece(tokenizer, x) for x in part.column("text").to_pylist()]
-            columns = {name: pa.array([piece[k].astype(width).tobytes() for piece in got], pa.binary()) for k, (name, width) in enumerate((("ids", np.uint32), ("starts", np.uint16), ("ends", np.uint16)), 1)}
-            yield pa.record_batch({n: part.column(n) for n in ("key", "leaf", "text")} | columns)
+            steps = lambda x: shrunk(np.diff(x, prepend=0), np.uint16)
+            rows = [(zstandard.compress(text.encode(), 1), shrunk(ids, np.uint32), steps(starts), steps(ends)) for text, ids, starts, ends in got]
+            columns = {name: pa.array(x, pa.binary()) for name, x in zip(("text", "ids", "starts", "ends"), zip(*rows, strict=True), strict=True)}
+            yield pa.record_batch({n: part.column(n) for n in ("key", "leaf")} | columns)
 
     def join(table: pa.Table) -> pa.Table:
         leaves = table.sort_by("leaf").to_pylist()
-        as_ints = lambda x, width: np.frombuffer(x, width).astype(np.int64)
-        whole = join_tree(word_encoder(spec).tokenizer, [(x["text"], as_ints(x["ids"], np.uint32), as_ints(x["starts"], np.uint16), as_ints(x["ends"], np.uint16)) for x in leaves])
+        places = lambda x: np.cumsum(grown(x, np.uint16), dtype=np.uint16).astype(np.int64)
+        whole = join_tree(word_encoder(spec).tokenizer, [(zstandard.decompress(x["text"]).decode(), grown(x["ids"], np.uint32).astype(np.int64), places(x["starts"]), places(x["ends"])) for x in leaves])
         keys = table.column("key").slice(0, 1).combine_chunks()
         return pa.Table.from_batches([finish(pa.record_batch({"key": keys, "ids": pa.array([whole[1].astype(np.uint32).tobytes()], pa.binary())}))])
 
@@ -252,7 +265,7 @@ def encode_texts(
         rows.where(F.length("text") > leaf_chars)
         .mapInArrow(cut, f"key {kind}, leaf int, text string")
         .repartition("key", "leaf")
-        .mapInArrow(encode, f"key {kind}, leaf int, text string, ids binary, starts binary, ends binary")
+        .mapInArrow(encode, f"key {kind}, leaf int, text binary, ids binary, starts binary, ends binary")
         .groupBy("key")
         .applyInArrow(join, out)
     )
