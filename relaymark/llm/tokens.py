@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 from relaymark.llm.batches import ranges, split_words, text_slices
 
 #: Characters up to which a text is encoded in one piece. Offsets in a leaf fit 16 bits.
-LEAF_CHARS = 16_384
+LEAF_CHARS = 32_768
 #: Memory for words kept with their ids in a worker process; when it is used up, keeping starts anew.
 MEMO_BYTES = 128 << 20
 
