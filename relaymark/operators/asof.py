@@ -160,6 +160,23 @@ def presence_intervals(snapshot: DataFrame, m: DataFrame) -> DataFrame:
     )
 
 
+def state_ranges(snapshot: DataFrame, m: DataFrame) -> DataFrame:
+    """For every key of the snapshot or the log, time ranges without gaps in which it is ``present`` or not.
+
+    Columns ``message, valid_from, valid_to, present``; null means unbounded. A new range starts with every change.
+    """
+    from relaymark.operators.numbering import with_neighbour
+
+    v = valid_mutations(m).select("message", "applied_at", "mutation_id", "op")
+    changes = with_neighbour(v, ["applied_at", "mutation_id"], ["message"], ["applied_at"]).select(
+        "message", F.col("applied_at").alias("valid_from"), F.col("next_applied_at").alias("valid_to"), (F.col("op") == INSERT).alias("present"))
+    held = snapshot.where(F.col("message").isNotNull()).select("message", F.lit(None).cast("timestamp").alias("at"), F.lit(True).alias("held"))
+    first = held.unionByName(v.select("message", F.col("applied_at").alias("at"), F.lit(False).alias("held"))).groupBy("message").agg(
+        F.min("at").alias("valid_to"), F.max("held").alias("present"))
+    ranges = first.withColumn("valid_from", F.lit(None).cast("timestamp")).unionByName(changes)
+    return ranges.where("valid_from is null or valid_to is null or valid_from < valid_to")
+
+
 def intervals_fit_broadcast(snapshot: DataFrame, m: DataFrame) -> bool:
     """True when the presence ranges are provably small enough to broadcast.
 

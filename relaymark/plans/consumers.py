@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relaymark.plans import common
@@ -104,3 +104,71 @@ def backlog_verdicts(spark: SparkSession, root: str) -> DataFrame:
     marked = mark_exists(counts, "message", common.keyed(spark, root), "message")
     return marked.groupBy("consumer_id", verdict("found").alias("verdict")).agg(
         F.sum("_n").cast("long").alias("messages"))
+
+
+def read_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which stretches of the log each consumer has read never, once or more often, by its commit history.
+
+    A commit that raises the position reads the offsets in between once more. Where one ends as the next begins,
+    nothing changes; so only starts, resets and ends cut the log, and messages are counted between those cuts.
+    """
+    from relaymark.operators.numbering import with_neighbour
+    from relaymark.operators.running import pieces_between
+    from relaymark.session import shared_root
+
+    shared_root(spark)
+    place = ["topic", "partition"]
+    commits = common.commits(spark, root).distinct()
+    steps = with_neighbour(commits, ["committed_at", "next_offset"], CONSUMER_PARTITION, ["next_offset"], step=-1, prefix="previous_")
+    earliest = common.groups(spark, root).where("start_from = 'earliest'").select("consumer_id", F.lit(0).cast("long").alias("first"))
+    read = steps.join(earliest, "consumer_id", "left").withColumn(
+        "from", F.coalesce("previous_next_offset", "first", "next_offset")).where("next_offset > from")
+    edges = F.explode(F.create_map(F.col("from"), F.lit(1), F.col("next_offset"), F.lit(-1))).alias("piece", "change")
+    changes = read.select(*CONSUMER_PARTITION, edges).groupBy(*CONSUMER_PARTITION, "piece").agg(
+        F.sum("change").alias("change")).where("change != 0").checkpoint()
+
+    cuts = changes.select(*place, F.col("piece").alias("offset"))
+    pieces = pieces_between(distinct_messages(common.log(spark, root)), place, "offset", cuts, "piece").groupBy(*place, "piece").agg(
+        F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages"))
+    # Pieces and changes, both in order: the changes up to a piece add up to how often it was read.
+    order = Window.partitionBy(*CONSUMER_PARTITION).orderBy("piece")
+    both = commits.select(*CONSUMER_PARTITION).distinct().join(pieces, place).unionByName(changes, allowMissingColumns=True)
+    counted = both.withColumn("reads", F.coalesce(F.sum("change").over(order), F.lit(0))).where("messages is not null")
+    turns = counted.withColumn("turn", F.coalesce((F.col("reads") != F.lag("reads").over(order)).cast("int"), F.lit(0)))
+    runs = turns.withColumn("run", F.sum("turn").over(order))
+    return runs.groupBy(*CONSUMER_PARTITION, "run").agg(
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"),
+        F.sum("messages").alias("messages"), F.first("reads").alias("reads")).drop("run")
+
+
+def processing_delay(spark: SparkSession, root: str) -> DataFrame:
+    """Per consumer and hour, how long messages waited for the first commit past them, and how many still wait.
+
+    The percentiles are exact: messages are numbered by delay within their hour, and the wanted numbers picked.
+    """
+    from relaymark.functions.codec import utc_hour
+    from relaymark.operators.numbering import dense_index
+    from relaymark.operators.running import running_extreme
+
+    commits = common.commits(spark, root).distinct()
+    earliest = common.groups(spark, root).where("start_from = 'earliest'").select("consumer_id", F.lit(0).cast("long").alias("_0"))
+    first = commits.groupBy(*CONSUMER_PARTITION).agg(F.min(F.struct("committed_at", "next_offset")).alias("_c"))
+    starts = first.join(earliest, "consumer_id", "left").select(*CONSUMER_PARTITION, F.coalesce("_0", "_c.next_offset").alias("start"))
+    msgs = positions.messages_from_start(distinct_messages(common.log(spark, root), ["timestamp"]), starts, ["timestamp"])
+
+    # Going down from the log's end, the earliest commit so far is the first one past a message.
+    down = msgs.withColumn("_at", -F.col("offset")).unionByName(
+        commits.select(*CONSUMER_PARTITION, (1 - F.col("next_offset")).alias("_at"), "committed_at"), allowMissingColumns=True)
+    done = running_extreme(down, CONSUMER_PARTITION, "_at", "committed_at", "_done", largest=False).where("committed_at is null")
+    delay = (F.unix_micros("_done") - F.unix_micros("timestamp")) / 1e6
+    waits = done.select(*CONSUMER_PARTITION, "offset", utc_hour("timestamp").alias("hour"), F.coalesce(delay, F.lit(float("inf"))).alias("delay"))
+
+    hour = ["consumer_id", "topic", "hour"]
+    ranked = dense_index(waits, ["delay", "partition", "offset"], "place", group=hour)
+    finite = F.when(F.col("delay") < float("inf"), F.col("delay"))
+    totals = ranked.groupBy(*hour).agg(F.count(F.lit(1)).alias("messages"), F.count(finite).alias("_n"), F.max(finite).alias("max_s"))
+    wanted = totals.select(*hour, F.explode(F.array(*(F.expr(f"(_n * {p} + 99) div 100 - 1") for p in (50, 95)))).alias("place")).distinct()
+    found = ranked.join(wanted, [*hour, "place"]).select(*hour, "place", finite.alias("delay"))
+    picked = totals.join(found, hour, "left").groupBy(*hour, "messages", "_n", "max_s").agg(
+        *(F.max(F.when(F.col("place") == F.expr(f"(_n * {p} + 99) div 100 - 1"), F.col("delay"))).alias(name) for p, name in ((50, "median_s"), (95, "p95_s"))))
+    return picked.select(*hour, "messages", (F.col("messages") - F.col("_n")).alias("open"), "median_s", "p95_s", "max_s")

@@ -351,3 +351,50 @@ LEFT JOIN lookup_keys k ON k.message = i.message"""
 MISSED_PAYLOADS_SQL = DECODED_MESSAGES + """
 SELECT message, count(*) AS messages, min("timestamp") AS first_seen, max("timestamp") AS last_seen
 FROM inp WHERE message IS NOT NULL AND message NOT IN (SELECT message FROM keyed) GROUP BY message"""
+
+
+# The text of each message that was skipped between two names of a consumer; the keys are random.
+SKIPPED_BY_RENAME_SQL = DECODED_MESSAGES.rstrip() + """, gap AS (
+  SELECT "partition", max(next_offset) FILTER (consumer_id = 'relay-main') AS a, min(next_offset) FILTER (consumer_id = 'relay-main-v2') AS b
+  FROM consumer_offsets WHERE topic = 'input' GROUP BY ALL)
+SELECT topic, "partition", "offset", message FROM inp JOIN gap USING ("partition")
+WHERE "offset" >= a AND (b IS NULL OR "offset" < b)"""
+
+VERDICT_CHANGES_SQL = LIVE_VERDICTS_SQL.replace("SELECT i.topic, i.\"partition\", i.\"offset\", i.message,", """, judged AS (
+SELECT i.topic, i."partition", i."offset", i."timestamp", i.message AS key,""") + """)
+SELECT * FROM judged QUALIFY verdict IS DISTINCT FROM lag(verdict) OVER (PARTITION BY key ORDER BY "timestamp", "partition", "offset")"""
+
+EMBEDDED_KEYS_SQL = DECODED_MESSAGES + """
+SELECT topic, "partition", "offset", k.message AS key
+FROM inp i JOIN keyed k ON contains(i.message, k.message) AND k.message <> ''
+WHERE i.message NOT IN (SELECT message FROM keyed)"""
+
+_COMMIT_STEPS = DECODED_MESSAGES.rstrip() + """, early AS (SELECT consumer_id FROM consumer_groups WHERE start_from = 'earliest'),
+steps AS (
+  SELECT *, lag(next_offset, 1, CASE WHEN consumer_id IN (FROM early) THEN 0 ELSE next_offset END)
+           OVER (PARTITION BY consumer_id, topic, "partition" ORDER BY committed_at, next_offset) AS p
+  FROM (SELECT DISTINCT * FROM consumer_offsets))"""
+
+READ_COVERAGE_SQL = _COMMIT_STEPS + """, reads AS (
+  SELECT c.consumer_id, m.topic, m."partition", m."offset",
+         (SELECT count(*) FROM steps s WHERE s.consumer_id = c.consumer_id AND s.topic = m.topic AND s."partition" = m."partition"
+          AND s.p <= m."offset" AND m."offset" < s.next_offset) AS reads
+  FROM (SELECT DISTINCT consumer_id, topic, "partition" FROM consumer_offsets) c JOIN m USING (topic, "partition")),
+runs AS (
+  SELECT *, row_number() OVER (PARTITION BY consumer_id, topic, "partition" ORDER BY "offset")
+          - row_number() OVER (PARTITION BY consumer_id, topic, "partition", reads ORDER BY "offset") AS run FROM reads)
+SELECT consumer_id, topic, "partition", min("offset") AS first_offset, max("offset") AS last_offset, count(*) AS messages, reads FROM runs
+GROUP BY consumer_id, topic, "partition", reads, run"""
+
+PROCESSING_DELAY_SQL = DECODED_MESSAGES.rstrip() + """, starts AS (
+  SELECT consumer_id, c.topic, c."partition", CASE WHEN g.start_from = 'earliest' THEN 0 ELSE first END AS start
+  FROM (SELECT consumer_id, topic, "partition", arg_min(next_offset, (committed_at, next_offset)) AS first
+        FROM consumer_offsets GROUP BY ALL) c LEFT JOIN consumer_groups g USING (consumer_id)),
+waits AS (
+  SELECT s.consumer_id, m.topic, date_trunc('hour', m."timestamp") AS hour, m."timestamp" AS t,
+         (SELECT min(committed_at) FROM consumer_offsets c WHERE c.consumer_id = s.consumer_id AND c.topic = m.topic
+          AND c."partition" = m."partition" AND c.next_offset > m."offset") AS done
+  FROM starts s JOIN m ON m.topic = s.topic AND m."partition" = s."partition" AND m."offset" >= s.start),
+delays AS (SELECT consumer_id, topic, hour, (epoch_us(done) - epoch_us(t)) / 1e6 AS d FROM waits)
+SELECT consumer_id, topic, hour, count(*) AS messages, count(*) - count(d) AS open,
+       quantile_disc(d, 0.5) AS median_s, quantile_disc(d, 0.95) AS p95_s, max(d) AS max_s FROM delays GROUP BY ALL"""

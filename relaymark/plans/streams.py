@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaymark.functions.codec import decode_text, random_key, stable_key, utf8_bytes, verdict
-from relaymark.functions.records import from_records, to_records
+from relaymark.functions.records import from_records, to_records, wire
 from relaymark.operators import asof, history
 from relaymark.operators.lookup import fetch_rows
 from relaymark.operators.skew import fits_broadcast
@@ -33,7 +33,7 @@ from relaymark.plans import common
 from relaymark.plans.lookups import keyed_found, payload_keyed_verdicts
 from relaymark.session import run_folder
 from relaymark.sources import stores
-from relaymark.sources.topics import POSITION
+from relaymark.sources.topics import POSITION, distinct_messages
 from relaymark.streaming.jobs import TopicJob
 
 TOPIC_FILE = "topic_messages.parquet"
@@ -214,6 +214,28 @@ def relay_renamed_consumer(spark: SparkSession, root: str) -> DataFrame:
     return relay_random_key(spark, root, consumer="relay-main-v2")
 
 
+def rename_recovery(spark: SparkSession, root: str, old: str = "relay-main", new: str = "relay-main-v2",
+                    topic: str = common.INPUT, output: str | None = None) -> DataFrame:
+    """Relay the messages that were skipped when consumer ``old`` was renamed to ``new``.
+
+    Those are the ones between the last position of the old name and the first of the new one. Messages that
+    ``output`` already holds are left out, so a second run adds nothing. No position is saved.
+    """
+    output = output or f"{run_folder(spark, 'rename_recovery')}/out"
+    position = lambda name: F.when(F.col("consumer_id") == name, F.col("next_offset"))
+    gaps = common.commits(spark, root).where(F.col("topic") == topic).groupBy("partition").agg(
+        F.max(position(old)).alias("_from"), F.min(position(new)).alias("_to")).where("_from is not null")
+    log = common.log(spark, root, topic).join(F.broadcast(gaps), "partition")  # one row for each partition of the topic
+    skipped = distinct_messages(log.where("offset >= _from and (_to is null or offset < _to)"), ["value"])
+    if stores.folder_exists(spark, output):
+        relayed = from_records(spark.read.schema(RECORD_SCHEMA).parquet(output)).select(*POSITION)
+        skipped = skipped.join(relayed, POSITION, "left_anti")
+    # A batch number that no relay uses, so its own batches stay as they are.
+    wire(relay_transform("random")(skipped, -1)).write.mode("append").parquet(f"{output}/batch=-1")
+    records = spark.read.schema(RECORD_SCHEMA).parquet(f"{output}/batch=-1")
+    return from_records(records, "key", "message").select(*POSITION, "key", "message")
+
+
 def audit_relay(spark: SparkSession, root: str, consumer: str = "audit-copy",
                 topic: str = common.AUDIT, folder: str | None = None) -> DataFrame:
     """Relay the 'audit' topic for its consumer under stable position keys."""

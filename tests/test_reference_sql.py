@@ -30,6 +30,10 @@ CASES = [
     (lookups.enriched_messages, R.STORED_ROWS_PER_MESSAGE_SQL),
     (messages.topic_archive, R.ARCHIVED_RECORDS_SQL),
     (consumers.broker_start_offsets, R.BROKER_STARTS_SQL),
+    (consumers.read_coverage, R.READ_COVERAGE_SQL),
+    (consumers.processing_delay, R.PROCESSING_DELAY_SQL),
+    (lookups.verdict_changes, R.VERDICT_CHANGES_SQL),
+    (lookups.embedded_keys, R.EMBEDDED_KEYS_SQL),
     (lookups.ordered_verdicts, R.ORDERED_KEYED_VERDICTS_SQL),
     (lookups.rebalance, R.INPUT_MESSAGES_SQL),
     (lookups.map_records, R.KEYED_VERDICTS_SQL),
@@ -100,6 +104,10 @@ def test_jobs_without_broadcast(spark, no_broadcast):
     root = f"{data_root()}/sf0.01"
     for job, sql in ((consumers.resume_by_name, R.NEXT_READS_SQL),
                      (consumers.backlog_verdicts, R.BACKLOG_VERDICTS_SQL),
+                     (consumers.read_coverage, R.READ_COVERAGE_SQL),
+                     (consumers.processing_delay, R.PROCESSING_DELAY_SQL),
+                     (lookups.verdict_changes, R.VERDICT_CHANGES_SQL),
+                     (lookups.embedded_keys, R.EMBEDDED_KEYS_SQL),
                      (lookups.verdict_disagreement, R.STORE_DISAGREEMENTS_SQL),
                      (lookups.lookup_map, R.MESSAGE_TAGS_SQL)):
         got = spark_rows(job(spark, root))

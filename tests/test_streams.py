@@ -62,3 +62,12 @@ def test_renamed_consumer_skips_what_old_name_left(spark):
     for p, o in new:
         first[p] = min(o, first.get(p, o))
     assert all(p not in first or o < first[p] for p, o in old - new)
+
+
+def test_messages_skipped_by_a_rename_are_relayed_once(spark, odd, tmp_path):
+    out = str(tmp_path / "out")
+    first = streams.rename_recovery(spark, odd, output=out)
+    assert spark_rows(first.drop("key")) == duck_rows(odd, R.SKIPPED_BY_RENAME_SQL)
+    keys = spark_rows(first)
+    assert first.select("key").distinct().count() == first.count()
+    assert spark_rows(streams.rename_recovery(spark, odd, output=out)) == keys
