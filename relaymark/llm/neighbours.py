@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from relaymark.llm.samples import hashed_sample
+
 #: Vectors that the index is fitted on at most; parts; parts searched for a query; graph links of a vector.
 #: So many parts are searched because embeddings in nearly random directions have their neighbours everywhere.
 SAMPLE, PARTS, PROBES, LINKS = 8_000, 16, 12, 10
@@ -124,7 +126,7 @@ def search(spark: SparkSession, vectors: DataFrame, queries: DataFrame, key: str
     """
     clean = lambda df: df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("x")).where(usable(F.col("x")))
     rows, asked = clean(vectors), clean(queries)
-    drawn = rows.orderBy(F.xxhash64("id"), "id").limit(sample).select("x").toPandas()["x"]
+    drawn = hashed_sample(rows, "id", sample).select("x").toPandas()["x"]
     result = "query_id long, vec_id long, score double"
     if not len(drawn):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")

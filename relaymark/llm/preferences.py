@@ -14,6 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relaymark.llm.samples import hashed_sample
 from relaymark.llm.text_stats import with_text_stats
 from relaymark.session import run_folder
 
@@ -88,7 +89,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, labels: DataFrame, key
     with_features(docs.select(key, "text")).withColumn("held_out", F.coalesce(held, F.lit(False))).write.parquet(folder)
     features = spark.read.parquet(folder)
     known = labels.where(F.col(label).isNotNull()).select(key, F.col(label).alias("_label"))
-    sample = lambda of: of.join(known, key).orderBy(F.xxhash64(key), key).limit(max_labelled)
+    sample = lambda of: hashed_sample(of.join(known, key), key, max_labelled)
     if training is None:
         learn = features.where(~F.col("held_out"))
     else:  # only the sample's texts are looked at

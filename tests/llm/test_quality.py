@@ -4,9 +4,11 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from relaymark.llm.outliers import FEATURES, MAX_DISTANCE_2, PRIOR_ROWS, SHARE, STEPS, judge_documents, outlier_distances
 from relaymark.llm.preferences import score_documents
+from relaymark.llm.samples import hashed_sample
 from relaymark.llm.text_stats import with_text_stats
 
 from .odd_rows import documents, words
@@ -95,3 +97,11 @@ def test_distances_match_plain_numpy(spark):
     assert got.keys() == want.keys()
     assert max(abs(got[i] - want[i]) / (1 + want[i]) for i in want) < 1e-6
     assert 0.02 < np.mean([d > MAX_DISTANCE_2 for d in got.values()]) < 0.1
+
+
+def test_hashed_samples_are_the_smallest_hashes(spark):
+    rows = spark.range(0, 5000, 1, 7)
+    for size in (1, 40, 1000, 9000):
+        want = rows.orderBy(F.xxhash64("id"), "id").limit(size).collect()
+        assert hashed_sample(rows, "id", size).collect() == want
+    assert hashed_sample(rows.limit(0), "id", 5).count() == 0
