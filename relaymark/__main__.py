@@ -22,7 +22,7 @@ import argparse
 import json
 import sys
 
-from relaymark.plans import consumers, lookups, messages, streams, tables
+from relaymark.plans import consumers, lookups, messages, repartition, streams, tables
 
 JOBS = {
     f.__name__: f
@@ -38,7 +38,9 @@ JOBS = {
         messages.partition_end_offsets, messages.approx_distinct_payloads, messages.dense_ids,
         messages.topic_archive, lookups.enriched_messages, lookups.missed_payloads,
         consumers.broker_start_offsets, tables.key_history, streams.late_matches,
-        streams.lookup_latency_per_batch,
+        streams.lookup_latency_per_batch, lookups.verdict_changes, lookups.embedded_keys,
+        repartition.topic_repartition, repartition.repartition_positions, streams.rename_recovery,
+        consumers.read_coverage, consumers.processing_delay,
         consumers.saved_positions, consumers.unregistered_consumers, consumers.position_resets,
         consumers.consumer_lag, consumers.resume_by_name, consumers.backlog_verdicts,
         tables.empty_wide_rows, tables.store_reconcile, tables.mutation_quarantine,
