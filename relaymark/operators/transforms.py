@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from relaymark.operators.skew import ROWS_PER_TASK, frequent_keys, key_hash
+
 
 def rebalance(df: DataFrame, tasks: int) -> DataFrame:
     """Spread rows evenly over ``tasks`` partitions regardless of their content.
@@ -32,6 +34,9 @@ class RecordMapper:
     def setup(self) -> None:
         pass
 
+    def open(self, share: pa.Table) -> None:
+        """Take the task's share of a store (see :func:`map_with_store`)."""
+
     def process(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         raise NotImplementedError
 
@@ -57,6 +62,61 @@ def map_records(df: DataFrame, mapper: RecordMapper, schema: T.StructType | str)
     return df.mapInArrow(run, schema)
 
 
+def map_with_store(
+    df: DataFrame,
+    key: str,
+    store: DataFrame,
+    store_key: str,
+    mapper: RecordMapper,
+    schema: T.StructType | str,
+    salt_by: list[str],
+    rows_per_task: int = ROWS_PER_TASK,
+) -> DataFrame:
+    """Run ``mapper`` over ``df``, each task with its own share of ``store``.
+
+    Rows of both sides are dealt by a hash of their keys, so a task's share
+    holds every store row that its records can ask for.  The share is handed
+    to :meth:`RecordMapper.open` once, before the task's first record, and is
+    about the store's size divided by ``spark.sql.shuffle.partitions``.  A key
+    with more than ``rows_per_task`` records is spread over several tasks by
+    the columns ``salt_by``, and its store rows go to each of them.
+
+    Identical copies of a row count once; they are dropped in the same
+    shuffle.  Records with a null key reach the mapper too; store rows with
+    one do not.
+    """
+    hot = F.broadcast(frequent_keys(df, F.col(key), rows_per_task))
+    salts = F.coalesce("_ns", F.lit(1))
+    records = df.select(F.col(key).alias("_key"), F.struct(*df.columns).alias("_record"),
+                        F.xxhash64(*salt_by).alias("_spread"))
+    records = records.join(hot, key_hash(F.col("_key")) == F.col("_kh"), "left").select(
+        "_key", F.pmod("_spread", salts).cast("int").alias("_salt"), "_record")
+    shares = store.where(F.col(store_key).isNotNull()).select(
+        F.col(store_key).alias("_key"), F.struct(*store.columns).alias("_stored"))
+    shares = shares.join(hot, key_hash(F.col("_key")) == F.col("_kh"), "left").select(
+        "_key", F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt"), "_stored")
+    dealt = records.unionByName(shares, allowMissingColumns=True).repartition("_key", "_salt").distinct()
+    stored_first = dealt.select("_stored", "_record").sortWithinPartitions(F.col("_record").isNotNull())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, opened = [], False
+        mapper.setup()
+        try:
+            for batch in batches:
+                stored = batch.num_rows - batch.column("_stored").null_count
+                if not opened:
+                    share.append(batch.column("_stored").slice(0, stored))
+                if stored < batch.num_rows:
+                    if not opened:
+                        mapper.open(pa.Table.from_struct_array(pa.chunked_array(share)))
+                        share, opened = [], True
+                    yield mapper.process(pa.RecordBatch.from_struct_array(batch.column("_record").slice(stored)))
+        finally:
+            mapper.teardown()
+
+    return stored_first.mapInArrow(run, schema)
+
+
 def tap(df: DataFrame, name: str, **metrics: Column) -> DataFrame:
     """Report ``metrics`` (aggregate columns) per batch without changing ``df``.
 
@@ -70,13 +130,3 @@ def tap(df: DataFrame, name: str, **metrics: Column) -> DataFrame:
 def count_where(cond: Column) -> Column:
     """An aggregate that counts rows meeting ``cond``."""
     return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
-
-
-def batch_mapper(fn: Callable[[pa.RecordBatch], pa.RecordBatch]) -> RecordMapper:
-    """A mapper without setup or teardown: ``fn`` applied to every batch."""
-
-    class _Fn(RecordMapper):
-        def process(self, batch):
-            return fn(batch)
-
-    return _Fn()

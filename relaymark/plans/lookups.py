@@ -11,12 +11,14 @@ message.
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relaymark.functions.codec import MATCH, MISMATCH, utc_hour, utf8_bytes, verdict
 from relaymark.operators.lookup import mark_exists
-from relaymark.operators.transforms import RecordMapper
+from relaymark.operators.transforms import RecordMapper, map_with_store
 from relaymark.plans import common
 from relaymark.sources import stores
 from relaymark.sources.topics import POSITION
@@ -398,51 +400,28 @@ def rebalance(spark: SparkSession, root: str, tasks: int = 64) -> DataFrame:
 class KeyedStoreProbe(RecordMapper):
     """User code that looks payloads up in the primary-key store itself.
 
-    ``setup`` opens the store once per task (a Parquet dataset handle here; a
-    database connection in a real deployment); ``process`` looks up the
-    distinct payloads of each Arrow batch with one filtered read, and
-    ``teardown`` drops the handle.  The per-task state is only the handle.
+    It takes the keys of the task's share of the store once and answers all
+    batches of the task from them.
     """
 
-    def __init__(self, store_path: str):
-        self.store_path = store_path
-        self._store = None
-
     def setup(self) -> None:
-        import pyarrow.dataset as ds
-
-        self._store = ds.dataset(self.store_path, format="parquet")
-
-    def process(self, batch):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        text = batch.column("message")
-        wanted = pc.unique(pc.drop_null(text))
-        if len(wanted):
-            hits = self._store.to_table(
-                columns=["message"], filter=pc.field("message").isin(wanted)
-            ).column("message")
-        else:
-            hits = pa.array([], pa.string())
-        found = pc.fill_null(pc.is_in(text, value_set=pc.unique(hits)), False)
+        self._keys = pa.array([], pa.string())
+
+    def open(self, share: pa.Table) -> None:
+        self._keys = share.column("message")
+
+    def process(self, batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pc.is_in(batch.column("message"), value_set=self._keys)
         labels = pc.if_else(found, MATCH, MISMATCH)
-        return pa.RecordBatch.from_arrays(
-            [batch.column("topic"), batch.column("partition"), batch.column("offset"), labels],
-            names=["topic", "partition", "offset", "verdict"],
-        )
+        return batch.select(POSITION).append_column("verdict", labels)
 
     def teardown(self) -> None:
-        self._store = None
+        self._keys = None
 
 
 def map_records(spark: SparkSession, root: str) -> DataFrame:
-    """Primary-key verdicts computed by user code with per-task setup."""
-    from relaymark.operators.transforms import map_records as run
-
-    # Sorting each partition by payload (no shuffle) gives every Arrow batch
-    # a narrow key range, so a store written sorted by key (as
-    # stores.write_version does) answers each probe from few row groups.
-    msgs = common.messages(spark, root).select(*POSITION, "message").sortWithinPartitions("message")
+    """Primary-key verdicts computed by user code that opens its part of the store once per task."""
+    msgs = common.messages(spark, root, distinct=False).select(*POSITION, "message")
+    keys = common.keyed(spark, root).select("message")
     schema = "topic string, partition int, offset bigint, verdict string"
-    return run(msgs, KeyedStoreProbe(common.table_path(root, "lookup_keys")), schema)
+    return map_with_store(msgs, "message", keys, "message", KeyedStoreProbe(), schema, salt_by=POSITION)

@@ -2,11 +2,14 @@
 
 import glob
 import re
+import uuid
 
 import duckdb
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from relaymark.operators.transforms import RecordMapper, map_with_store
 from relaymark.plans import common, lookups, messages, streams, tables
 from relaymark.session import run_folder
 from relaymark.sources import stores
@@ -44,33 +47,43 @@ def test_rebalance_spreads_the_hot_payload(spark, sf001):
     assert tasks.select("task").distinct().count() == 64 and hot == 64
 
 
-def test_map_records_sets_up_once_per_task(spark, sf001, tmp_path):
-    from relaymark.operators.transforms import map_records
-
-    marker = tmp_path / "setups"
-    marker.mkdir()
-
+@pytest.mark.parametrize("rows_per_task", [1_000_000, 20])
+def test_user_code_opens_its_share_of_the_store_once_per_task(spark, sf001, tmp_path, rows_per_task):
     class Counting(lookups.KeyedStoreProbe):
-        def setup(self):
-            import os
-            import uuid
-
-            super().setup()
-            open(os.path.join(str(marker), uuid.uuid4().hex), "w").close()
-
-    msgs = common.messages(spark, sf001).select("topic", "partition", "offset", "message")
-    msgs = msgs.repartition(5)
-    out = map_records(msgs, Counting(common.table_path(sf001, "lookup_keys")),
-                      "topic string, partition int, offset bigint, verdict string")
+        def open(self, share):
+            (tmp_path / uuid.uuid4().hex).write_text(str(share.num_rows))
+            super().open(share)
+
+    msgs = common.messages(spark, sf001, distinct=False).select("topic", "partition", "offset", "message")
+    keys = common.keyed(spark, sf001)
+    out = map_with_store(msgs, "message", keys, "message", Counting(),
+                         "topic string, partition int, offset bigint, verdict string",
+                         salt_by=["topic", "partition", "offset"], rows_per_task=rows_per_task)
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
         got = sorted(tuple(r) for r in out.collect())
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert len(list(marker.iterdir())) == 5
+    shares = [int(f.read_text()) for f in tmp_path.iterdir()]
+    assert len(shares) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert sum(shares) >= keys.count() > max(shares)
     assert got == sorted(tuple(r) for r in lookups.verdict_label(spark, sf001).collect())
 
 
+def test_user_code_gets_an_empty_share_and_null_keys(spark):
+    class Sizes(RecordMapper):
+        def open(self, share):
+            self.stored = share.num_rows
+
+        def process(self, batch):
+            return batch.append_column("stored", pa.array([self.stored] * batch.num_rows))
+
+    rows = spark.createDataFrame([(1, None), (2, "a"), (2, "a"), (3, "")], "_key long, k string")
+    none = spark.createDataFrame([(None, 1)], "k string, _record int")
+    out = map_with_store(rows, "k", none, "k", Sizes(), "_key long, k string, stored long", ["_key"])
+    assert sorted(out.collect()) == [(1, None, 0), (2, "a", 0), (3, "", 0)]
+
+
 def test_payload_validation_quarantines_bad_payloads(spark, sf001, tmp_path):
     q = str(tmp_path / "quarantine")
     out = messages.payload_validation_to(spark, sf001, q)
