@@ -9,10 +9,15 @@ sorted, each up to ``width`` bytes; as equal strings meet under their trigger, t
 shares apart. The parse, that is which document holds which phrase, then tells for every run of equal
 suffixes the first document, and all later ones lose the string. Copies of a whole phrase are settled
 by the parse alone and enter the dictionary once.
+
+A short passage that very many documents hold in different surroundings makes as many phrases with one
+trigger. Beyond a number of them, a group of documents splits such phrases into their strings, which are
+dealt by their own bytes and meet the strings of all other phrases with that trigger in a second round.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +33,11 @@ ANCHOR = 24
 #: Records that a task gathers before it sends them.
 GATHER = 1_000_000
 SLICE_BYTES = 2 << 20
+#: Different phrases with one trigger that a group of documents sends whole.
+WHOLE_PHRASES = 1000
+#: Kinds of entries: phrases to compare, phrases to remove, single strings, and triggers whose phrases are split.
+PHRASE, REMOVED, STRING, SPLIT = range(4)
+ENTRIES = "part int, id binary, at binary, size binary, kind binary, text binary"
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,8 +78,8 @@ def phrases(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarra
     return own[new], starts[new], np.diff(np.append(new, len(keys))), keys[new]
 
 
-def repeated_strings(sizes: np.ndarray, ids: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Phrase and place in it of all strings that also lie in a phrase with a smaller id.
+def compared_strings(sizes: np.ndarray, ids: np.ndarray, text: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Phrase, place in it and hash of every string, and whether it also lies in a phrase with a smaller id.
 
     sizes: strings in each phrase; text: the phrases' bytes, one after the other, and some zeros.
     """
@@ -80,16 +90,45 @@ def repeated_strings(sizes: np.ndarray, ids: np.ndarray, text: np.ndarray, width
     order = np.lexsort((ids[phrase], *columns[::-1]))
     new = np.zeros(len(order), bool)
     new[:1] = True
+    hashes = np.zeros(len(order), np.uint64)
     for x in columns:
+        hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + x)
         x = x[order]
         new[1:] |= x[1:] != x[:-1]
     owner = ids[phrase[order]]
     first = owner[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))] if len(order) else owner
-    later = np.sort(order[owner > first])
-    return phrase[later], places[later] - begins[phrase[later]]
+    again = np.zeros(len(order), bool)
+    again[order] = owner > first
+    return phrase, places - begins[phrase], hashes, again
+
 
+def settled(ids: np.ndarray, at: np.ndarray, sizes: np.ndarray, text: np.ndarray, opened: np.ndarray, groups: int, width: int) -> list[pa.RecordBatch]:
+    """Entries for the strings of these phrases that lie in a document with a smaller id, as REMOVED.
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50) -> DataFrame:
+    Of ``opened`` phrases, the other strings follow as STRING, dealt by their own hash.
+    """
+    phrase, place, hashes, again = compared_strings(sizes, ids, text, width)
+    gone = np.flatnonzero(again)
+    head = gone[np.concatenate([[True], (np.diff(gone) != 1) | (np.diff(phrase[gone]) != 0)])] if len(gone) else gone
+    runs = np.diff(np.append(np.searchsorted(gone, head), len(gone)))
+    own = ids[phrase[head]]
+    by_id = np.lexsort((at[phrase[head]] + place[head], own))
+    removed = entries(own[by_id] % groups, own[by_id], (at[phrase[head]] + place[head])[by_id], runs[by_id], REMOVED)
+    left = np.flatnonzero(opened[phrase] & ~again)
+    begins, raw, texts = np.cumsum(sizes + width - 1) - (sizes + width - 1), text.tobytes() if len(left) else b"", np.empty(len(left), object)
+    for k, a in enumerate((begins[phrase[left]] + place[left]).tolist()):
+        texts[k] = raw[a : a + width]
+    own, target = ids[phrase[left]], (hashes[left] % np.uint64(groups)).astype(np.int64)
+    return [removed, entries(target, own, at[phrase[left]] + place[left], np.ones(len(left)), STRING, texts)]
+
+
+def entries(target: np.ndarray, ids: np.ndarray, at: np.ndarray, sizes: np.ndarray, kind: int | np.ndarray, texts: np.ndarray | None = None) -> pa.RecordBatch:
+    """Packed rows of phrases: document, first byte, number of strings, kind and (unless settled) bytes."""
+    texts = np.full(len(ids), b"", object) if texts is None else texts
+    return packed(target, id=ids, at=at.astype(np.int32), size=sizes.astype(np.int32), kind=np.broadcast_to(np.uint8(kind), len(ids)), text=texts)
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 50, whole_phrases: int = WHOLE_PHRASES) -> DataFrame:
     """``key``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept`` (the bytes left, in order) and ``kept_text`` of every row.
 
     A byte of the UTF-8 text goes when a string of ``width`` bytes that covers it also starts in a document
@@ -116,44 +155,59 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
         """Phrases with shared triggers; those that this group has seen before are settled at once."""
         found, at = unpacked(right, id=np.int64, at=np.int32)
         seen: dict[bytes, int] = {}
-        out = [packed(np.zeros(0, np.int64), id=np.zeros(0, np.int64), at=np.zeros(0, np.int32), size=np.zeros(0, np.int32), known=np.zeros(0, np.uint8), text=np.zeros(0, object))]
+        sent: Counter[int] = Counter()
+        many: list[tuple[int, int, int, bytes]] = []
+        none = np.zeros(0, np.int64)
+        out = [entries(none, none, none, none, PHRASE)]
         for part in text_slices(iter(left.sort_by("id").combine_chunks().to_batches()), limit=SLICE_BYTES):
             ids, (data, bounds) = part.column("id").to_numpy(), text_bytes(part.column("text"))
             own, starts, sizes, triggers = phrases(data, bounds, width)
             mine = np.isin(found, ids)
             shared = np.flatnonzero(np.isin(starts, bounds[np.searchsorted(ids, found[mine])] + at[mine]))
             own, starts, sizes, triggers = own[shared], starts[shared], sizes[shared], triggers[shared]
-            raw, texts, known = data.tobytes(), np.empty(len(own), object), np.zeros(len(own), np.uint8)
-            for k, (doc, a, n) in enumerate(zip(own.tolist(), starts.tolist(), (sizes + width - 1).tolist(), strict=True)):
-                phrase = raw[a : a + n]
-                if seen.setdefault(phrase, ids[doc]) < ids[doc]:
-                    texts[k], known[k] = b"", 1
+            raw, texts, kind = data.tobytes(), np.full(len(own), b"", object), np.full(len(own), REMOVED, np.uint8)
+            places, own = starts - bounds[own], ids[own]
+            for k, (doc, a, n, trigger) in enumerate(zip(own.tolist(), starts.tolist(), sizes.tolist(), triggers.tolist(), strict=True)):
+                phrase = raw[a : a + n + width - 1]
+                if seen.setdefault(phrase, doc) < doc:
+                    continue
+                sent[trigger] += 1
+                if sent[trigger] > whole_phrases:
+                    many.append((doc, int(places[k]), n, phrase))
+                    kind[k] = STRING
                 else:
-                    texts[k] = phrase
-            owner = np.where(known == 1, mix(ids[own].astype(np.uint64)), triggers) % np.uint64(groups)
-            out.append(packed(owner.astype(np.int64), id=ids[own], at=(starts - bounds[own]).astype(np.int32), size=sizes.astype(np.int32), known=known, text=texts))
+                    texts[k], kind[k] = phrase, PHRASE
+            go = kind != STRING
+            target = np.where(kind == REMOVED, own % groups, (triggers % np.uint64(groups)).astype(np.int64))
+            out.append(entries(target[go], own[go], places[go], sizes[go], kind[go], texts[go]))
+        if many:
+            ids, at, sizes = (np.array(x, np.int64) for x in list(zip(*many, strict=True))[:3])
+            text = np.frombuffer(b"".join([*(x[3] for x in many), bytes(64)]), np.uint8)
+            out += settled(ids, at, sizes, text, np.ones(len(ids), bool), groups, width)
+            split = np.array([t for t, n in sent.items() if n > whole_phrases], np.uint64)
+            zero = np.zeros(len(split), np.int64)
+            out.append(entries((split % np.uint64(groups)).astype(np.int64), split.view(np.int64), zero, zero, SPLIT))
         return pa.Table.from_batches(out)
 
-    def order(table: pa.Table) -> pa.Table:
-        ids, at, sizes, known = unpacked(table, id=np.int64, at=np.int32, size=np.int32, known=np.uint8)
+    def order(table: pa.Table, last: bool = False) -> pa.Table:
+        """Settle the phrases that met here; unless this is the last time, pass on the strings of split ones."""
+        ids, at, sizes, kind = unpacked(table, id=np.int64, at=np.int32, size=np.int32, kind=np.uint8)
         text = np.frombuffer(b"".join([*unpacked_bytes(table, "text"), bytes(64)]), np.uint8)
-        new = known == 0
-        phrase, place = repeated_strings(sizes[new].astype(np.int64), ids[new], text, width)
-        head = np.flatnonzero(np.concatenate([[True], (phrase[1:] != phrase[:-1]) | (place[1:] != place[:-1] + 1)])) if len(phrase) else np.zeros(0, int)
-        last = np.append(head, len(phrase))[1:] - 1
-        own, begin = ids[new][phrase[head]], at[new][phrase[head]]
-        ids = np.concatenate([own, ids[~new]])
-        starts = np.concatenate([begin + place[head], at[~new]]).astype(np.int32)
-        ends = np.concatenate([begin + place[last] + width, at[~new] + sizes[~new] + width - 1]).astype(np.int32)
-        by_id = np.lexsort((starts, ids))
-        return pa.Table.from_batches([packed(ids[by_id] % groups, id=ids[by_id], at=starts[by_id], end=ends[by_id])])
+        new, known, split = (kind == PHRASE) | (kind == STRING), kind == REMOVED, ids[kind == SPLIT].view(np.uint64)
+        opened, lengths = (kind[new] == STRING) & (not last), sizes[new].astype(np.int64)
+        if len(split):
+            triggers = phrases(text, np.concatenate([[0], np.cumsum(lengths + width - 1)]), width)[3]
+            opened |= np.isin(triggers, split)
+        passed = entries(ids[known] % groups, ids[known], at[known], sizes[known], REMOVED)
+        return pa.Table.from_batches([passed, *settled(ids[new], at[new].astype(np.int64), lengths, text, opened, groups, width)])
 
     kinds = pa.schema([(key, pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_text", pa.string())])
 
     def cut(left: pa.Table, right: pa.Table) -> pa.Table:
-        found, at, end = unpacked(right, id=np.int64, at=np.int32, end=np.int32)
-        by_id = np.argsort(found, kind="stable")
-        found, at, end = found[by_id], at[by_id], end[by_id]
+        found, at, sizes, kind = unpacked(right, id=np.int64, at=np.int32, size=np.int32, kind=np.uint8)
+        by_id = np.flatnonzero(kind == REMOVED)
+        by_id = by_id[np.argsort(found[by_id], kind="stable")]
+        found, at, end = found[by_id], at[by_id], at[by_id] + sizes[by_id] + width - 1
         out = []
         for doc, whole in zip(left.column("id").to_pylist(), left.column("text").cast(pa.binary()).to_pylist(), strict=True):
             a, b = np.searchsorted(found, doc), np.searchsorted(found, doc, side="right")
@@ -165,8 +219,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, key: str = "doc_id", te
 
     by_part = rows.groupBy("part")
     shared = repeats(rows.mapInArrow(parse, RECORDS), groups, first_stays=False)
-    entries = by_part.cogroup(shared.groupBy("part")).applyInArrow(dictionary, "part int, id binary, at binary, size binary, known binary, text binary")
-    removed = entries.groupBy("part").applyInArrow(order, "part int, id binary, at binary, end binary")
+    found = by_part.cogroup(shared.groupBy("part")).applyInArrow(dictionary, ENTRIES)
+    by_trigger = found.groupBy("part").applyInArrow(lambda table: order(table), ENTRIES)
+    removed = by_trigger.groupBy("part").applyInArrow(lambda table: order(table, last=True), ENTRIES)
     return by_part.cogroup(removed.groupBy("part")).applyInArrow(cut, f"`{key}` long, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string")
 
 

@@ -3,11 +3,13 @@
 import re
 from itertools import combinations
 
+import pytest
+
 from relaymark.llm.near_duplicates import near_duplicates
 from relaymark.llm.passages import remove_passages
 from relaymark.llm.suffixes import remove_repeats
 
-from .odd_rows import documents
+from .odd_rows import documents, odd_texts, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -53,8 +55,11 @@ def test_passages_match_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in remove_passages(spark, docs).collect()} == want
 
 
-def test_strings_match_brute_force(spark):
-    docs, first, want = documents(spark), {}, {}
+@pytest.mark.parametrize("whole_phrases", [0, 2, 1000])
+def test_strings_match_brute_force(spark, whole_phrases):
+    notice = "all rights to this notice are reserved by its many owners"
+    framed = [f"{words(100 + i, 8)} {notice if i % 4 else notice[:45]} {words(100 + i % 3, 9)}" for i in range(40)]
+    docs, first, want = documents(spark, odd_texts() + framed), {}, {}
     for i, t in sorted(texts(docs).items()):
         raw, gone = t.encode(), set()
         for k in range(len(raw) - 49):
@@ -62,7 +67,8 @@ def test_strings_match_brute_force(spark):
                 gone.update(range(k, k + 50))
         spans = sum(k in gone and k - 1 not in gone for k in range(len(raw)))
         want[i] = (len(raw), len(gone), spans, bytes(x for k, x in enumerate(raw) if k not in gone))
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(spark, docs).collect()} == want
+    cut = remove_repeats(spark, docs, whole_phrases=whole_phrases)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in cut.collect()} == want
 
 
 def test_repeats_in_nothing(spark):
