@@ -87,18 +87,19 @@ def compared_strings(sizes: np.ndarray, ids: np.ndarray, text: np.ndarray, width
     places, phrase = ranges(begins, sizes), np.repeat(np.arange(len(sizes)), sizes)
     eight = words_at(text, ">u8")
     columns = [eight[places + k].astype(np.uint64) for k in [*range(0, width - 7, 8), *([width - 8] if width % 8 else [])]]
-    order = np.lexsort((ids[phrase], *columns[::-1]))
-    new = np.zeros(len(order), bool)
-    new[:1] = True
-    hashes = np.zeros(len(order), np.uint64)
+    hashes, again = np.zeros(len(places), np.uint64), np.zeros(len(places), bool)
     for x in columns:
         hashes = mix(hashes * np.uint64(0x9E3779B97F4A7C15) + x)
-        x = x[order]
-        new[1:] |= x[1:] != x[:-1]
-    owner = ids[phrase[order]]
-    first = owner[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))] if len(order) else owner
-    again = np.zeros(len(order), bool)
-    again[order] = owner > first
+    # A string whose hash occurs once has no equal, so only the others are sorted.
+    by_hash = np.argsort(hashes)
+    same = np.diff(hashes[by_hash]) == 0
+    shared = by_hash[np.append(same, False) | np.append(False, same)] if len(same) else by_hash[:0]
+    if len(shared):
+        order = shared[np.lexsort([x[shared] for x in columns[::-1]])]
+        new = np.append(True, np.any([np.diff(x[order]) != 0 for x in columns], axis=0))
+        owner = ids[phrase[order]]
+        first = np.minimum.reduceat(owner, np.flatnonzero(new))
+        again[order] = owner > first[np.cumsum(new) - 1]
     return phrase, places - begins[phrase], hashes, again
 
 
