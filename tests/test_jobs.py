@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from relaymark.operators.transforms import RecordMapper, map_with_store
+from relaymark.operators.transforms import RecordMapper, map_records, map_with_store
 from relaymark.plans import common, lookups, messages, streams, tables
 from relaymark.session import run_folder
 from relaymark.sources import stores
@@ -70,6 +70,22 @@ def test_user_code_opens_its_share_of_the_store_once_per_task(spark, sf001, tmp_
     assert got == sorted(tuple(r) for r in lookups.verdict_label(spark, sf001).collect())
 
 
+def test_map_records_sets_up_and_tears_down_once_per_task(spark, tmp_path):
+    class Counting(RecordMapper):
+        def setup(self):
+            (tmp_path / f"setup-{uuid.uuid4().hex}").touch()
+
+        def process(self, batch):
+            return batch
+
+        def teardown(self):
+            (tmp_path / f"teardown-{uuid.uuid4().hex}").touch()
+
+    rows = spark.range(1000).repartition(5)
+    assert sorted(r.id for r in map_records(rows, Counting(), "id long").collect()) == list(range(1000))
+    assert len(list(tmp_path.glob("setup-*"))) == len(list(tmp_path.glob("teardown-*"))) == 5
+
+
 def test_user_code_gets_an_empty_share_and_null_keys(spark):
     class Sizes(RecordMapper):
         def open(self, share):
