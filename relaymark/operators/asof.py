@@ -253,10 +253,7 @@ def as_of_join(
         right = right.join(busy, F.col("_ik") == F.col("_busy"), "left").withColumn(
             "_in", F.explode(F.sequence(first, last))).drop(*helpers)
         cond = cond & (F.col("_at") == F.col("_in"))
-    if broadcast_ranges:
-        src = df.distinct() if distinct_input else df
-        joined = src.join(F.broadcast(right), (k == F.col("_ik")) & cond, "left")
-    elif salt_by:
+    if salt_by or broadcast_ranges:
         joined = salted_join(df, right, k, F.col("_ik"), "left", salt_by, cond, rows_per_task,
                              distinct_left=distinct_input, broadcast_right=broadcast_ranges)
     else:
