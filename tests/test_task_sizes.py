@@ -29,6 +29,7 @@ def tables(spark, tmp_path_factory):
     (lookups.lookup_map, 6000),
     (lookups.verdict_disagreement, 3001),
     (lookups.verdict_label, 6000),
+    (lookups.live_lookup, 6000),
 ])
 def test_each_task_of_a_lookup_gets_a_bounded_share_of_the_log(spark, tables, monkeypatch, job, rows, limit):
     monkeypatch.setattr(skew, "TASK_BYTES", 20_000, raising=False)
