@@ -28,6 +28,7 @@ def tables(spark, tmp_path_factory):
 @pytest.mark.parametrize("job, rows", [
     (lookups.lookup_map, 6000),
     (lookups.verdict_disagreement, 3001),
+    (lookups.exists_primary_key, 6000),
     (lookups.verdict_label, 6000),
     (lookups.live_lookup, 6000),
 ])
