@@ -42,3 +42,14 @@ def test_each_task_of_a_lookup_gets_a_bounded_share_of_the_log(spark, tables, mo
         assert out.rdd.getNumPartitions() >= 30
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+@pytest.mark.parametrize("job, rows", [
+    (lookups.ordered_verdicts, 6000),
+])
+def test_jobs_that_write_their_verdicts_size_the_lookup_too(spark, tables, no_broadcast, monkeypatch, job, rows):
+    tasks, real = [], getattr(skew, "shuffle_tasks", None)
+    monkeypatch.setattr(skew, "TASK_BYTES", 20_000, raising=False)
+    monkeypatch.setattr(skew, "shuffle_tasks", lambda *size: tasks.append(real(*size)) or tasks[-1], raising=False)
+    assert job(spark, tables).count() == rows
+    assert tasks and max(tasks) >= 30
