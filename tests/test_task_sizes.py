@@ -46,6 +46,7 @@ def test_each_task_of_a_lookup_gets_a_bounded_share_of_the_log(spark, tables, mo
 
 @pytest.mark.parametrize("job, rows", [
     (lookups.ordered_verdicts, 6000),
+    (lookups.verdict_changes, 3001),
 ])
 def test_jobs_that_write_their_verdicts_size_the_lookup_too(spark, tables, no_broadcast, monkeypatch, job, rows):
     tasks, real = [], getattr(skew, "shuffle_tasks", None)
